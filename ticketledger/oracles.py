@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result the SQL can state."""
+
+ORACLE_SQL: dict[str, str] = {}
