@@ -532,3 +532,39 @@ def sales_view(spark, tables_dir):
         dims.publish_agent_dimension(wh.agents, wh.raw.agent_master),
         cal,
     )
+
+
+# Landing --------------------------------------------------------------------------------
+
+def land_sales_feed(spark, tables_dir):
+    """Scrub and append the export to a landing table partitioned by transaction year."""
+    from ticketledger.sources.landing import append_landing, land_rows
+
+    raw = RawTables(spark, tables_dir).sales_feed
+    store = TableStore(spark, label="landing")
+    path = store.path("sales_feed_landing")
+    append_landing(land_rows(raw), path)
+    landed = spark.read.parquet(path)
+    return landed.select("transaction_id", "order_id", "guest_name", "product_type_title", "distributor_name",
+                         "sale_price", "file_name", "insert_date", F.col("txn_year").cast("int"))
+
+
+def land_side_feeds(spark, tables_dir):
+    """Land the side feeds: incremental ones appended, curated lists replaced whole.
+
+    Returns one row per landed table with its row count, read back from the landing folder.
+    """
+    from ticketledger.sources.side_feeds import land_side_feeds as land
+
+    raw = RawTables(spark, tables_dir)
+    store = TableStore(spark, label="side-feeds")
+    return land(spark, raw, store.root)
+
+
+def reload_warehouse(spark, tables_dir):
+    """Rebuild from the whole raw history with the cursor reset, keeping the keys of the two-load state."""
+    from ticketledger.plans.load import reload
+
+    _, second = _two_loads(spark, tables_dir)
+    raw = RawTables(spark, tables_dir)
+    return reload(raw, second, TableStore(spark, label="reload"), AS_OF).fact

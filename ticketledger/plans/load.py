@@ -157,3 +157,12 @@ def run_load(raw: RawTables, state: WarehouseState | None = None, store: TableSt
     before = state.staged
     staged = _step("clear_pending", lambda: store.save(stg.mark_processed(state.staged), "staged"))
     return replace(state, staged=staged, extras={**state.extras, "staged_before_clear": before})
+
+
+def reload(raw: RawTables, state: WarehouseState, store: TableStore | None = None, as_of=fx.DEFAULT_AS_OF,
+           config: WarehouseConfig = DEFAULT_CONFIG) -> WarehouseState:
+    """Rebuild from the whole raw history: the cursor is reset and every staged
+    row re-merged and pending again, while existing surrogate keys are kept."""
+    store = store or TableStore(raw.spark)
+    reset = replace(state, cursor=None, staged=None, lines=None, rejects=None, fact=None)
+    return run_load(raw, reset, store, as_of, config)
