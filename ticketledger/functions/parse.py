@@ -62,18 +62,14 @@ def parse_date(c) -> Column:
 def parse_timestamp(c) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as a zone-less timestamp, else NULL.
 
-    Fields are assembled with ``try_make_timestamp_ntz`` so the result never
-    depends on the session time zone.
+    The text is parsed as a UTC instant (explicit offset) and the seconds are
+    added to the zone-less epoch, so the result never depends on the session
+    time zone.
     """
     t = trim_spaces(_col(c))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIMESTAMP_PATTERN, i).cast("int")
-
-    return F.when(
-        t.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    instant = F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(t.rlike(TIMESTAMP_PATTERN), F.timestamp_add("SECOND", F.unix_seconds(instant), epoch))
 
 
 def join_date_time(date_col, time_col) -> Column:

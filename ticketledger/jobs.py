@@ -109,8 +109,8 @@ class Warehouse:
 
     @cached_property
     def converted_lines(self) -> DataFrame:
-        return self.store.save(fx.convert_lines(self.dated_lines, self.bookings, self.rates, self.as_of, self.config),
-                               "converted_lines")
+        """Invoice lines of the fact, with rates and base amounts."""
+        return self.fact.filter(F.col("line_kind") != "commission")
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -568,3 +568,12 @@ def reload_warehouse(spark, tables_dir):
     _, second = _two_loads(spark, tables_dir)
     raw = RawTables(spark, tables_dir)
     return reload(raw, second, TableStore(spark, label="reload"), AS_OF).fact
+
+
+def rate_coverage(spark, tables_dir):
+    return rep.rate_coverage(_wh(spark, tables_dir).fact)
+
+
+def agent_revenue_by_fiscal_year(spark, tables_dir):
+    wh = _wh(spark, tables_dir)
+    return rep.agent_revenue_by_fiscal_year(wh.fact, wh.agents)

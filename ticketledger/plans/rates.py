@@ -20,6 +20,7 @@ from ticketledger.config import DEFAULT_CONFIG, WarehouseConfig
 from ticketledger.functions.literals import date_literal
 from ticketledger.functions.text import trim_spaces
 from ticketledger.operators.sizing import broadcast_if_small
+from ticketledger.session import checkpoint_root
 
 RATE_COLUMNS = (
     "currency", "rate_type", "valid_from", "valid_to", "rate", "rate_ty", "rate_ny", "rate_fy",
@@ -93,10 +94,18 @@ def _non_base(keys: DataFrame, config: WarehouseConfig) -> DataFrame:
     return keys.filter(~F.col("currency").isin(*config.base_currencies))
 
 
-def override_rates(keys: DataFrame, rates: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    r = broadcast_if_small(_active(rates, "Override").select(
+def _bc(df: DataFrame, small: bool | None) -> DataFrame:
+    """Broadcast a slice of the rate table when the table was proven small (or check now)."""
+    if small is None:
+        return broadcast_if_small(df)
+    return F.broadcast(df) if small else df
+
+
+def override_rates(keys: DataFrame, rates: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG,
+                   small: bool | None = None) -> DataFrame:
+    r = _bc(_active(rates, "Override").select(
         F.col("currency").alias("r_currency"), F.col("rate").alias("r_rate"), "product_ids", "agent_ids",
-        "travel_start", "travel_end", "booking_start", "booking_end"))
+        "travel_start", "travel_end", "booking_start", "booking_end"), small)
     cond = (
         (F.col("currency") == F.col("r_currency"))
         & _within(F.col("departure_date"), F.col("travel_start"), F.col("travel_end"))
@@ -108,13 +117,14 @@ def override_rates(keys: DataFrame, rates: DataFrame, config: WarehouseConfig =
         F.max("r_rate").alias("rate")).withColumn("rate_type", F.lit("Override"))
 
 
-def budget_rates(keys: DataFrame, rates: DataFrame, as_of, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+def budget_rates(keys: DataFrame, rates: DataFrame, as_of, config: WarehouseConfig = DEFAULT_CONFIG,
+                 small: bool | None = None) -> DataFrame:
     """Departures on or after ``as_of``: the greatest budget rate in force on the
     creation date, from the this-year, next-year or further-year column."""
     eligible = _non_base(keys, config).filter(F.col("departure_date") >= date_literal(as_of))
-    r = broadcast_if_small(_active(rates, "Budget").select(
+    r = _bc(_active(rates, "Budget").select(
         F.col("currency").alias("r_currency"), F.col("valid_from").alias("r_from"),
-        F.col("valid_to").alias("r_to"), "rate_ty", "rate_ny", "rate_fy"))
+        F.col("valid_to").alias("r_to"), "rate_ty", "rate_ny", "rate_fy"), small)
     cond = (F.col("currency") == F.col("r_currency")) & _within(F.col("created_date"), F.col("r_from"), F.col("r_to"))
     gap = F.year("departure_date") - F.year("created_date")
     chosen = F.when(gap == 0, F.col("rate_ty")).when(gap == 1, F.col("rate_ny")).otherwise(F.col("rate_fy"))
@@ -122,24 +132,26 @@ def budget_rates(keys: DataFrame, rates: DataFrame, as_of, config: WarehouseConf
     return best.withColumn("rate_type", F.when(F.col("rate").isNotNull(), F.lit("Budget")))
 
 
-def actual_rates(keys: DataFrame, rates: DataFrame, as_of, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+def actual_rates(keys: DataFrame, rates: DataFrame, as_of, config: WarehouseConfig = DEFAULT_CONFIG,
+                 small: bool | None = None) -> DataFrame:
     """Past departures after the cut-off year: the greatest actual rate in force on the departure date."""
     eligible = _non_base(keys, config).filter(
         (F.col("departure_date") < date_literal(as_of)) & (F.year("departure_date") > config.actual_rate_after_year))
-    r = broadcast_if_small(_active(rates, "Actual").select(
+    r = _bc(_active(rates, "Actual").select(
         F.col("currency").alias("r_currency"), F.col("valid_from").alias("r_from"),
-        F.col("valid_to").alias("r_to"), F.col("rate").alias("r_rate")))
+        F.col("valid_to").alias("r_to"), F.col("rate").alias("r_rate")), small)
     cond = (F.col("currency") == F.col("r_currency")) & _within(F.col("departure_date"), F.col("r_from"), F.col("r_to"))
     best = eligible.join(r, cond, "left").groupBy(*LOOKUP_KEY).agg(F.max("r_rate").alias("rate"))
     return best.withColumn("rate_type", F.when(F.col("rate").isNotNull(), F.lit("Actual")))
 
 
-def spot_rates_on_creation(keys: DataFrame, rates: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+def spot_rates_on_creation(keys: DataFrame, rates: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG,
+                           small: bool | None = None) -> DataFrame:
     """The greatest spot rate dated exactly on the creation date."""
     r = _active(rates, "BOE_Spot").groupBy(
         F.col("currency").alias("r_currency"), F.col("valid_from").alias("created_date")
     ).agg(F.max("rate").alias("rate"))
-    r = broadcast_if_small(r.withColumnRenamed("created_date", "r_date"))
+    r = _bc(r.withColumnRenamed("created_date", "r_date"), small)
     j = _non_base(keys, config).join(
         r, (F.col("currency") == F.col("r_currency")) & (F.col("created_date") == F.col("r_date")), "inner")
     return j.select(*LOOKUP_KEY, "rate").withColumn("rate_type", F.lit("BOE_Spot"))
@@ -147,14 +159,14 @@ def spot_rates_on_creation(keys: DataFrame, rates: DataFrame, config: WarehouseC
 
 def resolve_keys(keys: DataFrame, rates: DataFrame, as_of, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """One rate and rate type per lookup key by the precedence of the module doc."""
-    keys = keys.cache()
+    small = rate_table_is_small(rates)
     parts = {
         "base": base_rates(keys, config),
         "pin": pinned_rates(keys, as_of, config),
-        "override": override_rates(keys, rates, config),
-        "budget": budget_rates(keys, rates, as_of, config).filter(F.col("rate").isNotNull()),
-        "actual": actual_rates(keys, rates, as_of, config).filter(F.col("rate").isNotNull()),
-        "spot": spot_rates_on_creation(keys, rates, config),
+        "override": override_rates(keys, rates, config, small),
+        "budget": budget_rates(keys, rates, as_of, config, small).filter(F.col("rate").isNotNull()),
+        "actual": actual_rates(keys, rates, as_of, config, small).filter(F.col("rate").isNotNull()),
+        "spot": spot_rates_on_creation(keys, rates, config, small),
     }
     rank = {"base": 1, "pin": 2, "override": 3, "budget": 4, "actual": 4, "spot": 5}
     cands = None
@@ -166,6 +178,11 @@ def resolve_keys(keys: DataFrame, rates: DataFrame, as_of, config: WarehouseConf
         *LOOKUP_KEY, F.col("_b.rate").alias("rate"), F.col("_b.rate_type").alias("rate_type"))
 
 
+def rate_table_is_small(rates: DataFrame, max_rows: int = 200_000) -> bool:
+    """One bounded count proves whether slices of the rate table may be broadcast."""
+    return rates.limit(max_rows + 1).count() <= max_rows
+
+
 def null_safe_left_join(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
     """Join on ``on`` treating NULL keys as equal; the right side's key columns are dropped."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
@@ -207,12 +224,28 @@ def base_amounts(lines: DataFrame) -> DataFrame:
 
 def convert_lines(lines: DataFrame, bookings: DataFrame, rates: DataFrame, as_of,
                   config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Lines with sales and supplier rates resolved and base-currency amounts."""
+    """Lines with sales and supplier rates resolved and base-currency amounts.
+
+    The lookup keys of both currencies are resolved together in one pass, then
+    joined back twice (once per currency role).
+    """
     dated = lines_with_dates(lines, bookings) if "created_date" not in lines.columns else lines
-    with_sales = attach_rates(dated, rates, as_of, "currency", "rate", "rate_type", config)
-    with_supplier = attach_rates(with_sales, rates, as_of, "supplier_currency", "supplier_rate",
-                                 "supplier_rate_type", config)
-    return base_amounts(with_supplier)
+    keys = rate_lookup_keys(dated, "currency").unionByName(rate_lookup_keys(dated, "supplier_currency")).distinct()
+    # the distinct keys feed six rule joins; a reliable checkpoint computes them once
+    checkpoint_root(keys.sparkSession)
+    keys = keys.checkpoint(eager=True)
+    resolved = resolve_keys(keys, rates, as_of, config)
+    on = ["_rk_currency", "created_date", "departure_date", "product_id", "distributor_id"]
+
+    def role(df: DataFrame, currency_col: str, rate_col: str, type_col: str) -> DataFrame:
+        r = resolved.select(F.col("currency").alias("_rk_currency"), *LOOKUP_KEY[1:],
+                            F.col("rate").alias(rate_col), F.col("rate_type").alias(type_col))
+        lk = df.withColumn("_rk_currency", trim_spaces(currency_col))
+        return null_safe_left_join(lk, r, on).drop("_rk_currency")
+
+    out = role(dated, "currency", "rate", "rate_type")
+    out = role(out, "supplier_currency", "supplier_rate", "supplier_rate_type")
+    return base_amounts(out)
 
 
 DEFAULT_AS_OF = dt.date(2025, 6, 15)

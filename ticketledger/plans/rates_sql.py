@@ -192,3 +192,15 @@ SELECT transaction_code, invoice_type, CAST(actual_rate AS DECIMAL(19,6)) AS rat
 FX_SPOT_SQL = f"""WITH {FACT_CTE}
 SELECT transaction_code, invoice_type, CAST(spot_rate AS DECIMAL(19,6)) AS rate, 'BOE_Spot' AS rate_type
 {_LINE_PARTS} AND {_NON_BASE} AND budget_rate IS NULL AND actual_rate IS NULL AND spot_rate IS NOT NULL"""
+
+RATE_COVERAGE_SQL = f"""WITH {FACT_CTE}
+SELECT cur AS currency, rate_type, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(s * revenue_bc) AS DECIMAL(38,4)) AS revenue_bc
+FROM fact GROUP BY cur, rate_type"""
+
+AGENT_REVENUE_BY_FISCAL_YEAR_SQL = f"""WITH {FACT_CTE}
+SELECT p.distributor_id, a.agent_name, p.fiscal_year,
+       CAST(sum(p.turnover - p.discounts - p.cancelled) AS DECIMAL(38,4)) AS revenue,
+       CAST(sum(p.commissions) AS DECIMAL(38,4)) AS commissions, CAST(count(*) AS BIGINT) AS lines
+FROM pnl p LEFT JOIN agents a ON a.distributor_id = p.distributor_id
+GROUP BY p.distributor_id, a.agent_name, p.fiscal_year"""

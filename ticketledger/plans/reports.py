@@ -90,3 +90,25 @@ def lead_time_quantiles(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx(lead, [0.5, 0.9], accuracy).alias("_q"),
     )
     return q.select("product_id", "n", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
+
+
+def rate_coverage(fact: DataFrame) -> DataFrame:
+    """Lines and signed base-currency revenue per currency and resolved rate type
+    (NULL rate type: converted at 1 for want of a rate)."""
+    return fact.groupBy("currency", "rate_type").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(_sign() * F.col("revenue_bc")).cast(SUM_TYPE).alias("revenue_bc"),
+    )
+
+
+def agent_revenue_by_fiscal_year(pnl: DataFrame, agents: DataFrame) -> DataFrame:
+    """Signed revenue (turnover - discounts - cancelled), commissions and lines per
+    agent and departure fiscal year."""
+    g = pnl.groupBy("distributor_id", "fiscal_year").agg(
+        F.sum(F.col("turnover") - F.col("discounts") - F.col("cancelled")).cast(SUM_TYPE).alias("revenue"),
+        F.sum("commissions").cast(SUM_TYPE).alias("commissions"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    names = agents.select("distributor_id", "agent_name")
+    return g.join(names, "distributor_id", "left").select(
+        "distributor_id", "agent_name", "fiscal_year", "revenue", "commissions", "lines")

@@ -110,7 +110,8 @@ def latest_version(raw: DataFrame, payload: list[str] | None = None) -> DataFram
     """
     kept = drop_soft_deleted(raw).withColumn("_tid", trim_spaces("transaction_id"))
     payload = payload or [c for c in raw.columns]
-    tie_breakers = [c for c in raw.columns if c not in ("insert_date", "file_name")]
+    tie_breakers = [c for c in raw.columns
+                    if c not in ("insert_date", "file_name", "is_replaced", "manually_deleted")]
     order = version_order(kept) + [F.col(c) for c in tie_breakers]
     top = top_per_key(kept, ["_tid"], order, payload, count_col="n_versions")
     return top.drop("transaction_id").withColumnRenamed("_tid", "transaction_id").select(
@@ -175,9 +176,27 @@ def cleanse_feed(raw: DataFrame) -> DataFrame:
     return cleanse_columns(raw).select(*CLEANSED_COLUMNS)
 
 
+# Raw columns that staging reads; other feed columns never reach the staged table.
+STAGED_SOURCE_COLUMNS = (
+    "transaction_id", "order_id", "transaction_version", "last_modified_at", "transaction_date",
+    "transaction_time", "creation_date", "creation_time", "reservation_date", "supplier_id", "distributor_id",
+    "product_id", "pcs", "product_type_title", "product_type", "combi_type", "sales_currency", "currency",
+    "invoice_status", "list_price", "sale_price", "net_sale_price", "net_distributor_fee", "net_reseller_fee",
+    "net_supplier_price", "general_tax", "distributor_tax", "local_currency_price", "supplier_name",
+    "distributor_name", "channel_id", "reseller_id", "insert_date", "file_name", "client_reference_no",
+    "channel_type", "channel_name", "reseller_name", "flag_name", "flag_value",
+)
+
+
 def stage_batch(batch: DataFrame) -> DataFrame:
-    """Latest surviving version of each transaction in ``batch``, typed and pending."""
-    top = latest_version(batch).drop("n_versions")
+    """Latest surviving version of each transaction in ``batch``, typed and pending.
+
+    Only the raw columns that staging reads take part, so rows that differ in
+    other feed columns alone are equal for staging and ties among them resolve
+    to the same staged row.
+    """
+    narrow = batch.select(*STAGED_SOURCE_COLUMNS, "is_replaced", "manually_deleted")
+    top = latest_version(narrow, [c for c in STAGED_SOURCE_COLUMNS]).drop("n_versions")
     return cleanse_columns(top).withColumn("is_pending", F.lit(True))
 
 

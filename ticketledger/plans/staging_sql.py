@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
+from ticketledger.plans.staging import STAGED_SOURCE_COLUMNS
 from ticketledger.plans.sql_text import (
     FEED_COLUMNS, as_date, as_dec, as_int, as_ts, date_time, flag_set, nb, tr, vnum,
 )
 
-_TIE_COLUMNS = [c for c in FEED_COLUMNS if c not in ("insert_date", "file_name")]
+_SKIP = ("insert_date", "file_name", "is_replaced", "manually_deleted")
+
+
+def _order(columns) -> str:
+    """Version order, greatest first, then the remaining columns as tie-breakers."""
+    return ", ".join(
+        [f"coalesce({as_ts('last_modified_at')}, TIMESTAMP '0001-01-01 00:00:00') DESC",
+         f"coalesce({vnum('transaction_version')}, '-inf'::DOUBLE) DESC",
+         "insert_date DESC NULLS LAST", "file_name DESC NULLS LAST"]
+        + [f"{c} DESC NULLS LAST" for c in columns if c not in _SKIP]
+    )
 
-_ORDER = ", ".join(
-    [f"coalesce({as_ts('last_modified_at')}, TIMESTAMP '0001-01-01 00:00:00') DESC",
-     f"coalesce({vnum('transaction_version')}, '-inf'::DOUBLE) DESC",
-     "insert_date DESC NULLS LAST", "file_name DESC NULLS LAST"]
-    + [f"{c} DESC NULLS LAST" for c in _TIE_COLUMNS]
-)
 
 KEPT_ROWS_CTE = f"""kept AS (
   SELECT * FROM sales_feed WHERE NOT ({flag_set('is_replaced')} OR {flag_set('manually_deleted')})
 )"""
 
-TOP_ROWS_CTE = f"""{KEPT_ROWS_CTE},
+
+
+def _top_rows(columns) -> str:
+    return f"""{KEPT_ROWS_CTE},
 ranked AS (
   SELECT *, {tr('transaction_id')} AS _tid,
-         row_number() OVER (PARTITION BY {tr('transaction_id')} ORDER BY {_ORDER}) AS _rn,
+         row_number() OVER (PARTITION BY {tr('transaction_id')} ORDER BY {_order(columns)}) AS _rn,
          count(*) OVER (PARTITION BY {tr('transaction_id')}) AS _n
   FROM kept
 ),
 top_rows AS (SELECT * FROM ranked WHERE _rn = 1)"""
 
+
+# Top version per transaction, ties broken by every feed column.
+TOP_ROWS_CTE = _top_rows(FEED_COLUMNS)
+# As staging ranks: ties broken by the columns staging reads.
+STAGING_TOP_ROWS_CTE = _top_rows(STAGED_SOURCE_COLUMNS)
+
 _AMOUNTS = ("list_price", "sale_price", "net_distributor_fee", "net_reseller_fee", "general_tax",
             "distributor_tax", "local_currency_price")
 
@@ -67,7 +81,7 @@ STAGED_EXTRA_SELECT = ",\n  ".join([
 ])
 
 # Staged transactions of a load from an empty state: one typed row per transaction.
-STAGED_CTE = f"""{TOP_ROWS_CTE},
+STAGED_CTE = f"""{STAGING_TOP_ROWS_CTE},
 staged AS (
   SELECT {CLEANSED_SELECT},
   true AS is_pending,
