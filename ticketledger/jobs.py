@@ -38,27 +38,44 @@ _CACHE: dict = {}
 class Warehouse:
     """Lazily built, written layers of one full load over a tables folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, config=DEFAULT_CONFIG, as_of=AS_OF):
+    def __init__(self, spark: SparkSession, tables_dir: str, config=DEFAULT_CONFIG, as_of=AS_OF, until=None):
         self.spark = spark
         self.raw = RawTables(spark, tables_dir)
         self.config = config
         self.as_of = as_of
+        self.until = until
         self.store = TableStore(spark, label="warehouse")
 
     @classmethod
-    def for_session(cls, spark: SparkSession, tables_dir: str) -> "Warehouse":
-        key = (spark.sparkContext.applicationId, tables_dir)
+    def for_session(cls, spark: SparkSession, tables_dir: str, until=None) -> "Warehouse":
+        key = (spark.sparkContext.applicationId, tables_dir, until)
         wh = _CACHE.get(key)
         if wh is None:
-            wh = _CACHE[key] = cls(spark, tables_dir)
+            wh = _CACHE[key] = cls(spark, tables_dir, until=until)
         return wh
 
     # staging and entities -------------------------------------------------
+    @cached_property
+    def feed(self) -> DataFrame:
+        raw = self.raw.sales_feed
+        return raw if self.until is None else _read_as_of(raw, self.until)
+
     @cached_property
     def staged(self) -> DataFrame:
-        res = stg.stage_transactions(self.raw.sales_feed, None, None, self.config)
+        res = stg.stage_transactions(self.feed, None, None, self.config)
         return self.store.save(res.staged, "staged", sort_by=["transaction_id"])
 
+    @cached_property
+    def cursor(self):
+        """Highest arrival time consumed by this warehouse's load."""
+        return self.feed.agg(F.max("insert_date").alias("m")).first()["m"]
+
+    @cached_property
+    def restaged(self) -> DataFrame:
+        """The staged table after a second load of every row that arrived after the cursor."""
+        res = stg.stage_transactions(self.raw.sales_feed, stg.mark_processed(self.staged), self.cursor, self.config)
+        return self.store.save(res.staged, "restaged", sort_by=["transaction_id"])
+
     @cached_property
     def suppliers(self) -> DataFrame:
         return self.store.save(ent.merge_suppliers(self.staged), "suppliers")
@@ -174,9 +191,13 @@ def stage_transactions(spark, tables_dir):
     return _wh(spark, tables_dir).staged.select(*stg.STAGED_COLUMNS)
 
 
+def _first_load(spark, tables_dir) -> Warehouse:
+    """The warehouse as loaded from rows that arrived up to the split time."""
+    return Warehouse.for_session(spark, tables_dir, until=SPLIT_AT)
+
+
 def restage_incremental(spark, tables_dir):
-    _, second = _two_loads(spark, tables_dir)
-    return second.extras.get("staged_before_clear", second.staged).select(*stg.STAGED_COLUMNS)
+    return _first_load(spark, tables_dir).restaged.select(*stg.STAGED_COLUMNS)
 
 
 def pending_rows(spark, tables_dir):
@@ -196,8 +217,8 @@ def merge_suppliers(spark, tables_dir):
 
 
 def merge_suppliers_incremental(spark, tables_dir):
-    _, second = _two_loads(spark, tables_dir)
-    return second.suppliers.select("supplier_key", "supplier_id", "supplier_name")
+    first = _first_load(spark, tables_dir)
+    return ent.merge_suppliers(stg.pending(first.restaged), first.suppliers)
 
 
 def merge_products(spark, tables_dir):
@@ -269,9 +290,9 @@ def merge_bookings(spark, tables_dir):
 
 
 def flag_stale_bookings(spark, tables_dir):
-    first, second = _two_loads(spark, tables_dir)
-    prior = merged_bookings(first.bookings).select(*bk.BOOKING_COLUMNS)
-    return bk.flag_stale_bookings(prior, second.batch_pending).select("order_id", "product_id", "is_current")
+    first = _first_load(spark, tables_dir)
+    return bk.flag_stale_bookings(first.bookings, stg.pending(first.restaged)).select(
+        "order_id", "product_id", "is_current")
 
 
 def first_departure(spark, tables_dir):

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from ticketledger.plans.entities_sql import ENTITIES_CTE
+from ticketledger.plans.entities_sql import ENTITIES_BODY, ENTITIES_CTE
+from ticketledger.plans.staging_sql import RESTAGED_CTE
 from ticketledger.plans.sql_text import tr, vnum
 
 _FY_START = ("(CASE WHEN month(departure_date) >= 11 THEN year(departure_date) "
              "ELSE year(departure_date) - 1 END)")
 
-BOOKINGS_CTE = f"""{ENTITIES_CTE},
-status AS (
+BOOKINGS_BODY = f"""status AS (
   SELECT order_id, product_id,
          CAST(count(*) FILTER (WHERE invoice_status = 'Confirmed') AS BIGINT) AS confirmed_rows,
          CAST(count(*) FILTER (WHERE invoice_status = 'Refunded') AS BIGINT) AS refunded_rows
@@ -49,6 +49,8 @@ bookings AS (
   LEFT JOIN status2 s ON s.order_id = c.order_id AND s.product_id = c.product_id
   LEFT JOIN package p ON p.order_id = c.order_id AND p.product_id = c.product_id
 )"""
+BOOKINGS_CTE = f"""{ENTITIES_CTE},
+{BOOKINGS_BODY}"""
 
 BOOKING_STATUS_SQL = f"""WITH {BOOKINGS_CTE}
 SELECT order_id, product_id, confirmed_rows, refunded_rows, status,
@@ -101,3 +103,12 @@ SELECT b.order_id, b.product_id, 'Call Centre' AS sales_source, o.operator_name
 FROM bookings b JOIN ops o ON o.booking_ref = TRY_CAST(b.order_id AS BIGINT)"""
 
 DEDUPE_SHOP_FEED_SQL = "SELECT DISTINCT * FROM web_shop_orders"
+
+FLAG_STALE_BOOKINGS_SQL = f"""WITH {RESTAGED_CTE},
+staged AS (SELECT * FROM a_staged),
+{ENTITIES_BODY},
+{BOOKINGS_BODY},
+latest AS (SELECT order_id, product_id, max({vnum('version')}) AS v FROM restaged
+           WHERE is_pending AND product_id IS NOT NULL GROUP BY order_id, product_id)
+SELECT b.order_id, b.product_id, b.is_current AND NOT coalesce(l.v > b.version_num, false) AS is_current
+FROM bookings b LEFT JOIN latest l ON l.order_id = b.order_id AND l.product_id = b.product_id"""

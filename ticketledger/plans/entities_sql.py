@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from ticketledger.plans.staging_sql import STAGED_CTE
+from ticketledger.plans.staging_sql import RESTAGED_CTE, STAGED_CTE
 from ticketledger.plans.sql_text import tr
 
 _VERSIONED = "version IS NOT NULL AND trim(version, ' ') <> ''"
 _TITLE_OK = "product_title IS NOT NULL AND product_title NOT IN ('Reprice Discount', 'Reprice Surcharge')"
 
 # Staged transactions, suppliers, product members (keys, greatest title) and agents.
-ENTITIES_CTE = f"""{STAGED_CTE},
-suppliers AS (
+ENTITIES_BODY = f"""suppliers AS (
   SELECT CAST(row_number() OVER (ORDER BY supplier_id) AS BIGINT) AS supplier_key, supplier_id, supplier_name
   FROM (SELECT supplier_id, min(supplier_name) AS supplier_name FROM staged
         WHERE supplier_id > 0 AND {_VERSIONED} GROUP BY supplier_id)
@@ -60,6 +59,8 @@ agents AS (
          CAST(coalesce(c.recognition_days, 56) AS INTEGER) AS recognition_days
   FROM agent_members a LEFT JOIN curated_agents c ON c.cid = a.distributor_id
 )"""
+ENTITIES_CTE = f"""{STAGED_CTE},
+{ENTITIES_BODY}"""
 
 MERGE_SUPPLIERS_SQL = f"""WITH {ENTITIES_CTE}
 SELECT supplier_key, supplier_id, supplier_name FROM suppliers"""
@@ -116,3 +117,15 @@ SELECT 'long_title', transaction_id FROM staged WHERE length(product_title) > 25
 
 SYNC_MASTER_DATA_SQL = f"""WITH {ENTITIES_CTE}
 SELECT distributor_id, agent_name, is_trade, is_net, agent_type, markup, agent_group, recognition_days FROM agents"""
+
+MERGE_SUPPLIERS_INCREMENTAL_SQL = f"""WITH {RESTAGED_CTE},
+staged AS (SELECT * FROM a_staged),
+{ENTITIES_BODY},
+cand AS (SELECT supplier_id, min(supplier_name) AS supplier_name FROM restaged
+         WHERE is_pending AND supplier_id > 0 AND {_VERSIONED} GROUP BY supplier_id)
+SELECT s.supplier_key, s.supplier_id, coalesce(c.supplier_name, s.supplier_name) AS supplier_name
+FROM suppliers s LEFT JOIN cand c ON c.supplier_id = s.supplier_id
+UNION ALL
+SELECT CAST((SELECT count(*) FROM suppliers) + row_number() OVER (ORDER BY c.supplier_id) AS BIGINT),
+       c.supplier_id, c.supplier_name
+FROM cand c WHERE c.supplier_id NOT IN (SELECT supplier_id FROM suppliers)"""

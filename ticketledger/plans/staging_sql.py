@@ -20,21 +20,25 @@ def _order(columns) -> str:
     )
 
 
-KEPT_ROWS_CTE = f"""kept AS (
-  SELECT * FROM sales_feed WHERE NOT ({flag_set('is_replaced')} OR {flag_set('manually_deleted')})
+def _kept(prefix: str = "", source: str = "sales_feed") -> str:
+    return f"""{prefix}kept AS (
+  SELECT * FROM {source} WHERE NOT ({flag_set('is_replaced')} OR {flag_set('manually_deleted')})
 )"""
 
 
+KEPT_ROWS_CTE = _kept()
 
-def _top_rows(columns) -> str:
-    return f"""{KEPT_ROWS_CTE},
-ranked AS (
+
+
+def _top_rows(columns, prefix: str = "", source: str = "sales_feed") -> str:
+    return f"""{_kept(prefix, source)},
+{prefix}ranked AS (
   SELECT *, {tr('transaction_id')} AS _tid,
          row_number() OVER (PARTITION BY {tr('transaction_id')} ORDER BY {_order(columns)}) AS _rn,
          count(*) OVER (PARTITION BY {tr('transaction_id')}) AS _n
-  FROM kept
+  FROM {prefix}kept
 ),
-top_rows AS (SELECT * FROM ranked WHERE _rn = 1)"""
+{prefix}top_rows AS (SELECT * FROM {prefix}ranked WHERE _rn = 1)"""
 
 
 # Top version per transaction, ties broken by every feed column.
@@ -80,15 +84,20 @@ STAGED_EXTRA_SELECT = ",\n  ".join([
     f"{nb('reseller_name')} AS reseller_name",
 ])
 
-# Staged transactions of a load from an empty state: one typed row per transaction.
-STAGED_CTE = f"""{STAGING_TOP_ROWS_CTE},
-staged AS (
+def staged_ctes(prefix: str = "", source: str = "sales_feed") -> str:
+    """CTEs ending in ``<prefix>staged``: a load of ``source`` into an empty staged table."""
+    return f"""{_top_rows(STAGED_SOURCE_COLUMNS, prefix, source)},
+{prefix}staged AS (
   SELECT {CLEANSED_SELECT},
   true AS is_pending,
   {STAGED_EXTRA_SELECT}
-  FROM top_rows
+  FROM {prefix}top_rows
 )"""
 
+
+# Staged transactions of a load from an empty state: one typed row per transaction.
+STAGED_CTE = staged_ctes()
+
 _STAGED_COLS = ("transaction_id, order_id, version, modified_at, transaction_at, created_at, departure_date, "
                 "supplier_id, distributor_id, product_id, pcs, product_title, product_type, combi_type, "
                 "sales_currency, supplier_currency, invoice_status, list_price, sale_price, net_distributor_fee, "
@@ -112,3 +121,29 @@ SELECT transaction_id, order_id, file_name, insert_date, (SELECT max(insert_date
 
 READ_AS_OF_SQL = """SELECT transaction_id, order_id, transaction_version, file_name, insert_date
 FROM sales_feed WHERE insert_date <= TIMESTAMP '2025-06-30 00:00:00'"""
+
+_MUTABLE = ("version", "modified_at", "transaction_at", "sale_price", "net_distributor_fee", "local_currency_price",
+            "sales_currency", "supplier_currency", "invoice_status")
+_NEWER = ("(coalesce(b.modified_at, TIMESTAMP '0001-01-01') > coalesce(a.modified_at, TIMESTAMP '0001-01-01') OR "
+          "(coalesce(b.modified_at, TIMESTAMP '0001-01-01') = coalesce(a.modified_at, TIMESTAMP '0001-01-01') AND "
+          f"coalesce({vnum('b.version')}, '-inf'::DOUBLE) > coalesce({vnum('a.version')}, '-inf'::DOUBLE)))")
+_SPLIT = "TIMESTAMP '2025-01-01 00:00:00'"
+
+RESTAGED_CTE = f"""{staged_ctes("a_", f"(SELECT * FROM sales_feed WHERE insert_date <= {_SPLIT})")},
+{staged_ctes("b_", f"(SELECT * FROM sales_feed WHERE insert_date > {_SPLIT})")},
+restaged AS (
+  SELECT coalesce(a.transaction_id, b.transaction_id) AS transaction_id,
+  {", ".join(
+      f"CASE WHEN a.transaction_id IS NULL THEN b.{c} WHEN b.transaction_id IS NOT NULL AND {_NEWER} "
+      f"THEN b.{c} ELSE a.{c} END AS {c}" if c in _MUTABLE else
+      f"CASE WHEN a.transaction_id IS NULL THEN b.{c} ELSE a.{c} END AS {c}"
+      for c in _STAGED_COLS.split(", ") if c != "transaction_id")},
+  a.transaction_id IS NULL OR (b.transaction_id IS NOT NULL AND {_NEWER}) AS is_pending
+  FROM a_staged a FULL OUTER JOIN b_staged b ON a.transaction_id = b.transaction_id
+)"""
+
+RESTAGE_INCREMENTAL_SQL = f"""WITH {RESTAGED_CTE}
+SELECT * FROM restaged"""
+
+PENDING_ROWS_SQL = f"""WITH {RESTAGED_CTE}
+SELECT transaction_id, is_pending AS was_pending, false AS is_pending FROM restaged"""
