@@ -161,3 +161,29 @@ def test_rate_precedence_cases(spark):
         "supplier_rate_type"))
     got = {r["transaction_code"]: (r["rate_type"], str(r["revenue_bc"])) for r in out.collect()}
     assert got == {str(i): (t, v) for i, (_, _, _, _, t, v) in enumerate(cases)}
+
+
+def test_keep_ties_and_survival_rules(spark):
+    from ticketledger.operators.aggregates import survive_attribute
+
+    t10 = "2025-01-01 10:00:00"
+    rows = [{"transaction_id": "T1", "last_modified_at": t10, "transaction_version": "2", "order_id": o}
+            for o in ("A", "B")] + [{"transaction_id": "T1", "last_modified_at": t10, "transaction_version": "1"}]
+    ties = stg.latest_versions_with_ties(feed_rows(spark, rows)).collect()
+    assert sorted(r["order_id"] for r in ties) == ["A", "B"]
+    names = spark.createDataFrame([(1, "Zoo"), (1, "aquarium park"), (1, None)], "k int, name string")
+    got = {rule: survive_attribute(names, ["k"], "name", rule).first()["name"] for rule in ("min", "max", "longest")}
+    assert got == {"min": "Zoo", "max": "aquarium park", "longest": "aquarium park"}
+
+
+def test_status_seed_and_mapping(spark):
+    from ticketledger.functions.mapping import map_codes, override_attributes
+    from ticketledger.plans.lines import invoice_status_seed
+
+    seed = invoice_status_seed(spark)
+    assert seed.count() == 7
+    assert seed.filter("invoice_type = 'Refunds'").first()["marker"] == "C"
+    df = spark.createDataFrame([("Adult", None), ("Senior", "x")], "t string, c string")
+    out = df.select(map_codes("t", {"Adult": "Adult", "Child": "Child"}, "Other").alias("p"),
+                    override_attributes("c", F.lit(None).cast("string"), "Unknown").alias("o")).collect()
+    assert [tuple(r) for r in out] == [("Adult", "Unknown"), ("Other", "x")]

@@ -38,3 +38,14 @@ def top_per_key(
     if count_col:
         cols.append(F.col(count_col))
     return out.select(*cols)
+
+
+def top_ties_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Every row whose ``order`` tuple equals the greatest of its key (``RANK() = 1``).
+
+    The greatest tuple per key is a partial aggregate; rows are then kept by a
+    join on key and tuple, so no key is sorted whole in one task.
+    """
+    ranked = df.withColumn("_ord", F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)]))
+    best = ranked.groupBy(*key).agg(F.max("_ord").alias("_best"))
+    return ranked.join(best, list(key), "inner").filter(F.col("_ord") == F.col("_best")).drop("_ord", "_best")

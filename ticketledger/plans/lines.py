@@ -26,6 +26,15 @@ LINE_EXTRA_COLUMNS = (
 )
 
 
+def invoice_status_seed(spark) -> DataFrame:
+    """The seven invoice-status rows: status, invoice type, D/C marker and type/status IDs."""
+    from ticketledger.config import INVOICE_STATUS_SEED
+
+    return spark.createDataFrame(
+        INVOICE_STATUS_SEED,
+        "status_map_id int, status string, invoice_type string, marker string, type_id int, status_id int")
+
+
 def line_kind(product_id: Column | str = "product_id", supplier_id: Column | str = "supplier_id") -> Column:
     """ticket: product and supplier > 0; reprice: product > 0 with supplier 0 or
     NULL; discount: product 0; NULL for anything else."""

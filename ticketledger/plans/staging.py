@@ -100,6 +100,15 @@ def version_order(raw: DataFrame) -> list[Column]:
     ]
 
 
+def latest_versions_with_ties(raw: DataFrame) -> DataFrame:
+    """All surviving rows ranked first for their trimmed transaction ID by
+    (modified time, version number): ``RANK() = 1`` semantics, ties kept."""
+    from ticketledger.operators.ranking import top_ties_per_key
+
+    kept = drop_soft_deleted(raw).withColumn("_tid", trim_spaces("transaction_id"))
+    return top_ties_per_key(kept, ["_tid"], version_order(kept)[:2]).drop("_tid")
+
+
 def latest_version(raw: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """The newest surviving version of each trimmed transaction ID.
 
