@@ -1,9 +1,10 @@
 """Top row per key.
 
-The winner of each key is found with an aggregate over a struct of the sort
-keys and the payload.  Unlike a window, an aggregate combines partially before
-the shuffle, so a key holding a third of all rows is reduced on every map task
-instead of landing whole in one task.
+Both forms reduce every key on each map task before the shuffle, so a key
+holding a third of all rows never lands whole in one task: a ``row_number() =
+1`` window is planned with a partial ``WindowGroupLimit`` below the exchange,
+and an aggregate over a struct of sort keys and payload combines partially.
+The window form is used unless a per-key row count is wanted as well.
 """
 
 from __future__ import annotations
@@ -27,6 +28,14 @@ def top_per_key(
     column of ``payload`` after them so that full ties resolve deterministically.
     ``count_col`` adds the number of input rows per key.
     """
+    if count_col is None:
+        from pyspark.sql import Window
+
+        w = Window.partitionBy(*key).orderBy(*[o.desc_nulls_last() for o in order],
+                                             *[F.col(c).desc_nulls_last() for c in payload])
+        ranked = df.select(*[F.col(k) for k in key], *[F.col(c) for c in payload if c not in key],
+                           F.row_number().over(w).alias("_rn"))
+        return ranked.filter(F.col("_rn") == 1).select(*key, *[c for c in payload if c not in key])
     sort_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
     payload_fields = [F.col(c).alias(f"_p_{c}") for c in payload]
     best = F.max(F.struct(*sort_fields, *payload_fields)).alias("_best")

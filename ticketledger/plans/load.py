@@ -53,6 +53,7 @@ class WarehouseState:
     dim_product: DataFrame | None = None
     dim_agent: DataFrame | None = None
     fact: DataFrame | None = None
+    fact_rows: DataFrame | None = None
     batch_pending: DataFrame | None = None
     extras: dict = field(default_factory=dict)
 
@@ -130,9 +131,22 @@ def build_lines(state: WarehouseState, store: TableStore, config: WarehouseConfi
 
 def build_fact(state: WarehouseState, raw: RawTables, store: TableStore, config: WarehouseConfig, as_of,
                merged_bookings: DataFrame) -> WarehouseState:
+    """Fact rows of touched orders are rebuilt (lines, commission rows, booking
+    attributes); rows of other orders are kept.  Rates are then resolved over
+    the whole fact, since a departure passing ``as_of`` changes its rate."""
     rates = store.save(fx.consolidate_rates(raw.fx_rate_list, raw.spot_rates), "rates")
-    commissions = fct.commission_lines(state.lines, merged_bookings, state.agents)
-    rows = fct.fact_rows(state.lines, commissions, merged_bookings)
+    if state.fact_rows is None:
+        lines = state.lines
+    else:
+        touched = state.lines.filter(F.col("is_pending")).select("order_id").unionByName(
+            state.batch_pending.select("order_id")).distinct()
+        lines = state.lines.join(touched, "order_id", "left_semi")
+    commissions = fct.commission_lines(lines, merged_bookings, state.agents)
+    rebuilt = fct.fact_rows(lines, commissions, merged_bookings)
+    if state.fact_rows is not None:
+        kept = state.fact_rows.join(touched, "order_id", "left_anti")
+        rebuilt = kept.unionByName(rebuilt, allowMissingColumns=True)
+    rows = store.save(rebuilt, "fact_rows", sort_by=["order_id"])
     converted = fx.convert_lines(rows, merged_bookings, rates, as_of, config)
     fact = store.save(fct.profit_and_loss(converted), "fact", partition_by=None, sort_by=["order_id"])
     d_sup = store.save(dims.publish_supplier_dimension(state.suppliers, raw.supplier_master, state.dim_supplier),
@@ -140,7 +154,9 @@ def build_fact(state: WarehouseState, raw: RawTables, store: TableStore, config:
     d_prod = store.save(dims.publish_product_dimension(state.products, raw.product_master, state.dim_product),
                         "dim_product")
     d_agent = store.save(dims.publish_agent_dimension(state.agents, raw.agent_master, state.dim_agent), "dim_agent")
-    return replace(state, rates=rates, fact=fact, dim_supplier=d_sup, dim_product=d_prod, dim_agent=d_agent)
+    lines_done = store.save(state.lines.withColumn("is_pending", F.lit(False)), "lines", sort_by=["order_id"])
+    return replace(state, rates=rates, fact=fact, fact_rows=rows, lines=lines_done, dim_supplier=d_sup,
+                   dim_product=d_prod, dim_agent=d_agent)
 
 
 def run_load(raw: RawTables, state: WarehouseState | None = None, store: TableStore | None = None,
@@ -164,5 +180,42 @@ def reload(raw: RawTables, state: WarehouseState, store: TableStore | None = Non
     """Rebuild from the whole raw history: the cursor is reset and every staged
     row re-merged and pending again, while existing surrogate keys are kept."""
     store = store or TableStore(raw.spark)
-    reset = replace(state, cursor=None, staged=None, lines=None, rejects=None, fact=None)
+    reset = replace(state, cursor=None, staged=None, lines=None, rejects=None, fact=None, fact_rows=None)
     return run_load(raw, reset, store, as_of, config)
+
+
+STATE_TABLES = ("staged", "suppliers", "products", "agents", "channels", "resellers", "bookings", "lines", "rejects",
+                "rates", "dim_supplier", "dim_product", "dim_agent", "fact", "fact_rows")
+
+
+def commit_state(state: WarehouseState, store: TableStore, tag: int) -> None:
+    """Record which table versions form the complete state after a load, with its cursor.
+
+    The manifest is written last, so a load that fails part-way leaves the
+    previous manifest as the latest complete state.
+    """
+    spark = store.spark
+    rows = [(name, store.version_of(getattr(state, name))) for name in STATE_TABLES
+            if getattr(state, name) is not None]
+    rows.append(("_cursor", None if state.cursor is None else state.cursor.isoformat(sep=" ")))
+    spark.createDataFrame(rows, "name string, ref string").coalesce(1).write.mode("overwrite").parquet(
+        store.path(f"_state/t{tag:08d}"))
+
+
+def restore_state(store: TableStore) -> tuple[WarehouseState, int] | None:
+    """The latest complete state recorded in ``store`` and its tag, or ``None``."""
+    from ticketledger.plans.store import list_dirs
+
+    tags = [t for t in list_dirs(store.spark, store.path("_state")) if t.startswith("t")]
+    if not tags:
+        return None
+    tag = tags[-1]
+    refs = {r["name"]: r["ref"] for r in store.spark.read.parquet(store.path(f"_state/{tag}")).collect()}
+    state = WarehouseState()
+    for name in STATE_TABLES:
+        if refs.get(name):
+            state = replace(state, **{name: store.read_version(refs[name])})
+    cursor = refs.get("_cursor")
+    if cursor:
+        state = replace(state, cursor=dt.datetime.fromisoformat(cursor))
+    return state, int(tag[1:])

@@ -109,7 +109,7 @@ def latest_versions_with_ties(raw: DataFrame) -> DataFrame:
     return top_ties_per_key(kept, ["_tid"], version_order(kept)[:2]).drop("_tid")
 
 
-def latest_version(raw: DataFrame, payload: list[str] | None = None) -> DataFrame:
+def latest_version(raw: DataFrame, payload: list[str] | None = None, with_count: bool = True) -> DataFrame:
     """The newest surviving version of each trimmed transaction ID.
 
     Output: ``transaction_id`` (trimmed), the winning row's ``payload`` columns
@@ -122,9 +122,9 @@ def latest_version(raw: DataFrame, payload: list[str] | None = None) -> DataFram
     tie_breakers = [c for c in raw.columns
                     if c not in ("insert_date", "file_name", "is_replaced", "manually_deleted")]
     order = version_order(kept) + [F.col(c) for c in tie_breakers]
-    top = top_per_key(kept, ["_tid"], order, payload, count_col="n_versions")
+    top = top_per_key(kept, ["_tid"], order, payload, count_col="n_versions" if with_count else None)
     return top.drop("transaction_id").withColumnRenamed("_tid", "transaction_id").select(
-        "transaction_id", *[c for c in payload if c != "transaction_id"], "n_versions"
+        "transaction_id", *[c for c in payload if c != "transaction_id"], *(["n_versions"] if with_count else [])
     )
 
 
@@ -205,7 +205,7 @@ def stage_batch(batch: DataFrame) -> DataFrame:
     to the same staged row.
     """
     narrow = batch.select(*STAGED_SOURCE_COLUMNS, "is_replaced", "manually_deleted")
-    top = latest_version(narrow, [c for c in STAGED_SOURCE_COLUMNS]).drop("n_versions")
+    top = latest_version(narrow, [c for c in STAGED_SOURCE_COLUMNS], with_count=False)
     return cleanse_columns(top).withColumn("is_pending", F.lit(True))
 
 
