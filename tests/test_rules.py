@@ -15,7 +15,7 @@ from ticketledger.plans.sql_text import FEED_COLUMNS
 
 
 def feed_rows(spark, rows):
-    """Raw export rows: every column text except insert_date; unspecified columns are NULL."""
+    """Raw export rows made up for the test: every column text except insert_date; unspecified columns are NULL."""
     full = []
     for r in rows:
         rec = {c: None for c in FEED_COLUMNS}

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the booking jobs."""
+"""Expected-result SQL (DuckDB) for the booking jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the entity jobs, built on the staged-transaction CTE."""
+"""Expected-result SQL (DuckDB) for the entity jobs, built on the staged-transaction CTE."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for invoice lines, pricing and commission rows."""
+"""Expected-result SQL (DuckDB) for invoice lines, pricing and commission rows."""
 
 from __future__ import annotations
 

@@ -198,7 +198,7 @@ def commit_state(state: WarehouseState, store: TableStore, tag: int) -> None:
     rows = [(name, store.version_of(getattr(state, name))) for name in STATE_TABLES
             if getattr(state, name) is not None]
     rows.append(("_cursor", None if state.cursor is None else state.cursor.isoformat(sep=" ")))
-    spark.createDataFrame(rows, "name string, ref string").coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(rows, "name string, ref string").coalesce(1).write.mode("errorifexists").parquet(
         store.path(f"_state/t{tag:08d}"))
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the rate table, rate resolution, the fact and its reports."""
+"""Expected-result SQL (DuckDB) for the rate table, rate resolution, the fact and its reports."""
 
 from __future__ import annotations
 

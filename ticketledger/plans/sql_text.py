@@ -1,4 +1,4 @@
-"""DuckDB expressions mirroring the lenient parsers, used to write reference SQL."""
+"""DuckDB expressions mirroring the lenient parsers, used to write expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the staging jobs, over the raw ``sales_feed`` table."""
+"""Expected-result SQL (DuckDB) for the staging jobs, over the raw ``sales_feed`` table."""
 
 from __future__ import annotations
 
