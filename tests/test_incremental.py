@@ -63,3 +63,14 @@ def test_lines_and_pending_cleared(loads):
     _, _, second, _, _ = loads
     assert second.staged.filter("is_pending").count() == 0
     assert second.lines.filter("is_pending").count() == 0
+
+
+def test_fact_keys_dense_unique_and_stable(loads):
+    _, first, second, _, _ = loads
+    first_keys = [r["fact_key"] for r in first.fact.select("fact_key").collect()]
+    assert sorted(first_keys) == list(range(1, len(first_keys) + 1))
+    keys = [r["fact_key"] for r in second.fact.select("fact_key").collect()]
+    assert len(set(keys)) == len(keys)
+    before = {r["_fact_bk"]: r["fact_key"] for r in first.fact.select("_fact_bk", "fact_key").collect()}
+    after = {r["_fact_bk"]: r["fact_key"] for r in second.fact.select("_fact_bk", "fact_key").collect()}
+    assert all(after[k] == v for k, v in before.items() if k in after)

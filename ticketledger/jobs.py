@@ -97,6 +97,14 @@ class Warehouse:
     def agents(self) -> DataFrame:
         return self.store.save(ent.sync_master_data(self.agent_members, self.raw.agent_master, self.config), "agents")
 
+    @cached_property
+    def channels(self) -> DataFrame:
+        return self.store.save(ent.merge_channels(self.staged), "channels")
+
+    @cached_property
+    def resellers(self) -> DataFrame:
+        return self.store.save(ent.merge_resellers(self.staged), "resellers")
+
     # bookings, lines, fact -------------------------------------------------
     @cached_property
     def bookings(self) -> DataFrame:
@@ -131,7 +139,7 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        rows = fct.fact_rows(self.lines, self.commissions, self.bookings)
+        rows = fct.key_fact(fct.fact_rows(self.lines, self.commissions, self.bookings, self.channels, self.resellers))
         converted = fx.convert_lines(rows, self.bookings, self.rates, self.as_of, self.config)
         return self.store.save(fct.profit_and_loss(converted), "fact", sort_by=["order_id"])
 
@@ -248,11 +256,11 @@ def sync_master_data(spark, tables_dir):
 
 
 def merge_channels(spark, tables_dir):
-    return ent.merge_channels(_wh(spark, tables_dir).staged)
+    return _wh(spark, tables_dir).channels
 
 
 def merge_resellers(spark, tables_dir):
-    return ent.merge_resellers(_wh(spark, tables_dir).staged)
+    return _wh(spark, tables_dir).resellers
 
 
 def assign_order_keys(spark, tables_dir, split_at=SPLIT_AT):

@@ -76,11 +76,17 @@ def override_commissions(commissions: DataFrame, overrides: DataFrame) -> DataFr
         "is_overridden", hit).drop("commission", "_hit")
 
 
-def fact_rows(lines: DataFrame, commissions: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Invoice lines plus commission rows, each with its booking's attributes.
+def fact_rows(lines: DataFrame, commissions: DataFrame, bookings: DataFrame, channels: DataFrame | None = None,
+              resellers: DataFrame | None = None) -> DataFrame:
+    """Invoice lines plus commission rows, each with its booking's attributes and
+    the channel and reseller keys of its transaction.
 
     Commission rows carry the booking's distributor and no transaction code.
     """
+    if channels is not None and "channel_id" in lines.columns:
+        lines = lines.join(channels.select("channel_id", "channel_key"), "channel_id", "left")
+    if resellers is not None and "reseller_id" in lines.columns:
+        lines = lines.join(resellers.select("reseller_id", "reseller_key"), "reseller_id", "left")
     b = bookings.select(
         "order_id", "product_id", F.col("booking_key"), F.col("distributor_id").alias("_b_dist"),
         "booking_type", F.col("status").alias("booking_status"), "package_type",
@@ -131,6 +137,40 @@ def passenger_type(c="product_type"):
     return F.when(col == "Adult", F.lit("Adult")).when(col == "Child", F.lit("Child")).otherwise(F.lit("Other"))
 
 
+def fact_business_key():
+    """Business key of a fact row: (transaction code, invoice type) for invoice lines;
+    (order, product, currency, invoice type) for commission rows."""
+    return F.when(
+        F.col("transaction_code").isNotNull(),
+        F.concat_ws("|", F.lit("L"), F.col("transaction_code"), F.col("invoice_type")),
+    ).otherwise(F.concat_ws("|", F.lit("C"), F.col("order_id"), F.col("product_id").cast("string"),
+                            F.coalesce(F.col("currency"), F.lit("")), F.col("invoice_type")))
+
+
+def key_fact(rows: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Fact rows with the order-product-transaction code, passenger type and a
+    dense ``fact_key``: rows already keyed keep their key, new rows get keys after
+    the current maximum in line order."""
+    rows = rows.withColumn("_fact_bk", fact_business_key()).withColumn(
+        "opt_code", F.concat(F.coalesce(F.col("order_id"), F.lit("")), F.lit("-"),
+                             F.coalesce(F.col("product_id").cast("string"), F.lit("")), F.lit("-"),
+                             F.coalesce(F.col("transaction_code"), F.lit("")))
+    ).withColumn("passenger_type", passenger_type())
+    start = 0
+    if previous is not None and "fact_key" in previous.columns:
+        known = previous.select(F.col("_fact_bk").alias("_known_bk"), F.col("fact_key"))
+        rows = rows.join(known, rows["_fact_bk"] == known["_known_bk"], "left").drop("_known_bk")
+        start = max_key(previous, "fact_key")
+    else:
+        rows = rows.withColumn("fact_key", F.lit(None).cast("long"))
+    old = rows.filter(F.col("fact_key").isNotNull())
+    new_keys = assign_keys(rows.filter(F.col("fact_key").isNull()).select("_fact_bk").distinct(), ["_fact_bk"],
+                           "_new_key", start_after=start)
+    new = rows.filter(F.col("fact_key").isNull()).drop("fact_key").join(new_keys, "_fact_bk", "inner").withColumnRenamed(
+        "_new_key", "fact_key")
+    return old.unionByName(new)
+
+
 def load_fact(fact: DataFrame | None, new_rows: DataFrame) -> DataFrame:
     """Insert fact rows not loaded yet, with dense fact keys in line order and an
     order-product-transaction code."""

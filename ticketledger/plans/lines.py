@@ -22,7 +22,7 @@ LINE_COLUMNS = (
 # Transaction attributes carried on each line for pricing, rates and reports.
 LINE_EXTRA_COLUMNS = (
     "transaction_id", "line_kind", "version_num", "supplier_currency", "general_tax",
-    "distributor_tax", "product_type", "is_pending",
+    "distributor_tax", "product_type", "channel_id", "reseller_id", "is_pending",
 )
 
 
@@ -115,7 +115,8 @@ def _shared_line_columns(t: DataFrame, config: WarehouseConfig) -> DataFrame:
         .otherwise(F.col("transaction_at")).alias("order_time"),
         "transaction_id", "line_kind",
         version_number("version").alias("version_num"),
-        "supplier_currency", "general_tax", "distributor_tax", "product_type", "is_pending",
+        "supplier_currency", "general_tax", "distributor_tax", "product_type", "channel_id", "reseller_id",
+        "is_pending",
     )
 
 

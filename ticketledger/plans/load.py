@@ -142,11 +142,12 @@ def build_fact(state: WarehouseState, raw: RawTables, store: TableStore, config:
             state.batch_pending.select("order_id")).distinct()
         lines = state.lines.join(touched, "order_id", "left_semi")
     commissions = fct.commission_lines(lines, merged_bookings, state.agents)
-    rebuilt = fct.fact_rows(lines, commissions, merged_bookings)
+    rebuilt = fct.fact_rows(lines, commissions, merged_bookings, state.channels, state.resellers)
     if state.fact_rows is not None:
         kept = state.fact_rows.join(touched, "order_id", "left_anti")
         rebuilt = kept.unionByName(rebuilt, allowMissingColumns=True)
-    rows = store.save(rebuilt, "fact_rows", sort_by=["order_id"])
+    rows = store.save(fct.key_fact(rebuilt.drop("fact_key", "_fact_bk", "opt_code", "passenger_type"),
+                                   state.fact_rows), "fact_rows", sort_by=["order_id"])
     converted = fx.convert_lines(rows, merged_bookings, rates, as_of, config)
     fact = store.save(fct.profit_and_loss(converted), "fact", partition_by=None, sort_by=["order_id"])
     d_sup = store.save(dims.publish_supplier_dimension(state.suppliers, raw.supplier_master, state.dim_supplier),
