@@ -59,10 +59,11 @@ def test_keys_stable_across_loads(loads):
     assert sorted(after.values()) == list(range(1, len(after) + 1))
 
 
-def test_lines_and_pending_cleared(loads):
-    _, _, second, _, _ = loads
-    assert second.staged.filter("is_pending").count() == 0
-    assert second.lines.filter("is_pending").count() == 0
+def test_pending_flags_mark_the_latest_load_only(loads):
+    _, _, second, replay, _ = loads
+    assert second.staged.filter("is_pending").count() > 0
+    assert replay.staged.filter("is_pending").count() == 0
+    assert replay.lines.filter("is_pending").count() == 0
 
 
 def test_fact_keys_dense_unique_and_stable(loads):

@@ -149,7 +149,9 @@ def _wh(spark, tables_dir) -> Warehouse:
 
 
 def _two_loads(spark, tables_dir):
-    """State after a load of rows up to the split time, then after the next load."""
+    """State after a load of rows up to the split time, then after the next load.
+
+    In the second state the pending flags mark what the second load changed."""
     key = (spark.sparkContext.applicationId, tables_dir, "two_loads")
     if key not in _CACHE:
         raw = RawTables(spark, tables_dir)
@@ -560,6 +562,8 @@ def sales_view(spark, tables_dir):
         dims.publish_supplier_dimension(wh.suppliers, wh.raw.supplier_master),
         dims.publish_agent_dimension(wh.agents, wh.raw.agent_master),
         cal,
+        wh.channels,
+        wh.resellers,
     )
 
 

@@ -93,7 +93,7 @@ def fiscal_calendar(spark: SparkSession, start: dt.date | None = None, end: dt.d
 
 
 def sales_view(fact: DataFrame, products: DataFrame, suppliers: DataFrame, agents: DataFrame,
-               calendar: DataFrame) -> DataFrame:
+               calendar: DataFrame, channels: DataFrame | None = None, resellers: DataFrame | None = None) -> DataFrame:
     """Flat reporting view: fact with product, supplier and agent dimensions and
     the calendar in two roles (order date, departure date), ``Unknown`` labels
     for missing members and four flags.  Inactive members stay visible."""
@@ -117,6 +117,12 @@ def sales_view(fact: DataFrame, products: DataFrame, suppliers: DataFrame, agent
         .join(F.broadcast(dd), "departure_date", "left")
         .drop("_od")
     )
+    if channels is not None and "channel_key" in v.columns:
+        v = v.join(channels.select("channel_key", "channel_type", "channel_name"), "channel_key", "left")
+        v = v.withColumn("channel_name", F.coalesce("channel_name", F.lit("Unknown Channel")))
+    if resellers is not None and "reseller_key" in v.columns:
+        v = v.join(resellers.select("reseller_key", "reseller_name"), "reseller_key", "left")
+        v = v.withColumn("reseller_name", F.coalesce("reseller_name", F.lit("Unknown Reseller")))
     return v.withColumns({
         "product_name": F.coalesce("product_name", F.lit("Unknown Product")),
         "supplier_name": F.coalesce("supplier_name", F.lit("Unknown Supplier")),

@@ -5,6 +5,10 @@ entities, bookings, invoice lines, dimensions and the converted sales fact.
 layer is written to its own new folder and read back, which cuts lineage
 between layers and lets each run become visible only once complete.  A failing
 step raises ``LoadError`` naming the step.
+
+Pending flags on staged transactions and invoice lines mark what the latest
+load changed; the next load clears them inside the merge that rewrites the
+table anyway, so no load rewrites a table just to clear flags.
 """
 
 from __future__ import annotations
@@ -120,7 +124,9 @@ def build_lines(state: WarehouseState, store: TableStore, config: WarehouseConfi
                 merged_bookings: DataFrame) -> WarehouseState:
     annotated = ln.annotate_transactions(state.batch_pending, merged_bookings, state.products, config)
     fresh = ln.invoice_lines(annotated, state.agents, config)
-    lines = fresh if state.lines is None else ln.revise_lines(state.lines, fresh)
+    # flags of the previous load are cleared inside this load's single rewrite of the table
+    prior = None if state.lines is None else state.lines.withColumn("is_pending", F.lit(False))
+    lines = fresh if prior is None else ln.revise_lines(prior, fresh)
     lines = store.save(lines, "lines", sort_by=["order_id"])
     rejects = ln.line_rejects(annotated)
     if state.rejects is not None:
@@ -155,9 +161,8 @@ def build_fact(state: WarehouseState, raw: RawTables, store: TableStore, config:
     d_prod = store.save(dims.publish_product_dimension(state.products, raw.product_master, state.dim_product),
                         "dim_product")
     d_agent = store.save(dims.publish_agent_dimension(state.agents, raw.agent_master, state.dim_agent), "dim_agent")
-    lines_done = store.save(state.lines.withColumn("is_pending", F.lit(False)), "lines", sort_by=["order_id"])
-    return replace(state, rates=rates, fact=fact, fact_rows=rows, lines=lines_done, dim_supplier=d_sup,
-                   dim_product=d_prod, dim_agent=d_agent)
+    return replace(state, rates=rates, fact=fact, fact_rows=rows, dim_supplier=d_sup, dim_product=d_prod,
+                   dim_agent=d_agent)
 
 
 def run_load(raw: RawTables, state: WarehouseState | None = None, store: TableStore | None = None,
@@ -171,9 +176,7 @@ def run_load(raw: RawTables, state: WarehouseState | None = None, store: TableSt
     merged = merged_bookings(state.bookings)
     state = _step("invoice_lines", lambda: build_lines(state, store, config, merged))
     state = _step("fact", lambda: build_fact(state, raw, store, config, as_of, merged))
-    before = state.staged
-    staged = _step("clear_pending", lambda: store.save(stg.mark_processed(state.staged), "staged"))
-    return replace(state, staged=staged, extras={**state.extras, "staged_before_clear": before})
+    return state
 
 
 def reload(raw: RawTables, state: WarehouseState, store: TableStore | None = None, as_of=fx.DEFAULT_AS_OF,
