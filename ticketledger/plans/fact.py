@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketledger.config import DEFAULT_CONFIG, WarehouseConfig
 from ticketledger.functions.text import trim_spaces
-from ticketledger.operators.maintenance import assign_keys, insert_missing, max_key, replace_groups, update_from
+from ticketledger.operators.maintenance import assign_keys, max_key, replace_groups, update_from
 from ticketledger.operators.ranking import top_per_key
 
 COMMISSION_COLUMNS = ("order_id", "product_id", "currency", "invoice_type", "amount", "marker", "category",
@@ -208,8 +208,3 @@ def regenerate_commissions(fact: DataFrame, commissions: DataFrame, touched_orde
     return replace_groups(fact, commissions, touched_orders, ["order_id"],
                           F.col("invoice_type").isin("Tour Commissions", "VAT Commissions"))
 
-
-__all__ = [
-    "commission_lines", "vat_commission_lines", "override_commissions", "fact_rows", "profit_and_loss",
-    "load_fact", "revise_fact", "regenerate_commissions", "insert_missing",
-]
