@@ -36,7 +36,12 @@ _CACHE: dict = {}
 
 
 class Warehouse:
-    """Lazily built, written layers of one full load over a tables folder."""
+    """Lazily built layers of one full load over a tables folder.
+
+    Layers read by several later steps (staged transactions, products, agents,
+    bookings, annotated transactions, lines, rates, fact) are written and read
+    back; small derived tables stay lazy, their keys pinned by the checkpoint in
+    ``assign_keys``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, config=DEFAULT_CONFIG, as_of=AS_OF, until=None):
         self.spark = spark
@@ -78,11 +83,11 @@ class Warehouse:
 
     @cached_property
     def suppliers(self) -> DataFrame:
-        return self.store.save(ent.merge_suppliers(self.staged), "suppliers")
+        return ent.merge_suppliers(self.staged)
 
     @cached_property
     def product_members(self) -> DataFrame:
-        return self.store.save(ent.merge_products(self.staged, self.suppliers, None, self.config), "product_members")
+        return ent.merge_products(self.staged, self.suppliers, None, self.config)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -91,7 +96,7 @@ class Warehouse:
 
     @cached_property
     def agent_members(self) -> DataFrame:
-        return self.store.save(ent.merge_agents(self.staged), "agent_members")
+        return ent.merge_agents(self.staged)
 
     @cached_property
     def agents(self) -> DataFrame:
@@ -99,11 +104,11 @@ class Warehouse:
 
     @cached_property
     def channels(self) -> DataFrame:
-        return self.store.save(ent.merge_channels(self.staged), "channels")
+        return ent.merge_channels(self.staged)
 
     @cached_property
     def resellers(self) -> DataFrame:
-        return self.store.save(ent.merge_resellers(self.staged), "resellers")
+        return ent.merge_resellers(self.staged)
 
     # bookings, lines, fact -------------------------------------------------
     @cached_property
@@ -130,7 +135,7 @@ class Warehouse:
 
     @cached_property
     def commissions(self) -> DataFrame:
-        return self.store.save(fct.commission_lines(self.lines, self.bookings, self.agents), "commissions")
+        return fct.commission_lines(self.lines, self.bookings, self.agents)
 
     @cached_property
     def converted_lines(self) -> DataFrame:
