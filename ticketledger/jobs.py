@@ -170,39 +170,46 @@ def _two_loads(spark, tables_dir):
 # Raw export ------------------------------------------------------------------
 
 def drop_soft_deleted(spark, tables_dir):
+    """Export rows whose replaced and manually-deleted flags are both clear."""
     raw = RawTables(spark, tables_dir).sales_feed
     return stg.drop_soft_deleted(raw).select("transaction_id", "transaction_version", "is_replaced",
                                              "manually_deleted", "insert_date")
 
 
 def latest_version(spark, tables_dir):
+    """Newest surviving version of each trimmed transaction ID, with the number of surviving rows."""
     raw = RawTables(spark, tables_dir).sales_feed
     return stg.latest_version(raw, ["transaction_version", "last_modified_at", "insert_date"])
 
 
 def cleanse_feed(spark, tables_dir):
+    """Every export row renamed, trimmed and typed into the staged columns, duplicates kept."""
     return stg.cleanse_feed(RawTables(spark, tables_dir).sales_feed)
 
 
 def since_watermark(spark, tables_dir, watermark=SPLIT_AT):
+    """Rows that arrived strictly after the cursor, with the next cursor on every row."""
     batch = _since(RawTables(spark, tables_dir).sales_feed, watermark)
     nxt = batch.agg(F.max("insert_date").alias("next_watermark"))
     return batch.select("transaction_id", "order_id", "file_name", "insert_date").join(F.broadcast(nxt), how="left")
 
 
 def read_as_of(spark, tables_dir, as_of=READ_AS_OF):
+    """The raw export as it stood at an earlier instant."""
     raw = RawTables(spark, tables_dir).sales_feed
     return _read_as_of(raw, as_of).select("transaction_id", "order_id", "transaction_version", "file_name",
                                           "insert_date")
 
 
 def approx_orders_by_agent_month(spark, tables_dir):
+    """Approximate distinct orders per distributor and transaction month over the whole export."""
     return rep.approx_orders_by_agent_month(RawTables(spark, tables_dir).sales_feed)
 
 
 # Staging -----------------------------------------------------------------------
 
 def stage_transactions(spark, tables_dir):
+    """A first staging load: latest version per transaction, typed, all rows pending."""
     return _wh(spark, tables_dir).staged.select(*stg.STAGED_COLUMNS)
 
 
@@ -212,71 +219,86 @@ def _first_load(spark, tables_dir) -> Warehouse:
 
 
 def restage_incremental(spark, tables_dir):
+    """The staged table after a second load merges later arrivals (newer versions, mutable columns only)."""
     return _first_load(spark, tables_dir).restaged.select(*stg.STAGED_COLUMNS)
 
 
 def pending_rows(spark, tables_dir):
+    """Staged transactions changed by the latest load (was_pending) and their cleared flags."""
     staged = restage_incremental(spark, tables_dir)
     flags = staged.select("transaction_id", F.col("is_pending").alias("was_pending"), "is_pending")
     return stg.mark_processed(flags)
 
 
 def lead_time_quantiles(spark, tables_dir):
+    """Approximate median and 90th percentile of booking lead time in days per product."""
     return rep.lead_time_quantiles(_wh(spark, tables_dir).staged)
 
 
 # Entities ------------------------------------------------------------------------
 
 def merge_suppliers(spark, tables_dir):
+    """Supplier members with the smallest name of their versioned rows and dense keys."""
     return _wh(spark, tables_dir).suppliers
 
 
 def merge_suppliers_incremental(spark, tables_dir):
+    """Supplier members after a second load: new suppliers added, changed names overwritten."""
     first = _first_load(spark, tables_dir)
     return ent.merge_suppliers(stg.pending(first.restaged), first.suppliers)
 
 
 def merge_products(spark, tables_dir):
+    """Product members per (product, supplier) of known suppliers with the greatest eligible title."""
     return _wh(spark, tables_dir).product_members
 
 
 def repair_product_names(spark, tables_dir):
+    """Product names reset to the greatest eligible title of the product over all staged history."""
     return _wh(spark, tables_dir).products.select("product_id", "supplier_id", "product_name")
 
 
 def flag_packages(spark, tables_dir):
+    """Package flag of each product member from the curated supplier list."""
     return _wh(spark, tables_dir).products.select("product_id", "supplier_id", "is_package")
 
 
 def product_entity_load(spark, tables_dir):
+    """The whole product entity job: keys, repaired names and package flags."""
     return _wh(spark, tables_dir).products.select("product_key", "product_id", "supplier_id", "supplier_key",
                                                   "product_name", "is_package")
 
 
 def merge_agents(spark, tables_dir):
+    """Agent members per distributor with the greatest feed name; new agents are direct."""
     return _wh(spark, tables_dir).agent_members.select("agent_key", "distributor_id", "agent_name", "is_trade")
 
 
 def sync_master_data(spark, tables_dir):
+    """Agent members with the curated agent list applied (trade, net, type, markup, group, days)."""
     return _wh(spark, tables_dir).agents.select("distributor_id", "agent_name", "is_trade", "is_net", "agent_type",
                                                 "markup", "agent_group", "recognition_days")
 
 
 def merge_channels(spark, tables_dir):
+    """Sales channels per channel ID with the greatest type and name and dense keys."""
     return _wh(spark, tables_dir).channels
 
 
 def merge_resellers(spark, tables_dir):
+    """Resellers per reseller ID with the greatest name and dense keys."""
     return _wh(spark, tables_dir).resellers
 
 
 def assign_order_keys(spark, tables_dir, split_at=SPLIT_AT):
+    """Dense order keys; orders first seen in a later load continue after the current maximum."""
     raw = RawTables(spark, tables_dir).sales_feed
     first = ent.assign_order_keys(_read_as_of(raw, split_at))
     return ent.assign_order_keys(raw, first)
 
 
 def check_constraints(spark, tables_dir):
+    """Violations of staged transactions: orphan agents and products, missing departures, long titles."""
     from ticketledger.operators.constraints import staged_violations
 
     wh = _wh(spark, tables_dir)
@@ -286,48 +308,57 @@ def check_constraints(spark, tables_dir):
 # Bookings -------------------------------------------------------------------------
 
 def booking_status(spark, tables_dir):
+    """Booking status from its confirmed and refunded transaction counts."""
     return bk.booking_status(_wh(spark, tables_dir).staged)
 
 
 def package_type(spark, tables_dir):
+    """Package ticket, package or single ticket per booking."""
     wh = _wh(spark, tables_dir)
     return bk.package_type(wh.staged, wh.products)
 
 
 def booking_candidates(spark, tables_dir):
+    """One candidate per booking: dates, departure, version, reference and lowest distributor."""
     return bk.booking_candidates(_wh(spark, tables_dir).staged)
 
 
 def merge_bookings(spark, tables_dir):
+    """The booking entity: known-agent candidates with type, status, package type, fiscal year and keys."""
     return _wh(spark, tables_dir).bookings.select(
         "booking_key", "order_id", "product_id", "distributor_id", "booking_type", "status", "package_type",
         "created_at", "departure_date", "version_num", "fiscal_year", "is_current")
 
 
 def flag_stale_bookings(spark, tables_dir):
+    """Bookings of the first load whose version a later batch exceeds lose their current flag."""
     first = _first_load(spark, tables_dir)
     return bk.flag_stale_bookings(first.bookings, stg.pending(first.restaged)).select(
         "order_id", "product_id", "is_current")
 
 
 def first_departure(spark, tables_dir):
+    """Earliest departure among an order's current bookings, on every booking of the order."""
     return bk.first_departure_grouped(_wh(spark, tables_dir).bookings).select("order_id", "product_id",
                                                                               "first_departure")
 
 
 def enrich_lead_customer(spark, tables_dir):
+    """Lead customer name and email from the order details feed."""
     wh = _wh(spark, tables_dir)
     return bk.enrich_lead_customer(wh.bookings, wh.raw.order_contacts).select("order_id", "product_id",
                                                                               "lead_name", "lead_email")
 
 
 def override_created_date(spark, tables_dir):
+    """Booking creation time replaced by the earliest web-shop creation time of the order."""
     wh = _wh(spark, tables_dir)
     return bk.override_created_date(wh.bookings, wh.raw.web_shop_orders).select("order_id", "product_id",
                                                                                 "created_at")
 
 
 def attribute_call_centre(spark, tables_dir):
+    """Bookings sold through a call centre, with the operator name."""
     wh = _wh(spark, tables_dir)
     out = bk.attribute_call_centre(wh.bookings, wh.raw.call_centre_orders, wh.config)
     return out.filter(F.col("sales_source").isNotNull()).select("order_id", "product_id", "sales_source",
@@ -335,10 +366,12 @@ def attribute_call_centre(spark, tables_dir):
 
 
 def dedupe_shop_feed(spark, tables_dir):
+    """The web-shop order feed with rows delivered twice removed."""
     return bk.dedupe_shop_feed(RawTables(spark, tables_dir).web_shop_orders)
 
 
 def booking_entity_load(spark, tables_dir):
+    """The whole booking entity job with departure, lead customer, web-shop and call-centre enrichment."""
     wh = _wh(spark, tables_dir)
     b = bk.first_departure_grouped(wh.bookings)
     b = bk.enrich_lead_customer(b, wh.raw.order_contacts)
@@ -352,22 +385,27 @@ def booking_entity_load(spark, tables_dir):
 # Invoice lines ----------------------------------------------------------------------
 
 def route_lines(spark, tables_dir):
+    """Line kind of each staged transaction: ticket, reprice, discount or none."""
     return ln.route_lines(_wh(spark, tables_dir).staged)
 
 
 def ticket_lines(spark, tables_dir):
+    """Revenue and refund lines of ticket transactions."""
     return ln.ticket_lines(_wh(spark, tables_dir).annotated).select(*ln.LINE_COLUMNS)
 
 
 def reprice_lines(spark, tables_dir):
+    """Lines of reprice transactions, supplier taken from the product."""
     return ln.reprice_lines(_wh(spark, tables_dir).annotated).select(*ln.LINE_COLUMNS)
 
 
 def discount_lines(spark, tables_dir):
+    """Discount lines of voucher transactions."""
     return ln.discount_lines(_wh(spark, tables_dir).annotated).select(*ln.LINE_COLUMNS)
 
 
 def line_rejects(spark, tables_dir):
+    """Staged transactions that yield no line, with the first reason."""
     return ln.line_rejects(_wh(spark, tables_dir).annotated)
 
 
@@ -379,24 +417,29 @@ def _priced(spark, tables_dir, stop_after_net: bool):
 
 
 def net_agent_pricing(spark, tables_dir):
+    """Ticket and reprice lines after net-agent pricing."""
     return _priced(spark, tables_dir, True).select("transaction_code", "invoice_type", "amount", "commission")
 
 
 def cost_plus_pricing(spark, tables_dir):
+    """Lines after cost-plus pricing (cost x (1 + markup), supplier currency, no commission)."""
     return _priced(spark, tables_dir, False).select("transaction_code", "invoice_type", "amount", "commission",
                                                     "currency")
 
 
 def load_invoice_lines(spark, tables_dir):
+    """All invoice lines of a load, priced."""
     return _wh(spark, tables_dir).lines
 
 
 def revise_lines(spark, tables_dir):
+    """Invoice lines after a second load revised existing lines and added new ones."""
     _, second = _two_loads(spark, tables_dir)
     return second.lines
 
 
 def feed_reconciliation(spark, tables_dir):
+    """Staged, lined and rejected transactions per line kind; fails when they do not add up."""
     wh = _wh(spark, tables_dir)
     rec = ln.reconcile(wh.staged, wh.annotated, wh.lines)
     broken = rec.filter(F.col("staged") != F.col("lined") + F.col("rejected")).limit(1).collect()
@@ -408,6 +451,7 @@ def feed_reconciliation(spark, tables_dir):
 # Rates -------------------------------------------------------------------------------
 
 def consolidate_rates(spark, tables_dir):
+    """Curated and spot rates in one effective-dated table with parsed scope lists."""
     return _wh(spark, tables_dir).rates.select(*fx.RATE_COLUMNS)
 
 
@@ -427,21 +471,25 @@ def _per_line(lines, part, currency_col="currency", how="inner"):
 
 
 def fx_base_currency(spark, tables_dir):
+    """Rate 1 for base-currency lines."""
     wh, lines, keys = _rate_keys(spark, tables_dir)
     return _per_line(lines, fx.base_rates(keys, wh.config))
 
 
 def fx_budget(spark, tables_dir):
+    """Budget rates for future departures, by the creation date."""
     wh, lines, keys = _rate_keys(spark, tables_dir)
     return _per_line(lines, fx.budget_rates(keys, wh.rates, wh.as_of, wh.config))
 
 
 def fx_actual(spark, tables_dir):
+    """Actual rates for past departures, by the departure date."""
     wh, lines, keys = _rate_keys(spark, tables_dir)
     return _per_line(lines, fx.actual_rates(keys, wh.rates, wh.as_of, wh.config))
 
 
 def fx_spot(spark, tables_dir):
+    """Spot rates on the creation date for lines without budget or actual rate."""
     wh, lines, keys = _rate_keys(spark, tables_dir)
     covered = fx.budget_rates(keys, wh.rates, wh.as_of, wh.config).unionByName(
         fx.actual_rates(keys, wh.rates, wh.as_of, wh.config)).filter(F.col("rate").isNotNull())
@@ -450,78 +498,94 @@ def fx_spot(spark, tables_dir):
 
 
 def fx_override(spark, tables_dir):
+    """Override rates matching currency, windows, product and agent lists."""
     wh, lines, keys = _rate_keys(spark, tables_dir)
     return _per_line(lines, fx.override_rates(keys, wh.rates, wh.config))
 
 
 def fx_historical_pin(spark, tables_dir):
+    """The legacy pinned rate for USD departures in 2022."""
     wh, lines, keys = _rate_keys(spark, tables_dir)
     return _per_line(lines, fx.pinned_rates(keys, wh.as_of, wh.config))
 
 
 def resolve_rates(spark, tables_dir):
+    """One sales rate and rate type per invoice line by precedence."""
     return _wh(spark, tables_dir).converted_lines.select("transaction_code", "invoice_type", "rate", "rate_type")
 
 
 def fx_supplier(spark, tables_dir):
+    """One supplier-currency rate per invoice line by the same precedence."""
     return _wh(spark, tables_dir).converted_lines.select("transaction_code", "invoice_type", "supplier_rate",
                                                          "supplier_rate_type")
 
 
 def base_amounts(spark, tables_dir):
+    """Revenue and cost of each invoice line in the base currency."""
     return _wh(spark, tables_dir).converted_lines.select("transaction_code", "invoice_type", "revenue_bc", "cost_bc")
 
 
 # Fact and reports ---------------------------------------------------------------------
 
 def commission_lines(spark, tables_dir):
+    """Tour commission rows per trade order, product and currency."""
     return _wh(spark, tables_dir).commissions.select(*fct.COMMISSION_COLUMNS)
 
 
 def vat_commission_lines(spark, tables_dir):
+    """VAT commission rows per trade order, product and currency from distributor tax."""
     wh = _wh(spark, tables_dir)
     return fct.vat_commission_lines(wh.lines, wh.bookings, wh.agents).select(*fct.COMMISSION_COLUMNS)
 
 
 def override_commissions(spark, tables_dir):
+    """Commission rows with the latest manual override applied."""
     wh = _wh(spark, tables_dir)
     return fct.override_commissions(wh.commissions, wh.raw.commission_overrides).select(
         "order_id", "product_id", "currency", "amount", "marker", "is_overridden")
 
 
 def profit_and_loss(spark, tables_dir):
+    """Signed P&L measures per fact line."""
     return _wh(spark, tables_dir).fact.select("transaction_code", "invoice_type", *fct.PNL_COLUMNS)
 
 
 def supplier_accruals(spark, tables_dir):
+    """Recognition date and accrual flag per fact line."""
     wh = _wh(spark, tables_dir)
     return rep.supplier_accruals(wh.fact, wh.agents, wh.as_of, wh.config).select(
         "transaction_code", "invoice_type", "recognition_date", "is_accrued")
 
 
 def debtor_balance(spark, tables_dir):
+    """Signed invoiced amount minus payments per order and currency."""
     wh = _wh(spark, tables_dir)
     return rep.debtor_balance(wh.lines, wh.raw.booking_payments)
 
 
 def bookings_by_departure_month(spark, tables_dir):
+    """Bookings, net tickets and signed revenue per departure month."""
     return rep.bookings_by_departure_month(_wh(spark, tables_dir).fact)
 
 
 def sales_summary(spark, tables_dir):
+    """Signed revenue and lines rolled up by fiscal year, booking type and invoice type."""
     return rep.sales_summary(_wh(spark, tables_dir).fact)
 
 
 def signed_revenue_by_fiscal_year(spark, tables_dir):
+    """Signed GBP revenue by departure fiscal year and booking type, raw feed to rates."""
     return rep.signed_revenue_by_fiscal_year(_wh(spark, tables_dir).fact)
 
 
 def publish_supplier_dimension(spark, tables_dir):
+    """The supplier dimension with curated attributes."""
     wh = _wh(spark, tables_dir)
     return dims.publish_supplier_dimension(wh.suppliers, wh.raw.supplier_master)
 
 
 def publish_product_dimension(spark, tables_dir):
+    """The product dimension with curated geography and category."""
     wh = _wh(spark, tables_dir)
     return dims.publish_product_dimension(wh.products, wh.raw.product_master).select(
         "product_key", "product_id", "supplier_id", "product_name", "city", "region", "country", "category",
@@ -529,6 +593,7 @@ def publish_product_dimension(spark, tables_dir):
 
 
 def publish_agent_dimension(spark, tables_dir):
+    """The agent dimension with curated attributes and insert-only fields."""
     wh = _wh(spark, tables_dir)
     return dims.publish_agent_dimension(wh.agents, wh.raw.agent_master)
 
@@ -540,25 +605,30 @@ def publish_dimensions(spark, tables_dir):
 
 
 def load_fact(spark, tables_dir):
+    """The sales fact with keys, booking attributes, rates, base amounts and P&L measures."""
     return _wh(spark, tables_dir).fact
 
 
 def revise_fact(spark, tables_dir):
+    """The sales fact after a second load revised touched orders."""
     _, second = _two_loads(spark, tables_dir)
     return second.fact
 
 
 def sales_fact_load(spark, tables_dir):
+    """The whole fact job over two loads."""
     _, second = _two_loads(spark, tables_dir)
     return second.fact
 
 
 def run_load_job(spark, tables_dir):
+    """A whole warehouse load from an empty state; returns the fact."""
     raw = RawTables(spark, tables_dir)
     return run_load(raw, None, TableStore(spark, label="run-load"), AS_OF).fact
 
 
 def sales_view(spark, tables_dir):
+    """The flat reporting view of the fact with all dimensions."""
     wh = _wh(spark, tables_dir)
     cal = dims.fiscal_calendar(spark, config=wh.config)
     return dims.sales_view(
@@ -609,9 +679,11 @@ def reload_warehouse(spark, tables_dir):
 
 
 def rate_coverage(spark, tables_dir):
+    """Lines and signed base revenue per currency and resolved rate type."""
     return rep.rate_coverage(_wh(spark, tables_dir).fact)
 
 
 def agent_revenue_by_fiscal_year(spark, tables_dir):
+    """Signed revenue, commissions and lines per agent and fiscal year."""
     wh = _wh(spark, tables_dir)
     return rep.agent_revenue_by_fiscal_year(wh.fact, wh.agents)
