@@ -220,14 +220,20 @@ def merge_staged(staged: DataFrame, incoming: DataFrame) -> DataFrame:
             "_ord_version", F.coalesce(version_number("version"), _min_version())
         )
 
+    # Only staged rows whose transaction arrives again take part in the merge: the
+    # rest pass through an anti join on the batch's keys, which AQE broadcasts
+    # when the batch is small, so the large staged table is never shuffled.
+    keys = incoming.select("transaction_id").distinct()
+    untouched = staged.join(keys, "transaction_id", "left_anti")
+    touched = staged.join(keys, "transaction_id", "left_semi")
     merged = upsert_versioned(
-        with_order(staged),
+        with_order(touched),
         with_order(incoming),
         key=["transaction_id"],
         order=order_cols,
         update_cols=MUTABLE_COLUMNS + order_cols,
     )
-    return merged.select(*staged.columns)
+    return untouched.unionByName(merged.select(*staged.columns))
 
 
 def mark_processed(staged: DataFrame) -> DataFrame:
