@@ -109,11 +109,15 @@ def test_booking_status_truth_table(spark):
     assert got == {f"O{i}": (s, ids[s]) for i, (_, _, s) in enumerate(cases)}
 
 
-def test_assign_keys_dense_and_continuing(spark):
+def test_assign_keys_dense_and_continuing(spark, monkeypatch):
+    from ticketledger.operators import maintenance
+
     df = spark.range(0, 500).select(F.format_string("K%04d", (F.col("id") * 7919) % 500).alias("k")).repartition(7)
-    keys = assign_keys(df, ["k"], "key", start_after=10).orderBy("k").collect()
-    assert [r["key"] for r in keys] == list(range(11, 511))
-    assert [r["k"] for r in keys] == sorted(r["k"] for r in keys)
+    for small in (maintenance.SMALL_KEY_SET, 0):
+        monkeypatch.setattr(maintenance, "SMALL_KEY_SET", small)
+        keys = assign_keys(df, ["k"], "key", start_after=10).orderBy("k").collect()
+        assert [r["key"] for r in keys] == list(range(11, 511))
+        assert [r["k"] for r in keys] == sorted(r["k"] for r in keys)
 
 
 def test_fiscal_calendar_cases(spark):
