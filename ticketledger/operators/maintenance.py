@@ -132,16 +132,9 @@ def replace_groups(target: DataFrame, rows: DataFrame, groups: DataFrame, group_
     return keep.unionByName(rows, allowMissingColumns=True)
 
 
-# Key sets up to this many rows are numbered in a single ordered pass.
-SMALL_KEY_SET = 100_000
-
-
 def assign_keys(df: DataFrame, order_by: Sequence[str], key_col: str, start_after: int = 0) -> DataFrame:
     """Dense surrogate keys ``start_after + 1 ...`` in ascending ``order_by``.
 
-    A key set proven small by a bounded count (at most ``SMALL_KEY_SET`` rows) is
-    numbered by one ordered window.  Larger sets never go through one task:
-
     ``df`` must be unique on ``order_by``.  Rows are range-partitioned on the
     business key and pinned with a reliable checkpoint (range sampling may
     differ between runs); each partition numbers its rows and adds the total
@@ -151,10 +144,6 @@ def assign_keys(df: DataFrame, order_by: Sequence[str], key_col: str, start_afte
     spark = df.sparkSession
     from ticketledger.session import checkpoint_root
 
-    if df.limit(SMALL_KEY_SET + 1).count() <= SMALL_KEY_SET:
-        # a proven-small key set is numbered in one ordered pass
-        w = Window.orderBy(*order_by)
-        return df.withColumn(key_col, (F.row_number().over(w) + F.lit(int(start_after))).cast("long"))
     checkpoint_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
