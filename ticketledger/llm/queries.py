@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketledger.llm import byte_pair, chat_format, quality_classifier, quality_rules, source_mixing, token_files
+from ticketledger.llm import byte_pair, chat_format, jaccard_join, quality_classifier, quality_rules, source_mixing, token_files, vector_search
 from ticketledger.llm.tables import written
 from ticketledger.session import new_work_dir
 
@@ -83,3 +83,13 @@ def format_chats(turns: DataFrame) -> DataFrame:
         F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def group_near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that share at least 90 % of their three-word runs, directly or through others."""
+    return jaccard_join.near_duplicate_groups(_table(spark, tables, "documents"), n=3, percent=90)
+
+
+def search_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    return vector_search.nearest_neighbours(_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0)

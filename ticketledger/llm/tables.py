@@ -1,7 +1,10 @@
-"""Intermediate tables in the folder that all machines of the cluster share."""
+"""Tables between steps: written to the cluster's shared folder, or cut into runs inside a task."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ticketledger.session import new_work_dir
@@ -18,3 +21,22 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Sorted batches, cut where the key columns change."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        values = list(zip(*(batch.column(key).to_pylist() for key in keys)))
+        start = 0
+        for at, value in enumerate(values):
+            if value != last:
+                if at > start:
+                    held.append(batch.slice(start, at - start))
+                if held:
+                    yield pa.Table.from_batches(held)
+                held, start, last = [], at, value
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
