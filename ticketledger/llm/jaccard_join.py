@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketledger.llm.components import connected_components
-from ticketledger.llm.tables import runs, written
+from ticketledger.llm.tables import runs, with_own_names, written
 from ticketledger.llm.words import mix, window_hashes, word_hashes
 
 #: Chance that two sets just similar enough never share a band.
@@ -210,3 +210,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     names = written(named.join(least, "component").select("class", "component_id"), "components")
     found = described.drop("bands").join(names, "class", "left")
     return found.select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the one with the smallest key stays.
+
+    Rows that repeat a key with another text are documents of their own.  Texts without words
+    all stay, but for repeated rows.
+    """
+    own, names = with_own_names(docs)
+    of = {name: own_name for own_name, name in names.items()}
+    own = own.withColumn("row_key", F.struct(F.col(of[key]).alias("key"), F.xxhash64(of[text]).alias("text")))
+    groups = near_duplicate_groups(own, "row_key", of[text], n, percent)
+    first = written(groups.where(F.col("row_key").eqNullSafe(F.col("component_id"))).select("row_key").distinct(), "kept-rows")
+    kept = own.join(first, own["row_key"].eqNullSafe(first["row_key"]), "left_semi").dropDuplicates(["row_key"])
+    return kept.select(*(F.col(own_name).alias(name) for own_name, name in names.items()))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketledger.llm.quality_rules import ROWS_AT_ONCE, repeated_words, text_measures
+from ticketledger.llm.tables import with_own_names
 from ticketledger.llm.words import word_hashes
 
 STRUCTURE = ("log_words", "symbol_share", "dup_line_share", "repeat_share", "shouted_share", "mean_word_chars")
@@ -199,3 +200,11 @@ def score_documents(docs: DataFrame, model: FactorizationMachine, keys: list[str
     types = {field.name: field.dataType.simpleString() for field in slim.schema["keys"].dataType.fields}
     scored = slim.mapInArrow(score, ", ".join([*(f"{name} {kind}" for name, kind in types.items()), "score double"]))
     return scored.withColumnsRenamed(dict(zip(names, keys)))
+
+
+def keep_documents(docs: DataFrame, model: FactorizationMachine, least: float = 0.5, text: str = "text", metadata: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, unchanged."""
+    own, names = with_own_names(docs)
+    of = {name: own_name for own_name, name in names.items()}
+    scored = score_documents(own, model, own.columns, of[text], tuple(of[name] for name in metadata))
+    return scored.where(F.col("score") >= least).select(*(F.col(own_name).alias(name) for own_name, name in names.items()))

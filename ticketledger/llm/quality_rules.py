@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketledger.llm.tables import written
+from ticketledger.llm.tables import with_own_names, written
 from ticketledger.llm.words import window_hashes, word_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -125,6 +125,21 @@ def adaptive_limits(measured: DataFrame, groups: list[str], middle: float = 0.5,
     return sketches.select(*groups, *limits)
 
 
+def _judge(measured: DataFrame, limits: DataFrame, groups: list[str], min_words: int, max_repeat_percent: int) -> DataFrame:
+    limits = limits.withColumnsRenamed({group: f"limit_{group}" for group in groups})
+    same_group = [F.col(group).eqNullSafe(F.col(f"limit_{group}")) for group in groups]
+    within = F.lit(True)
+    for name in RATIOS:
+        within = within & (F.col(name) <= F.coalesce(F.col(f"{name}_limit"), F.lit(float("inf"))))
+    judged = _with_failures(measured, min_words, max_repeat_percent).join(limits, same_group, "left")
+    return judged.withColumn("kept", ~F.col("base_failed") & within).drop(*(f"limit_{group}" for group in groups))
+
+
+def _with_failures(measured: DataFrame, min_words: int, max_repeat_percent: int) -> DataFrame:
+    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent)
+    return _with_ratios(measured).withColumn("base_failed", failed)
+
+
 def judge_documents(
     docs: DataFrame,
     keys: list[str],
@@ -140,15 +155,21 @@ def judge_documents(
     languages and sources form groups of their own; an empty table gives an empty result.
     """
     measured = written(measure_documents(docs, list(dict.fromkeys([*keys, *groups])), text), "measures")
-    measured = _with_ratios(measured).withColumn(
-        "base_failed",
-        (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent),
-    )
-    limits = written(adaptive_limits(measured.where(~F.col("base_failed")), list(groups)), "limits")
-    limits = limits.withColumnsRenamed({group: f"limit_{group}" for group in groups})
-    same_group = [F.col(group).eqNullSafe(F.col(f"limit_{group}")) for group in groups]
-    within = F.lit(True)
-    for name in RATIOS:
-        within = within & (F.col(name) <= F.coalesce(F.col(f"{name}_limit"), F.lit(float("inf"))))
-    judged = measured.join(limits, same_group, "left").withColumn("kept", ~F.col("base_failed") & within)
-    return judged.drop(*(f"limit_{group}" for group in groups))
+    usual = _with_failures(measured, min_words, max_repeat_percent).where(~F.col("base_failed"))
+    return _judge(measured, written(adaptive_limits(usual, list(groups)), "limits"), list(groups), min_words, max_repeat_percent)
+
+
+def keep_documents(
+    docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source"), min_words: int = 50, max_repeat_percent: int = 50
+) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged.
+
+    Texts are measured twice, for the limits and for the verdict, and never shuffled.
+    """
+    own, names = with_own_names(docs)
+    of = {name: own_name for own_name, name in names.items()}
+    groups = [of[group] for group in groups]
+    usual = _with_failures(measure_documents(own, groups, of[text]), min_words, max_repeat_percent).where(~F.col("base_failed"))
+    limits = written(adaptive_limits(usual, groups), "limits")
+    judged = _judge(measure_documents(own, own.columns, of[text]), limits, groups, min_words, max_repeat_percent)
+    return judged.where("kept").select(*(F.col(own_name).alias(name) for own_name, name in names.items()))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketledger.llm import byte_pair, chat_format, jaccard_join, quality_classifier, quality_rules, source_mixing, token_files, vector_search
+from ticketledger.llm import byte_pair, chat_format, jaccard_join, ngram_model, quality_classifier, quality_rules, source_mixing, token_files, url_filter, vector_search
 from ticketledger.llm.tables import written
 from ticketledger.session import new_work_dir
 
@@ -93,3 +93,26 @@ def group_near_copies(spark: SparkSession, tables: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all others."""
     return vector_search.nearest_neighbours(_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+URL_RULES = {
+    "org/": url_filter.ALLOW,
+    "example.org/es/": url_filter.BLOCK,
+    "example.org/en/1": url_filter.BLOCK,
+    "com/fr/": url_filter.ALLOW,
+    "com/de/": url_filter.BLOCK,
+}
+
+
+def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether to keep each page, by given URL rules and by those mined from their decisions."""
+    judged = url_filter.filter_urls(_table(spark, tables, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def score_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of every document under an n-gram model of those outside the held-out fold."""
+    docs, held_out = _table(spark, tables, "documents"), _id_remainder(7) == 2
+    model = ngram_model.train_model(docs.where(~held_out).select("text"))
+    scored = ngram_model.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
@@ -41,3 +42,24 @@ def map_file(path: str) -> np.ndarray:
             os.replace(partial, local)
         inner = local
     return np.memmap(inner, np.uint8, "r") if os.path.getsize(inner) else np.zeros(0, np.uint8)
+
+
+def write_arrays(folder: str, label: str, arrays: dict[str, np.ndarray]) -> str:
+    """Write named one-dimensional arrays as one file that ``map_arrays`` can map."""
+    layout, at = {}, 0
+    for name, array in arrays.items():
+        layout[name] = [array.dtype.str, at, len(array)]
+        at += -(-array.nbytes // 8) * 8
+    head = json.dumps(layout).encode()
+    head += b" " * (-(len(head) + 8) % 8)
+    parts = [len(head).to_bytes(8, "little"), head]
+    for array in arrays.values():
+        parts += [array.tobytes(), bytes(-array.nbytes % 8)]
+    return write_file(folder, label, parts)
+
+
+def map_arrays(path: str) -> dict[str, np.ndarray]:
+    data = map_file(path)
+    start = 8 + int.from_bytes(data[:8].tobytes(), "little")
+    layout = json.loads(data[8:start].tobytes())
+    return {name: data[start + at : start + at + np.dtype(kind).itemsize * size].view(kind) for name, (kind, at, size) in layout.items()}

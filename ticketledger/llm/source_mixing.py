@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketledger.llm.tables import written
+from ticketledger.llm.tables import with_own_names, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_BUCKET = 4096
@@ -113,9 +113,8 @@ def _last_time(sends: DataFrame, budget: int, buckets: int) -> float:
 
 def mix_documents(docs: DataFrame, key: str, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3, text: str = "text", source: str = "source") -> DataFrame:
     """The mix itself: the documents' own columns, one row for each time a document is taken, in mixed order."""
-    columns = docs.columns
-    numbered = {name: f"own_{i}" for i, name in enumerate(columns)}
-    own = docs.withColumnsRenamed(numbered).withColumn("size", count_words(numbered[text]))
-    planned = plan_mix(own, numbered[key], weights, max_repeats, numbered[source])
-    mixed = planned.withColumn("finish_time", F.explode("finish_times")).orderBy("finish_time", numbered[key])
-    return mixed.select(*(F.col(own_name).alias(name) for name, own_name in numbered.items()))
+    own, names = with_own_names(docs)
+    of = {name: own_name for own_name, name in names.items()}
+    planned = plan_mix(own.withColumn("size", count_words(of[text])), of[key], weights, max_repeats, of[source])
+    mixed = planned.withColumn("finish_time", F.explode("finish_times")).orderBy("finish_time", of[key])
+    return mixed.select(*(F.col(own_name).alias(name) for own_name, name in names.items()))

@@ -40,3 +40,9 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         held.append(batch.slice(start))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def with_own_names(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns renamed so that none can clash with a computed one, and the old names by new name."""
+    names = {f"own_{i}": name for i, name in enumerate(df.columns)}
+    return df.toDF(*names), names
