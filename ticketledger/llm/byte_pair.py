@@ -48,7 +48,7 @@ class PrefixEncoder:
         for token, rank in ranks.items():
             self._suffixes.add_word(token.decode("latin-1"), rank)
         self._suffixes.make_automaton()
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}
         self._parts: dict[int, tuple[int, int] | None] = {}
         self._edges: dict[tuple[int, int], tuple[int, ...]] = {}
         self._pieces: dict[str, bytes] = {}
@@ -80,7 +80,8 @@ class PrefixEncoder:
         Merges happen in order of rank.  While both tokens grow from their bytes, the two
         that meet at the border must never be the next to merge.
         """
-        known = self._apart.get((first, second))
+        pair = first << 32 | second
+        known = self._apart.get(pair)
         if known is None:
             if len(self._apart) >= CACHED_PIECES:
                 self._apart.clear()
@@ -99,7 +100,7 @@ class PrefixEncoder:
                     i += 1
                 else:
                     j += 1
-            self._apart[first, second] = known
+            self._apart[pair] = known
         return known
 
     def extend(self, data: bytes, last: list[int]) -> list[int]:
@@ -113,9 +114,8 @@ class PrefixEncoder:
             if at > done:
                 break
             start = at + 1 - sizes[token]
-            pair = (last[start - 1], token) if start else None
-            fits = not pair or apart.get(pair)
-            if fits or fits is None and self.stay_apart(*pair):
+            fits = not start or apart.get(last[start - 1] << 32 | token)
+            if fits or fits is None and self.stay_apart(last[start - 1], token):
                 last.append(token)
                 done += 1
         if done < len(data):
@@ -232,7 +232,12 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = tokens.value.__getitem__
-        return _with_column(batches, lambda ids: pa.array([b"".join(map(token, x or ())) for x in ids.to_pylist()], pa.binary()), "decoded")
+
+        def bytes_of(ids: pa.ListArray) -> pa.Array:
+            flat, ends = ids.flatten().to_numpy().tolist(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
+            return pa.array([b"".join(map(token, flat[start:end])) for start, end in zip([0, *ends], ends)], pa.binary())
+
+        return _with_column(batches, bytes_of, "decoded")
 
     ids = encoded.withColumn("decoded", encoded["token_ids"])
     names = {name: f"c{i}" for i, name in enumerate(ids.columns[:-1])}

@@ -24,6 +24,8 @@ from ticketledger.llm.words import mix, window_hashes, word_hashes
 MISSED = 1e-7
 #: N-grams that one task of a block's search holds.  A larger block is searched part against part.
 BLOCK_SHINGLES = 4_000_000
+#: Hash slots that tell which texts a search needs; their flags take two megabytes.
+SLOTS = 1 << 24
 ROWS_AT_ONCE = 500
 
 
@@ -159,15 +161,28 @@ def _describe(n: int, rows: int, bands: int):
     return describe
 
 
-def _sets(n: int):
+def _slot_bits(slots: DataFrame) -> np.ndarray:
+    """One flag for each of ``SLOTS`` hash slots: whether any row has it.  Its size is fixed."""
+    found = slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    bits = np.zeros((SLOTS // 32768, 4096), np.uint8)
+    for row in found.toLocalIterator():
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def _sets(n: int, wanted):
+    """Sets of the texts whose slot is flagged: all those needed, and few others."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            slot = whole.column("slot").to_numpy() - 1
+            whole = whole.filter(pa.array((wanted.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
                 found = shingle_sets(batch.column("text"), n)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_identity(s) for s in found], pa.binary()), batch.column("class"), batch.column("block"), pa.array([s.tobytes() for s in found], pa.binary())],
-                    ["actual", "class", "block", "shingles"],
+                    [batch.column("key"), pa.array([_identity(s) for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())],
+                    ["key", "actual", "shingles"],
                 )
 
     return sets
@@ -190,13 +205,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     banded = classes.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("class").alias("other"), F.max("class").alias("last")).where("other != last")
-    candidates = banded.join(written(shared.drop("last"), "bands"), "band").select(F.col("class").alias("node"), "other")
+    partners = banded.join(written(shared.drop("last"), "bands"), "band").groupBy("class")
+    # A set links to its smallest partner, and so do its other partners: few different links for a large group.
+    partners = partners.agg(F.min("other").alias("other"), F.array_append(F.collect_set("other"), F.col("class")).alias("nodes"))
+    candidates = partners.select(F.explode("nodes").alias("node"), "other").distinct()
     blocks = connected_components(candidates).withColumnsRenamed({"node": "class", "component": "block"})
 
     members = written(blocks.join(classes.select("class", "least", "n_shingles"), "class"), "members")
     sized = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
-    texts = slim.join(members.select("class", "block", "least"), F.col("key").eqNullSafe(F.col("least"))).select("class", "block", "text")
-    sets = texts.mapInArrow(_sets(n), "actual binary, class binary, block binary, shingles binary").where("actual = class")
+    slot = F.pmod(F.xxhash64("key"), F.lit(SLOTS)) + 1
+    wanted = slim.sparkSession.sparkContext.broadcast(_slot_bits(members.select(F.col("least").alias("key")).select(slot.alias("slot"))))
+    sets = slim.select("key", slot.alias("slot"), "text").mapInArrow(_sets(n, wanted), f"key {kind}, actual binary, shingles binary")
+    sets = sets.join(members.select("class", "block", "least"), F.col("key").eqNullSafe(F.col("least")) & (F.col("actual") == F.col("class"))).dropDuplicates(["class"])
     part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
     dealt = sets.join(written(sized, "block-sizes"), "block").withColumn("part", part)
     dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -114,25 +114,41 @@ def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, starts
 
 
-def _contexts(model: NgramModel, tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each order from 2, up to one more than the model has: the tokens' places and keys.
+class Walk:
+    """The n-grams that end at each token of some texts, found order by order.
 
-    The key joins the context's position and the word's.  A text starts in the context of an end.
-    Places where the context or word is unknown are left out.
+    A text starts in the context of an end.  ``places`` and ``keys`` are those of the next order:
+    tokens whose word and context are known, and the context's position joined with the word's.
     """
-    words = model.levels[0].find(tokens)[0]
-    end = model.levels[0].find(np.array([END]))[0][0]
-    context = np.concatenate([[end], words[:-1]])
-    context[starts[:-1]] = end
-    for order in range(2, len(model.levels) + 2):
-        places = np.flatnonzero((context >= 0) & (words >= 0))
-        keys = context[places].astype(np.uint64) * np.uint64(model.types) + words[places].astype(np.uint64)
-        yield order, places, keys
-        if order <= len(model.levels):
-            here = np.full(len(tokens), -1, np.int64)
-            here[places] = model.levels[order - 1].find(keys)[0]
-            context = np.concatenate([[-1], here[:-1]])
-            context[starts[:-1]] = -1
+
+    def __init__(self, model: NgramModel, tokens: np.ndarray, starts: np.ndarray) -> None:
+        self.model, self.starts, self.order = model, starts[:-1], 1
+        self.words, self.counts = model.levels[0].find(tokens, "counts")
+        self._enter(self.words, int(model.levels[0].find(np.array([END]))[0][0]))
+
+    def _enter(self, found: np.ndarray, first: int) -> None:
+        self.context = np.concatenate([[first], found[:-1]])
+        self.context[self.starts] = first
+        self.places = np.flatnonzero((self.context >= 0) & (self.words >= 0))
+        self.keys = self.context[self.places].astype(np.uint64) * np.uint64(self.model.types) + self.words[self.places].astype(np.uint64)
+        self.order += 1
+
+    def step(self, *fields: str) -> tuple[np.ndarray, ...]:
+        """Look up the keys in the model's level of this order, and go on to the next order."""
+        out = self.model.levels[self.order - 1].find(self.keys, *fields)
+        here = np.full(len(self.words), -1, np.int64)
+        here[self.places] = out[0]
+        self._enter(here, -1)
+        return out
+
+
+def _pack(keys: np.ndarray) -> bytes:
+    """Sorted keys as the bytes of their distances, all first bytes first: most are zero and compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=np.uint64)
 
 
 def _sum_equal(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +170,7 @@ def _count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np
         shard = _shard(distinct, shards)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        rows = [(i, distinct[mine].tobytes(), numbers[mine].astype("<u4").tobytes()) for i in range(shards) if len(mine := order[cuts[i] : cuts[i + 1]])]
+        rows = [(i, _pack(distinct[mine]), numbers[mine].astype("<u4").tobytes()) for i in range(shards) if len(mine := order[cuts[i] : cuts[i + 1]])]
         return _batch(rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,12 +190,12 @@ def _count_keys(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches, ["shard"]):
             keys, counts = _sum_equal(
-                [np.frombuffer(x, np.uint64) for x in rows.column("keys").to_pylist()],
+                [_unpack(x) for x in rows.column("keys").to_pylist()],
                 [np.frombuffer(x, "<u4").astype(np.int64) for x in rows.column("counts").to_pylist()],
             )
             counts = np.minimum(counts, 2**32 - 1).astype("<u4")
             for at in range(0, len(keys), FILE_KEYS):
-                yield _batch([(rows.column("shard")[0].as_py(), keys[at : at + FILE_KEYS].tobytes(), counts[at : at + FILE_KEYS].tobytes())])
+                yield _batch([(rows.column("shard")[0].as_py(), _pack(keys[at : at + FILE_KEYS]), counts[at : at + FILE_KEYS].tobytes())])
 
     partial = texts.mapInArrow(count, COUNTED)
     return written(partial.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(merge, COUNTED), label)
@@ -196,7 +212,7 @@ def _store(counted: DataFrame, arrays_of: Callable[[np.ndarray, np.ndarray], dic
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, counts = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], "<u4")
+                keys, counts = _unpack(row["keys"]), np.frombuffer(row["counts"], "<u4")
                 path = write_arrays(folder, f"ngrams-{row['shard']:05d}", encode(keys) | arrays_of(keys, counts))
                 yield pa.RecordBatch.from_pylist([{"shard": row["shard"], "first": keys[:1].tobytes(), "path": path, "size": len(keys), "total": int(counts.sum(dtype=np.int64))}], files)
 
@@ -222,7 +238,7 @@ def _backoff(counted: DataFrame, model: NgramModel) -> np.ndarray:
         for batch in batches:
             once, total = np.zeros(64), np.zeros(64)
             for row in batch.to_pylist():
-                keys, counts = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], "<u4")
+                keys, counts = _unpack(row["keys"]), np.frombuffer(row["counts"], "<u4")
                 kind = _frequency_class(model.levels[-1].counts((keys // np.uint64(model.types)).astype(np.int64)))
                 once += np.bincount(kind, counts == 1, 64)
                 total += np.bincount(kind, counts, 64)
@@ -254,7 +270,10 @@ def train_model(texts: DataFrame, order: int = 3) -> NgramModel:
 
 def _add_level(texts: DataFrame, model: NgramModel, folder: str, shards: int, leaf: bool) -> NgramModel:
     def keys_of(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return list(_contexts(model, tokens, starts))[-1][2]
+        walk = Walk(model, tokens, starts)
+        while walk.order <= len(model.levels):
+            walk.step()
+        return walk.keys
 
     def arrays_of(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         context = model.levels[-1].counts((keys // np.uint64(model.types)).astype(np.int64))
@@ -271,17 +290,24 @@ def _add_level(texts: DataFrame, model: NgramModel, folder: str, shards: int, le
 
 def token_scores(model: NgramModel, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each token's count in training and its log10 probability after the tokens before it."""
-    counts = model.levels[0].find(tokens, "counts")[1]
-    probability = (counts + 1) / (model.tokens + model.types + 1)
-    for order, places, keys in _contexts(model, tokens, starts) if len(model.levels) > 1 else ():
-        if order > len(model.levels):
-            break
-        level, above = model.levels[order - 1], model.levels[order - 2]
-        at, steps = level.find(keys, "share")
-        context = above.counts((keys // np.uint64(model.types)).astype(np.int64))
+    if not model.levels[0].paths:
+        return np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
+    walk = Walk(model, tokens, starts)
+    probability = (walk.counts + 1) / (model.tokens + model.types + 1)
+    above = walk.counts
+    for level in model.levels[1:]:
+        # The context of a token is the n-gram that ends at the token before it.
+        context = np.concatenate([[0], above[:-1]])
+        if walk.order == 2:
+            context[starts[:-1]] = model.levels[0].find(np.array([END]), "counts")[1][0]
+        places = walk.places
+        at, steps, counts = walk.step("share", "counts") if level is not model.levels[-1] else (*level.find(walk.keys, "share"), None)
         share = np.where(at >= 0, 10.0 ** (-steps / STEPS), 0.0)
-        probability[places] = share + level.backoff[_frequency_class(context)] * probability[places]
-    return counts, np.log10(probability)
+        probability[places] = share + level.backoff[_frequency_class(context[places])] * probability[places]
+        if counts is not None:
+            above = np.zeros(len(tokens), np.int64)
+            above[places] = counts
+    return walk.counts, np.log10(probability)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, key: str = "doc_id", text: str = "text") -> DataFrame:
