@@ -26,7 +26,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 OPEN_PIECES = 2
 CACHED_PIECES = 800_000
 NEVER = 1 << 62
-ROWS_AT_ONCE = 200
+ROWS_AT_ONCE = 1000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -130,21 +130,33 @@ class PrefixEncoder:
             end -= len(self.tokens[out[-1]])
         return tuple(reversed(out))
 
-    def piece(self, text: str) -> bytes:
-        """The tokens of one match of the split pattern, as packed 32-bit integers."""
-        known = self._pieces.get(text)
-        if known is None:
-            if len(self._pieces) >= CACHED_PIECES:
-                self._pieces.clear()
-            data = text.encode()
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Encode pieces that are not known yet.
+
+        In sorted order most pieces share a prefix with the one before, whose last tokens they take over.
+        """
+        new = sorted(piece.encode() for piece in pieces if piece not in self._pieces)
+        before, last = b"", []
+        for data in new:
             whole = self.ranks.get(data)
-            ids = (whole,) if whole is not None else self.walk_back(self.extend(data, []))
-            known = self._pieces[text] = array("i", ids).tobytes()
-        return known
+            if whole is None:
+                shared, most = 0, min(len(before), len(data))
+                while shared < most and before[shared] == data[shared]:
+                    shared += 1
+                before, last = data, self.extend(data, last[:shared])
+            ids = (whole,) if whole is not None else self.walk_back(last)
+            self._pieces[data.decode()] = array("i", ids).tobytes()
+
+    def encode_texts(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        if len(self._pieces) >= CACHED_PIECES:
+            self._pieces.clear()
+        split = [self.split.findall(text) for text in texts]
+        self.learn(set(chain.from_iterable(split)))
+        return [np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32) for pieces in split]
 
     def encode(self, text: str) -> np.ndarray:
-        """The token ids of a whole text."""
-        return np.frombuffer(b"".join(map(self.piece, self.split.findall(text))), np.int32)
+        return self.encode_texts([text])[0]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -213,7 +225,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> Da
         encoder = PrefixEncoder(ranks.value)
 
         def ids_of(texts: pa.Array) -> pa.Array:
-            found = [encoder.encode(text or "") for text in texts.to_pylist()]
+            found = encoder.encode_texts(text or "" for text in texts.to_pylist())
             bounds = np.cumsum([0, *map(len, found)])
             return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(found)))
 
