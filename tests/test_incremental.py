@@ -7,11 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ticketledger.plans.load import run_load
+from ticketledger.plans.load import reload, run_load
+from ticketledger.streaming.loads import IncrementalLoadSink
 from ticketledger.plans.store import TableStore
 from ticketledger.sources.tables import RawTables
 
 SPLIT = dt.datetime(2025, 1, 1)
+AS_OF = dt.date(2025, 6, 15)
 COLS = ["transaction_code", "invoice_type", "order_id", "product_id", "currency", "marker", "amount", "rate",
         "rate_type", "revenue_bc", "booking_type", "fiscal_year"]
 
@@ -19,10 +21,10 @@ COLS = ["transaction_code", "invoice_type", "order_id", "product_id", "currency"
 @pytest.fixture(scope="module")
 def loads(spark, data_root):
     raw = RawTables(spark, os.path.join(data_root, "sf0.001"))
-    first = run_load(raw, None, TableStore(spark, label="t-first"), until=SPLIT)
-    second = run_load(raw, first, TableStore(spark, label="t-second"))
-    replay = run_load(raw, second, TableStore(spark, label="t-replay"))
-    one_shot = run_load(raw, None, TableStore(spark, label="t-one"))
+    first = run_load(raw, None, TableStore(spark, label="t-first"), AS_OF, until=SPLIT)
+    second = run_load(raw, first, TableStore(spark, label="t-second"), AS_OF)
+    replay = run_load(raw, second, TableStore(spark, label="t-replay"), AS_OF)
+    one_shot = run_load(raw, None, TableStore(spark, label="t-one"), AS_OF)
     return raw, first, second, replay, one_shot
 
 
@@ -75,3 +77,35 @@ def test_fact_keys_dense_unique_and_stable(loads):
     before = {r["_fact_bk"]: r["fact_key"] for r in first.fact.select("_fact_bk", "fact_key").collect()}
     after = {r["_fact_bk"]: r["fact_key"] for r in second.fact.select("_fact_bk", "fact_key").collect()}
     assert all(after[k] == v for k, v in before.items() if k in after)
+
+
+def test_batches_out_of_arrival_order_lose_no_transaction(spark, loads, data_root, tmp_path):
+    raw, *_, one_shot = loads
+    feed = raw.sales_feed
+    days = F.date_format("insert_date", "yyyyMMdd")
+    parts = [feed.filter(days >= "20250601"), feed.filter(days < "20240301"), feed.filter((days >= "20240301") & (days < "20250601"))]
+    folder = str(tmp_path / "warehouse")
+    for batch, part in enumerate(parts):
+        # A new sink each time, as after a restart, and a manifest that a crash left without data.
+        (tmp_path / "warehouse" / "_state" / f"t{batch:08d}-broken").mkdir(parents=True)
+        sink = IncrementalLoadSink(spark, os.path.join(data_root, "sf0.001"), folder, AS_OF)
+        sink(part, batch)
+    staged = {r[0] for r in sink.state.staged.select("transaction_id").collect()}
+    assert staged == {r[0] for r in one_shot.staged.select("transaction_id").collect()}
+    assert sink.state.cursor == one_shot.cursor
+
+
+def test_later_load_keeps_stored_lead_names(loads):
+    _, first, second, *_ = loads
+    stored = first.bookings.filter("lead_name is not null").select("order_id", "product_id", "lead_name")
+    kept = second.bookings.select("order_id", "product_id", F.col("lead_name").alias("later"))
+    assert stored.count() > 0
+    assert stored.join(kept, ["order_id", "product_id"]).filter("later is null or later != lead_name").count() == 0
+
+
+def test_reload_keeps_fact_keys(spark, loads):
+    raw, *_, one_shot = loads
+    again = reload(raw, one_shot, TableStore(spark, label="t-reload"), AS_OF)
+    before = one_shot.fact_rows.select("_fact_bk", "fact_key")
+    after = again.fact_rows.select("_fact_bk", F.col("fact_key").alias("later"))
+    assert before.join(after, "_fact_bk").filter("fact_key != later").count() == 0

@@ -187,3 +187,14 @@ def test_status_seed_and_mapping(spark):
     out = df.select(map_codes("t", {"Adult": "Adult", "Child": "Child"}, "Other").alias("p"),
                     override_attributes("c", F.lit(None).cast("string"), "Unknown").alias("o")).collect()
     assert [tuple(r) for r in out] == [("Adult", "Unknown"), ("Other", "x")]
+
+
+def test_package_type_sees_package_rows_of_other_bookings(spark):
+    from ticketledger.plans.bookings import package_type
+
+    rows = "order_id string, product_id long, combi_type string"
+    touched = spark.createDataFrame([("o1", 7, "")], rows)
+    order = spark.createDataFrame([("o1", 7, ""), ("o1", 8, "Cluster")], rows)
+    products = spark.createDataFrame([(7, True)], "product_id long, is_package boolean")
+    assert package_type(touched, products, whole_orders=order).first()["package_type"] == "Package"
+    assert package_type(touched, products).first()["package_type"] == "Single Ticket"

@@ -47,13 +47,16 @@ def booking_status(staged: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG)
     )
 
 
-def package_type(staged: DataFrame, products: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+def package_type(staged: DataFrame, products: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG,
+                 whole_orders: DataFrame | None = None) -> DataFrame:
     """PackageTicket for a booking with a package row; Package for a package
-    product in an order that has any package row; otherwise Single Ticket."""
+    product in an order that has any package row; otherwise Single Ticket.
+
+    ``whole_orders``: all rows of the orders, where ``staged`` holds some bookings only."""
     rows = booking_rows(staged).withColumn("_cluster", F.col("combi_type") == config.package_combi_type)
     per_booking = rows.groupBy(*BOOKING_KEY).agg(F.bool_or(F.coalesce("_cluster", F.lit(False))).alias("_bk"))
     orders = (
-        staged.filter(F.col("combi_type") == config.package_combi_type)
+        (staged if whole_orders is None else whole_orders).filter(F.col("combi_type") == config.package_combi_type)
         .select("order_id").distinct().withColumn("_order_has", F.lit(True))
     )
     pkg = products.filter(F.col("is_package")).select("product_id").distinct().withColumn("_pkg", F.lit(True))
@@ -86,16 +89,21 @@ BOOKING_COLUMNS = (
 )
 
 
+#: What the contacts feed adds once and later loads keep.
+LEAD_COLUMNS = ("lead_name", "lead_email")
+
+
 def merge_bookings(
     staged: DataFrame,
     agents: DataFrame,
     products: DataFrame,
     bookings: DataFrame | None = None,
     config: WarehouseConfig = DEFAULT_CONFIG,
+    whole_orders: DataFrame | None = None,
 ) -> DataFrame:
     """Booking entity from candidates of known agents.
 
-    ``staged`` holds the rows of the touched bookings.  Existing bookings take
+    ``staged`` holds the rows of the touched bookings, ``whole_orders`` those of their orders.  Existing bookings take
     the new type, status, dates, version, reference and fiscal year; new ones
     are inserted with keys after the current maximum in (order, product) order.
     """
@@ -103,7 +111,7 @@ def merge_bookings(
     cand = cand.join(agents.select("distributor_id", "is_trade"), "distributor_id", "inner")
     cand = (
         cand.join(booking_status(staged, config).select(*BOOKING_KEY, "status", "status_id"), BOOKING_KEY, "left")
-        .join(package_type(staged, products, config), BOOKING_KEY, "left")
+        .join(package_type(staged, products, config, whole_orders), BOOKING_KEY, "left")
         .withColumn("booking_type", F.when(F.col("is_trade"), F.lit("Trade")).otherwise(F.lit("Direct")))
         .withColumn("fiscal_year", fiscal_year_label("departure_date", config.fiscal_start_month))
         .withColumn("is_current", F.lit(True))

@@ -14,6 +14,7 @@ table anyway, so no load rewrites a table just to clear flags.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from ticketledger.plans import fact as fct
 from ticketledger.plans import lines as ln
 from ticketledger.plans import rates as fx
 from ticketledger.plans import staging as stg
-from ticketledger.plans.store import TableStore
+from ticketledger.plans.store import TableStore, list_dirs, path_exists
 from ticketledger.sources.tables import RawTables
 
 
@@ -72,14 +73,18 @@ def _step(name: str, fn):
 
 
 def stage(raw: DataFrame, state: WarehouseState, store: TableStore, config: WarehouseConfig,
-          until=None) -> WarehouseState:
-    """Staging step: merge rows after the cursor (and up to ``until``, if given)."""
+          until=None, new_only: bool = False) -> WarehouseState:
+    """Staging step: merge rows after the cursor (and up to ``until``, if given).
+
+    ``new_only``: ``raw`` holds just what has not been loaded yet, in any order of arrival
+    time, so no row is left out by the cursor.
+    """
     feed = raw if until is None else raw.filter(F.col("insert_date") <= F.lit(str(until)).cast("timestamp_ntz"))
     prior = stg.mark_processed(state.staged) if state.staged is not None else None
-    res = stg.stage_transactions(feed, prior, state.cursor, config)
+    res = stg.stage_transactions(feed, prior, None if new_only else state.cursor, config)
     staged = store.save(res.staged, "staged", sort_by=["transaction_id"])
     row = res.batch.agg(F.max("insert_date").alias("m")).first()
-    cursor = row["m"] if row and row["m"] is not None else state.cursor
+    cursor = max((at for at in (row["m"], state.cursor) if at is not None), default=None)
     return replace(state, staged=staged, cursor=cursor, batch_pending=stg.pending(staged))
 
 
@@ -104,8 +109,9 @@ def build_bookings(state: WarehouseState, raw: RawTables, store: TableStore, con
     if prior is not None:
         prior = prior.withColumn("created_at", F.col("source_created_at"))
         prior = bk.flag_stale_bookings(prior, state.batch_pending)
-        prior = prior.select(*bk.BOOKING_COLUMNS)
-    b = bk.merge_bookings(rows, state.agents, state.products, prior, config)
+        prior = prior.select(*bk.BOOKING_COLUMNS, *bk.LEAD_COLUMNS)
+    whole_orders = state.staged.join(touched.select("order_id").distinct(), "order_id", "left_semi")
+    b = bk.merge_bookings(rows, state.agents, state.products, prior, config, whole_orders)
     b = b.withColumn("source_created_at", F.col("created_at"))
     b = bk.first_departure_grouped(b)
     b = bk.enrich_lead_customer(b, raw.order_contacts)
@@ -152,8 +158,9 @@ def build_fact(state: WarehouseState, raw: RawTables, store: TableStore, config:
     if state.fact_rows is not None:
         kept = state.fact_rows.join(touched, "order_id", "left_anti")
         rebuilt = kept.unionByName(rebuilt, allowMissingColumns=True)
-    rows = store.save(fct.key_fact(rebuilt.drop("fact_key", "_fact_bk", "opt_code", "passenger_type"),
-                                   state.fact_rows), "fact_rows", sort_by=["order_id"])
+    keyed = state.fact_rows if state.fact_rows is not None else state.extras.get("keyed_rows")
+    rows = store.save(fct.key_fact(rebuilt.drop("fact_key", "_fact_bk", "opt_code", "passenger_type"), keyed),
+                      "fact_rows", sort_by=["order_id"])
     converted = fx.convert_lines(rows, merged_bookings, rates, as_of, config)
     fact = store.save(fct.profit_and_loss(converted), "fact", partition_by=None, sort_by=["order_id"])
     d_sup = store.save(dims.publish_supplier_dimension(state.suppliers, raw.supplier_master, state.dim_supplier),
@@ -165,12 +172,14 @@ def build_fact(state: WarehouseState, raw: RawTables, store: TableStore, config:
                    dim_agent=d_agent)
 
 
-def run_load(raw: RawTables, state: WarehouseState | None = None, store: TableStore | None = None,
-             as_of=fx.DEFAULT_AS_OF, config: WarehouseConfig = DEFAULT_CONFIG, until=None) -> WarehouseState:
-    """One load from the previous state (``None`` for an empty warehouse)."""
-    store = store or TableStore(raw.spark)
+def run_load(raw: RawTables, state: WarehouseState | None, store: TableStore, as_of: dt.date,
+             config: WarehouseConfig = DEFAULT_CONFIG, until=None, new_only: bool = False) -> WarehouseState:
+    """One load from the previous state (``None`` for an empty warehouse).
+
+    ``as_of`` is the date of the load: it decides between budget and actual rates.
+    """
     state = state or WarehouseState()
-    state = _step("stage_transactions", lambda: stage(raw.sales_feed, state, store, config, until))
+    state = _step("stage_transactions", lambda: stage(raw.sales_feed, state, store, config, until, new_only))
     state = _step("entities", lambda: build_entities(state, raw, store, config))
     state = _step("bookings", lambda: build_bookings(state, raw, store, config))
     merged = merged_bookings(state.bookings)
@@ -179,13 +188,13 @@ def run_load(raw: RawTables, state: WarehouseState | None = None, store: TableSt
     return state
 
 
-def reload(raw: RawTables, state: WarehouseState, store: TableStore | None = None, as_of=fx.DEFAULT_AS_OF,
+def reload(raw: RawTables, state: WarehouseState, store: TableStore, as_of: dt.date,
            config: WarehouseConfig = DEFAULT_CONFIG) -> WarehouseState:
     """Rebuild from the whole raw history: the cursor is reset and every staged
     row re-merged and pending again, while existing surrogate keys are kept."""
-    store = store or TableStore(raw.spark)
-    reset = replace(state, cursor=None, staged=None, lines=None, rejects=None, fact=None, fact_rows=None)
-    return run_load(raw, reset, store, as_of, config)
+    reset = replace(state, cursor=None, staged=None, lines=None, rejects=None, fact=None, fact_rows=None,
+                    extras=state.extras | {"keyed_rows": state.fact_rows})
+    return replace(run_load(raw, reset, store, as_of, config), extras=state.extras)
 
 
 STATE_TABLES = ("staged", "suppliers", "products", "agents", "channels", "resellers", "bookings", "lines", "rejects",
@@ -196,21 +205,21 @@ def commit_state(state: WarehouseState, store: TableStore, tag: int) -> None:
     """Record which table versions form the complete state after a load, with its cursor.
 
     The manifest is written last, so a load that fails part-way leaves the
-    previous manifest as the latest complete state.
+    previous manifest as the latest complete state.  Each attempt has a folder of its
+    own: a half-written manifest is passed over and never in the way.
     """
     spark = store.spark
     rows = [(name, store.version_of(getattr(state, name))) for name in STATE_TABLES
             if getattr(state, name) is not None]
     rows.append(("_cursor", None if state.cursor is None else state.cursor.isoformat(sep=" ")))
     spark.createDataFrame(rows, "name string, ref string").coalesce(1).write.mode("errorifexists").parquet(
-        store.path(f"_state/t{tag:08d}"))
+        store.path(f"_state/t{tag:08d}-{uuid.uuid4().hex[:8]}"))
 
 
 def restore_state(store: TableStore) -> tuple[WarehouseState, int] | None:
     """The latest complete state recorded in ``store`` and its tag, or ``None``."""
-    from ticketledger.plans.store import list_dirs
-
-    tags = [t for t in list_dirs(store.spark, store.path("_state")) if t.startswith("t")]
+    tags = [t for t in list_dirs(store.spark, store.path("_state"))
+            if t.startswith("t") and path_exists(store.spark, store.path(f"_state/{t}/_SUCCESS"))]
     if not tags:
         return None
     tag = tags[-1]
@@ -222,4 +231,4 @@ def restore_state(store: TableStore) -> tuple[WarehouseState, int] | None:
     cursor = refs.get("_cursor")
     if cursor:
         state = replace(state, cursor=dt.datetime.fromisoformat(cursor))
-    return state, int(tag[1:])
+    return state, int(tag[1:9])

@@ -11,7 +11,6 @@ departures), spot on the creation date, none.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -246,6 +245,3 @@ def convert_lines(lines: DataFrame, bookings: DataFrame, rates: DataFrame, as_of
     out = role(dated, "currency", "rate", "rate_type")
     out = role(out, "supplier_currency", "supplier_rate", "supplier_rate_type")
     return base_amounts(out)
-
-
-DEFAULT_AS_OF = dt.date(2025, 6, 15)

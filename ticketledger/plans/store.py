@@ -28,6 +28,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None, label: str = "warehouse"):
         self.spark = spark
