@@ -300,10 +300,12 @@ def token_scores(model: NgramModel, tokens: np.ndarray, starts: np.ndarray) -> t
         context = np.concatenate([[0], above[:-1]])
         if walk.order == 2:
             context[starts[:-1]] = model.levels[0].find(np.array([END]), "counts")[1][0]
-        places = walk.places
+        # A known context leaves its backoff share to the shorter one, whether or not the word is known.
+        known, places = np.flatnonzero(walk.context >= 0), walk.places
+        probability[known] *= level.backoff[_frequency_class(context[known])]
         at, steps, counts = walk.step("share", "counts") if level is not model.levels[-1] else (*level.find(walk.keys, "share"), None)
         share = np.where(at >= 0, 10.0 ** (-steps / STEPS), 0.0)
-        probability[places] = share + level.backoff[_frequency_class(context[places])] * probability[places]
+        probability[places] += share
         if counts is not None:
             above = np.zeros(len(tokens), np.int64)
             above[places] = counts
