@@ -144,7 +144,8 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        rows = fct.key_fact(fct.fact_rows(self.lines, self.commissions, self.bookings, self.channels, self.resellers))
+        rows = fct.fact_rows(self.lines, self.commissions, self.bookings, self.channels, self.resellers)
+        rows = fct.key_fact(fct.with_dimension_keys(rows, self.products, self.suppliers, self.agents))
         converted = fx.convert_lines(rows, self.bookings, self.rates, self.as_of, self.config)
         return self.store.save(fct.profit_and_loss(converted), "fact", sort_by=["order_id"])
 
@@ -632,7 +633,7 @@ def sales_view(spark, tables_dir):
     wh = _wh(spark, tables_dir)
     cal = dims.fiscal_calendar(spark, config=wh.config)
     return dims.sales_view(
-        wh.fact,
+        rep.supplier_accruals(wh.fact, wh.agents, wh.as_of, wh.config),
         dims.publish_product_dimension(wh.products, wh.raw.product_master),
         dims.publish_supplier_dimension(wh.suppliers, wh.raw.supplier_master),
         dims.publish_agent_dimension(wh.agents, wh.raw.agent_master),

@@ -95,27 +95,28 @@ def fiscal_calendar(spark: SparkSession, start: dt.date | None = None, end: dt.d
 def sales_view(fact: DataFrame, products: DataFrame, suppliers: DataFrame, agents: DataFrame,
                calendar: DataFrame, channels: DataFrame | None = None, resellers: DataFrame | None = None) -> DataFrame:
     """Flat reporting view: fact with product, supplier and agent dimensions and
-    the calendar in two roles (order date, departure date), ``Unknown`` labels
-    for missing members and four flags.  Inactive members stay visible."""
-    p = products.select("product_id", "supplier_id", F.col("product_key").alias("dim_product_key"),
-                        F.col("product_name"), F.col("city"), F.col("country"),
-                        F.col("category").alias("product_category"))
-    s = suppliers.select(F.col("supplier_id"), F.col("supplier_name"), F.col("supplier_group"))
-    a = agents.select("distributor_id", "agent_name", F.col("channel").alias("agent_channel"),
-                      F.col("region").alias("agent_region"))
-    od = calendar.select(F.col("date").alias("_od"), F.col("fiscal_year").alias("order_fiscal_year"),
-                         F.col("month_name").alias("order_month_name"))
-    dd = calendar.select(F.col("date").alias("departure_date"), F.col("fiscal_month").alias("departure_fiscal_month"),
-                         F.col("fiscal_quarter").alias("departure_fiscal_quarter"),
-                         F.col("is_weekend").alias("departs_on_weekend"))
+    the calendar in two roles (booking creation, departure), ``Unknown`` labels
+    for missing members and places, and four flags.  Inactive members stay visible."""
+    p = products.select("product_key", "product_name", "city", F.col("region").alias("product_region"), "country",
+                        F.col("category").alias("product_category"), F.col("is_package").alias("is_package_product"))
+    s = suppliers.select("supplier_key", "supplier_name", "supplier_group",
+                         F.col("account_manager").alias("supplier_manager"),
+                         F.col("category").alias("supplier_category"))
+    a = agents.select("agent_key", "agent_name", F.col("channel").alias("agent_channel"),
+                      F.col("region").alias("agent_region"), "is_trade", "is_net", "agent_type")
+    created = calendar.select(F.col("date").alias("created_date"), F.col("fiscal_year").alias("created_fiscal_year"),
+                              F.col("year").alias("created_year"), F.col("month").alias("created_month"))
+    departs = calendar.select(
+        F.col("date").alias("departure_date"), F.col("year").alias("departure_year"),
+        F.col("month").alias("departure_month"), F.col("month_name").alias("departure_month_name"),
+        F.col("fiscal_month").alias("departure_fiscal_month"), F.col("fiscal_quarter").alias("departure_fiscal_quarter"),
+        F.col("is_weekend").alias("departs_on_weekend"))
     v = (
-        fact.join(p, ["product_id", "supplier_id"], "left")
-        .join(s, "supplier_id", "left")
-        .join(a, "distributor_id", "left")
-        .withColumn("_od", F.to_date("order_time"))
-        .join(F.broadcast(od), "_od", "left")
-        .join(F.broadcast(dd), "departure_date", "left")
-        .drop("_od")
+        fact.join(p, "product_key", "left")
+        .join(s, "supplier_key", "left")
+        .join(a, "agent_key", "left")
+        .join(F.broadcast(created), "created_date", "left")
+        .join(F.broadcast(departs), "departure_date", "left")
     )
     if channels is not None and "channel_key" in v.columns:
         v = v.join(channels.select("channel_key", "channel_type", "channel_name"), "channel_key", "left")
@@ -127,6 +128,7 @@ def sales_view(fact: DataFrame, products: DataFrame, suppliers: DataFrame, agent
         "product_name": F.coalesce("product_name", F.lit("Unknown Product")),
         "supplier_name": F.coalesce("supplier_name", F.lit("Unknown Supplier")),
         "agent_name": F.coalesce("agent_name", F.lit("Unknown Agent")),
+        **{c: F.coalesce(c, F.lit("Unknown")) for c in ("city", "product_region", "country")},
         "is_revenue_line": F.col("invoice_type").isin("Revenue", "Refunds", "Discounts"),
         "is_commission_line": F.col("invoice_type").isin("Tour Commissions", "VAT Commissions"),
         "is_debit": F.col("marker") == "D",

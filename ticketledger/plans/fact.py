@@ -97,6 +97,15 @@ def fact_rows(lines: DataFrame, commissions: DataFrame, bookings: DataFrame, cha
     return line_part.unionByName(comm, allowMissingColumns=True)
 
 
+def with_dimension_keys(rows: DataFrame, products: DataFrame, suppliers: DataFrame, agents: DataFrame) -> DataFrame:
+    """Rows with ``product_key``, ``supplier_key`` and ``agent_key``; NULL where a row has no such member."""
+    return (
+        rows.join(products.select("product_id", "supplier_id", "product_key"), ["product_id", "supplier_id"], "left")
+        .join(suppliers.select("supplier_id", "supplier_key"), "supplier_id", "left")
+        .join(agents.select("distributor_id", "agent_key"), "distributor_id", "left")
+    )
+
+
 def profit_and_loss(fact: DataFrame) -> DataFrame:
     """Signed P&L measures per fact line in base currency (see README for the
     formulas); every measure is 0 on lines it does not concern, so they sum

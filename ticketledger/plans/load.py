@@ -155,6 +155,7 @@ def build_fact(state: WarehouseState, raw: RawTables, store: TableStore, config:
         lines = state.lines.join(touched, "order_id", "left_semi")
     commissions = fct.commission_lines(lines, merged_bookings, state.agents)
     rebuilt = fct.fact_rows(lines, commissions, merged_bookings, state.channels, state.resellers)
+    rebuilt = fct.with_dimension_keys(rebuilt, state.products, state.suppliers, state.agents)
     if state.fact_rows is not None:
         kept = state.fact_rows.join(touched, "order_id", "left_anti")
         rebuilt = kept.unionByName(rebuilt, allowMissingColumns=True)
