@@ -58,6 +58,8 @@ class WarehouseConfig:
     calendar_end: dt.date = dt.date(2035, 12, 31)
     # Call-centre log that wins when both shops attribute an order.
     preferred_call_centre_shop: str = "shop_west"
+    # Whether the fact holds VAT commission rows and manual commission amounts.
+    settle_commissions: bool = False
     # Cursor used when the staged table is empty.
     initial_watermark: dt.datetime = dt.datetime(1900, 1, 1)
 

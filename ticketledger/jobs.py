@@ -21,6 +21,7 @@ from ticketledger.plans import dimensions as dims
 from ticketledger.plans import entities as ent
 from ticketledger.plans import fact as fct
 from ticketledger.plans import lines as ln
+from ticketledger.plans import partner_reports as partners
 from ticketledger.plans import rates as fx
 from ticketledger.plans import reports as rep
 from ticketledger.plans import staging as stg
@@ -688,3 +689,41 @@ def agent_revenue_by_fiscal_year(spark, tables_dir):
     """Signed revenue, commissions and lines per agent and fiscal year."""
     wh = _wh(spark, tables_dir)
     return rep.agent_revenue_by_fiscal_year(wh.fact, wh.agents)
+
+
+# Partners and customers -------------------------------------------------------------------
+
+def transaction_history(spark, tables_dir):
+    """Every state that a transaction went through, with its validity period."""
+    wh = _wh(spark, tables_dir)
+    return wh.store.save(stg.transaction_history(wh.feed), "transaction_history")
+
+
+def agent_statements(spark, tables_dir):
+    """What each trade agent owes per departure month and currency, after commissions."""
+    wh = _wh(spark, tables_dir)
+    commissions = fct.settled_commissions(wh.lines, wh.bookings, wh.agents, wh.raw.commission_overrides)
+    rows = wh.store.save(fct.fact_rows(wh.lines, commissions, wh.bookings), "settled_fact_rows")
+    return partners.agent_statements(rows, wh.bookings, wh.agents)
+
+
+def web_shop_reconciliation(spark, tables_dir):
+    """Web-shop orders that the warehouse lacks or holds in another state."""
+    wh = _wh(spark, tables_dir)
+    return partners.web_shop_reconciliation(bk.dedupe_shop_feed(wh.raw.web_shop_orders), wh.bookings, wh.fact)
+
+
+def marketing_contacts(spark, tables_dir):
+    """One customer per email address with orders, revenue, cities and next departure."""
+    wh = _wh(spark, tables_dir)
+    products = dims.publish_product_dimension(wh.products, wh.raw.product_master)
+    contacts = partners.marketing_contacts(wh.raw.order_contacts, wh.bookings, wh.fact, products, wh.as_of)
+    return wh.store.save(contacts, "marketing_contacts")
+
+
+def trading_calendar(spark, tables_dir):
+    """The date dimension with current periods and each day's sales."""
+    wh = _wh(spark, tables_dir)
+    bookings = bk.override_created_date(wh.bookings, wh.raw.web_shop_orders)
+    days = dims.trading_calendar(dims.fiscal_calendar(spark, config=wh.config), bookings, wh.fact, wh.as_of)
+    return wh.store.save(days, "dim_date")

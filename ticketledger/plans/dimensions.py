@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketledger.config import DEFAULT_CONFIG, WarehouseConfig
@@ -14,6 +14,7 @@ from ticketledger.functions.text import blank_to_null
 from ticketledger.operators.maintenance import sync_dimension
 from ticketledger.operators.ranking import top_per_key
 from ticketledger.plans.entities import curated_agents
+from ticketledger.plans.fact import booking_revenue
 
 
 def publish_supplier_dimension(suppliers: DataFrame, supplier_master: DataFrame,
@@ -92,6 +93,32 @@ def fiscal_calendar(spark: SparkSession, start: dt.date | None = None, end: dt.d
     )
 
 
+def trading_calendar(calendar: DataFrame, bookings: DataFrame, fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """The calendar with flags of the periods that hold ``as_of`` and the sales of bookings created on each day.
+
+    Revenue also runs up within the fiscal year, beside the sum on the same day of the year before.
+    """
+    sales = booking_revenue(fact, "order_id", "product_id")
+    created = bookings.select("order_id", "product_id", F.to_date("created_at").alias("date"))
+    daily = created.join(sales, ["order_id", "product_id"], "left").groupBy("date").agg(
+        F.count(F.lit(1)).alias("bookings"), F.sum("revenue").alias("revenue"))
+    money, today, day = "decimal(38,4)", date_literal(as_of), F.col("date")
+    to_date = Window.partitionBy("fiscal_year").orderBy("date")
+    days = calendar.join(daily, "date", "left").withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(money))
+    days = days.withColumn("revenue_to_date", F.sum("revenue").over(to_date).cast(money))
+    earlier = days.select(day.alias("earlier"), F.col("revenue_to_date").alias("revenue_to_date_last_year"))
+
+    def current(period: str):
+        return F.date_trunc(period, day) == F.date_trunc(period, today)
+
+    return days.join(earlier, F.add_months(day, -12) == F.col("earlier"), "left").select(
+        day.alias("day"), F.col("iso_week").alias("week"), "quarter", "day_name", "month_name", "fiscal_year",
+        "fiscal_month", "fiscal_quarter", "is_weekend", (day == today).alias("is_today"),
+        current("week").alias("is_current_week"), current("month").alias("is_current_month"),
+        current("year").alias("is_current_year"), F.coalesce("bookings", F.lit(0)).alias("bookings"), "revenue",
+        "revenue_to_date", "revenue_to_date_last_year")
+
+
 def sales_view(fact: DataFrame, products: DataFrame, suppliers: DataFrame, agents: DataFrame,
                calendar: DataFrame, channels: DataFrame | None = None, resellers: DataFrame | None = None) -> DataFrame:
     """Flat reporting view: fact with product, supplier and agent dimensions and

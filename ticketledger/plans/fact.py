@@ -76,6 +76,12 @@ def override_commissions(commissions: DataFrame, overrides: DataFrame) -> DataFr
         "is_overridden", hit).drop("commission", "_hit")
 
 
+def settled_commissions(lines: DataFrame, bookings: DataFrame, agents: DataFrame, overrides: DataFrame) -> DataFrame:
+    """What agents are settled by: tour commissions after manual amounts, and VAT commissions."""
+    tour = override_commissions(commission_lines(lines, bookings, agents), overrides)
+    return tour.unionByName(vat_commission_lines(lines, bookings, agents), allowMissingColumns=True)
+
+
 def fact_rows(lines: DataFrame, commissions: DataFrame, bookings: DataFrame, channels: DataFrame | None = None,
               resellers: DataFrame | None = None) -> DataFrame:
     """Invoice lines plus commission rows, each with its booking's attributes and
@@ -141,6 +147,13 @@ PNL_COLUMNS = ("turnover", "tax", "discounts", "cancelled", "commissions", "prod
                "gross_order_value", "net_order_value", "gross_margin", "net_margin")
 
 
+def booking_revenue(fact: DataFrame, *key: str) -> DataFrame:
+    """Net sales (turnover less discounts and cancellations) of the invoice lines, by ``key``."""
+    lines = fact.filter(F.col("line_kind") != "commission")
+    net = F.sum(F.col("turnover") - F.col("discounts") - F.col("cancelled"))
+    return lines.groupBy(*key).agg(net.cast("decimal(38,4)").alias("revenue"))
+
+
 def passenger_type(c="product_type"):
     col = F.col(c) if isinstance(c, str) else c
     return F.when(col == "Adult", F.lit("Adult")).when(col == "Child", F.lit("Child")).otherwise(F.lit("Other"))

@@ -153,7 +153,10 @@ def build_fact(state: WarehouseState, raw: RawTables, store: TableStore, config:
         touched = state.lines.filter(F.col("is_pending")).select("order_id").unionByName(
             state.batch_pending.select("order_id")).distinct()
         lines = state.lines.join(touched, "order_id", "left_semi")
-    commissions = fct.commission_lines(lines, merged_bookings, state.agents)
+    if config.settle_commissions:
+        commissions = fct.settled_commissions(lines, merged_bookings, state.agents, raw.commission_overrides)
+    else:
+        commissions = fct.commission_lines(lines, merged_bookings, state.agents)
     rebuilt = fct.fact_rows(lines, commissions, merged_bookings, state.channels, state.resellers)
     rebuilt = fct.with_dimension_keys(rebuilt, state.products, state.suppliers, state.agents)
     if state.fact_rows is not None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketledger.config import DEFAULT_CONFIG, WarehouseConfig
@@ -100,6 +100,12 @@ def version_order(raw: DataFrame) -> list[Column]:
     ]
 
 
+def staging_order(raw: DataFrame) -> list[Column]:
+    """``version_order``, with ties broken by the other columns: the order by which staging ranks versions."""
+    other = [c for c in raw.columns if c not in ("insert_date", "file_name", "is_replaced", "manually_deleted")]
+    return version_order(raw) + [F.col(c) for c in other]
+
+
 def latest_versions_with_ties(raw: DataFrame) -> DataFrame:
     """All surviving rows ranked first for their trimmed transaction ID by
     (modified time, version number): ``RANK() = 1`` semantics, ties kept."""
@@ -119,17 +125,14 @@ def latest_version(raw: DataFrame, payload: list[str] | None = None, with_count:
     """
     kept = drop_soft_deleted(raw).withColumn("_tid", trim_spaces("transaction_id"))
     payload = payload or [c for c in raw.columns]
-    tie_breakers = [c for c in raw.columns
-                    if c not in ("insert_date", "file_name", "is_replaced", "manually_deleted")]
-    order = version_order(kept) + [F.col(c) for c in tie_breakers]
-    top = top_per_key(kept, ["_tid"], order, payload, count_col="n_versions" if with_count else None)
+    top = top_per_key(kept, ["_tid"], staging_order(raw), payload, count_col="n_versions" if with_count else None)
     return top.drop("transaction_id").withColumnRenamed("_tid", "transaction_id").select(
         "transaction_id", *[c for c in payload if c != "transaction_id"], *(["n_versions"] if with_count else [])
     )
 
 
-def cleanse_columns(raw: DataFrame) -> DataFrame:
-    """Rename, trim and type export rows into the staged schema, one row per input row.
+def cleanse_columns(raw: DataFrame, *further: Column) -> DataFrame:
+    """Rename, trim and type export rows into the staged schema, one row per input row; ``further`` columns follow.
 
     Text is trimmed of spaces and blanks become NULL, except in the transaction,
     order, version and channel identifiers, which are only trimmed.
@@ -174,6 +177,7 @@ def cleanse_columns(raw: DataFrame) -> DataFrame:
         amounts["net_supplier_price"],
         blank_to_null("flag_name").alias("flag_name"),
         blank_to_null("flag_value").alias("flag_value"),
+        *further,
     )
 
 
@@ -209,6 +213,28 @@ def stage_batch(batch: DataFrame) -> DataFrame:
     return cleanse_columns(top).withColumn("is_pending", F.lit(True))
 
 
+def transaction_history(raw: DataFrame) -> DataFrame:
+    """Every state (status, price and currency) that a transaction went through, with its validity period.
+
+    Versions follow each other in staging order; one that changes none of the three extends the state.
+    """
+    narrow = drop_soft_deleted(raw.select(*STAGED_SOURCE_COLUMNS, "is_replaced", "manually_deleted"))
+    versions = cleanse_columns(narrow, F.struct(*staging_order(narrow)).alias("rank"))
+    in_order = Window.partitionBy("transaction_id").orderBy("rank")
+    state = F.struct("invoice_status", "sale_price", "sales_currency")
+    states = (
+        versions.select("transaction_id", "rank", "modified_at", "invoice_status", "sale_price", "sales_currency")
+        .withColumn("begins", ~state.eqNullSafe(F.lag(state).over(in_order)))
+        .filter("begins")
+    )
+    return states.select(
+        "transaction_id", F.row_number().over(in_order).alias("state_no"), F.col("modified_at").alias("valid_from"),
+        F.lead("modified_at").over(in_order).alias("valid_to"), "invoice_status", "sale_price", "sales_currency",
+        (F.col("sale_price") - F.lag("sale_price").over(in_order)).cast("decimal(19,4)").alias("price_change"),
+        F.lead(F.lit(True)).over(in_order).isNull().alias("is_current"),
+    )
+
+
 def merge_staged(staged: DataFrame, incoming: DataFrame) -> DataFrame:
     """Versioned merge: new transactions insert whole; an existing one changes
     its mutable columns only when (modified time, version number) is greater,

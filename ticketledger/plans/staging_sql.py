@@ -20,6 +20,11 @@ def _order(columns) -> str:
     )
 
 
+def staging_order() -> str:
+    """The order by which staging ranks versions, greatest first."""
+    return _order(STAGED_SOURCE_COLUMNS)
+
+
 def _kept(prefix: str = "", source: str = "sales_feed") -> str:
     return f"""{prefix}kept AS (
   SELECT * FROM {source} WHERE NOT ({flag_set('is_replaced')} OR {flag_set('manually_deleted')})
