@@ -83,3 +83,20 @@ def test_view_has_one_row_per_fact_row(spark, data_root):
     assert view.count() == fact.count() == view.select("fact_key").distinct().count()
     assert fact.where(F.col("supplier_id").isNotNull() & F.col("supplier_key").isNull()).count() == 0
     assert view.where("is_accrued is null and departure_date is not null").count() == 0
+
+
+def test_second_system_is_loaded_beside_the_first(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    fact = jobs.union_sources(spark, tables)
+    rows = fact.select("source_system", "fact_key", "transaction_code").collect()
+    assert len({r["fact_key"] for r in rows}) == len(rows)
+    for system, feed in (("first", "sales_feed"), ("second", "second_feed")):
+        codes = {r["transaction_code"] for r in rows if r["source_system"] == system} - {None}
+        delivered = spark.read.parquet(f"{tables}/{feed}.parquet").select(F.trim(F.replace("transaction_id", F.lit("-"), F.lit("")))).distinct()
+        assert codes and codes <= {r[0] for r in delivered.collect()}
+
+
+def test_all_dimensions_are_published(spark, data_root):
+    members = jobs.publish_dimensions(spark, f"{data_root}/sf0.001")
+    assert {r[0] for r in members.select("dimension").distinct().collect()} == {"supplier", "product", "agent"}
+    assert members.where("coalesce(supplier_key, product_key, agent_key) is null or is_active is null").count() == 0

@@ -26,8 +26,9 @@ from ticketledger.plans import rates as fx
 from ticketledger.plans import reports as rep
 from ticketledger.plans import staging as stg
 from ticketledger.plans.load import WarehouseState, merged_bookings, run_load
+from ticketledger.plans.sources_union import union_sources as unify_sources
 from ticketledger.plans.store import TableStore
-from ticketledger.sources.tables import RawTables, read_as_of as _read_as_of, since_watermark as _since
+from ticketledger.sources.tables import ORDER_FEEDS, RawTables, read_as_of as _read_as_of, since_watermark as _since
 
 AS_OF = dt.date(2025, 6, 15)
 SPLIT_AT = dt.datetime(2025, 1, 1)
@@ -601,9 +602,9 @@ def publish_agent_dimension(spark, tables_dir):
 
 
 def publish_dimensions(spark, tables_dir):
-    """Second publish over the two-load state: members synced, vanished ones inactive."""
+    """All three dimensions after a second publish: members synced, vanished ones inactive."""
     _, second = _two_loads(spark, tables_dir)
-    return second.dim_agent
+    return dims.all_members({"supplier": second.dim_supplier, "product": second.dim_product, "agent": second.dim_agent})
 
 
 def load_fact(spark, tables_dir):
@@ -629,6 +630,20 @@ def run_load_job(spark, tables_dir):
     return run_load(raw, None, TableStore(spark, label="run-load"), AS_OF).fact
 
 
+def union_sources(spark, tables_dir):
+    """The fact of both booking systems, with the system in every business key.
+
+    The curated lists cover both systems.  Feeds by order number belong to the first one:
+    the same number in the second system means another order.
+    """
+    raw = RawTables(spark, tables_dir)
+    none = {name: getattr(raw, name).filter(F.lit(False)) for name in ORDER_FEEDS}
+    systems = {"first": raw, "second": RawTables(spark, tables_dir, sales_feed=raw.second_feed, **none)}
+    states = {code: run_load(tables, None, TableStore(spark, label=f"load-{code}"), AS_OF)
+              for code, tables in systems.items()}
+    return unify_sources(states).fact
+
+
 def sales_view(spark, tables_dir):
     """The flat reporting view of the fact with all dimensions."""
     wh = _wh(spark, tables_dir)

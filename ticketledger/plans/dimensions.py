@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,6 +73,12 @@ def publish_agent_dimension(agents: DataFrame, agent_master: DataFrame, dim: Dat
     return sync_dimension(dim.drop("is_active"), src, ["distributor_id"], upd, insert_only=AGENT_DIM_INSERT_ONLY)
 
 
+def all_members(dimensions: dict[str, DataFrame]) -> DataFrame:
+    """The members of several dimensions in one table, named by ``dimension``; attributes that one lacks are NULL."""
+    named = [members.select(F.lit(name).alias("dimension"), "*") for name, members in dimensions.items()]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+
+
 def fiscal_calendar(spark: SparkSession, start: dt.date | None = None, end: dt.date | None = None,
                     config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per day with calendar parts, English names, ISO week, weekend

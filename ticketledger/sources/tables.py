@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from ticketledger.functions.literals import ts_literal
 
+# Side feeds that name orders by the order numbers of one booking system.
+ORDER_FEEDS = ("order_contacts", "web_shop_orders", "call_centre_orders", "booking_payments", "commission_overrides")
+
 RAW_TABLES = (
     "sales_feed",
-    "order_contacts",
-    "web_shop_orders",
-    "call_centre_orders",
+    "second_feed",
+    *ORDER_FEEDS,
     "agent_master",
     "product_master",
     "supplier_master",
-    "booking_payments",
-    "commission_overrides",
     "fx_rate_list",
     "spot_rates",
 )
@@ -42,11 +42,12 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
 
 
 class RawTables:
-    """Lazy accessors for the input tables below one folder."""
+    """Lazy accessors for the input tables below one folder; tables passed as ``instead`` take the place of theirs."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **instead: DataFrame):
         self.spark = spark
         self.root = root
+        self.__dict__.update(instead)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
