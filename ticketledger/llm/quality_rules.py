@@ -3,7 +3,9 @@
 Every document gets a few structure measures.  Two fixed rules reject texts that
 are too short or mostly repeat themselves.  All other limits are learnt: a
 mergeable quantile sketch of each measure per language and source gives the
-group's usual range, and a document far outside of it is rejected.
+group's usual range, and a document far outside of it is rejected.  Small groups are
+judged by the range of their language, or of the whole table, and no group's limit lies
+far above that: otherwise a single bad document, or a source full of them, would pass.
 """
 
 from __future__ import annotations
@@ -35,6 +37,11 @@ RATIOS = {
     "mean_word_chars": 12.0,
 }
 
+#: Documents that a group needs for limits of its own.
+GROUP_ROWS = 100
+#: How many times the limit of the next larger group a limit can be.
+ABOVE_PARENT = 1.5
+
 
 def repeated_words(column: pa.Array, window: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Per text, its number of words, and of words inside windows that occur at least twice in it."""
@@ -114,15 +121,34 @@ def adaptive_limits(measured: DataFrame, groups: list[str], middle: float = 0.5,
     """One row per group with an upper limit for each ratio.
 
     The limit lies ``reach`` times the distance between the ``middle`` and the ``high``
-    quantile above the latter.  Sketches are built per map task and merged, so a group
-    of any size costs each task a few kilobytes.
+    quantile above the latter.  The same is done without the last of ``groups``, without the
+    last two and so on up to the whole table; a group of under ``GROUP_ROWS`` documents takes
+    the limit of the next larger one, any other has ``ABOVE_PARENT`` times that at most.
+    Sketches are built per map task and merged, so a group of any size costs each task a few
+    kilobytes.
     """
-    sketches = measured.groupBy(*groups).agg(*(F.kll_sketch_agg_double(name).alias(name) for name in RATIOS))
+    sketches = measured.rollup(*groups).agg(F.grouping_id().alias("left_out"), F.count("*").alias("n_docs"), *(F.kll_sketch_agg_double(name).alias(name) for name in RATIOS))
     limits = []
     for name, least in RATIOS.items():
         low, top = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (middle, high))
         limits.append(F.greatest(top + reach * (top - low), F.lit(least)).alias(f"{name}_limit"))
-    return sketches.select(*groups, *limits)
+    levels = written(sketches.select(*groups, "left_out", "n_docs", *limits), "group-limits")
+
+    def level(depth: int) -> DataFrame:
+        return levels.where(F.col("left_out") == 2 ** (len(groups) - depth) - 1)
+
+    names = [f"{name}_limit" for name in RATIOS]
+    settled = level(0).select(*names)
+    for depth in range(1, len(groups) + 1):
+        above = settled.withColumnsRenamed({name: f"parent_{name}" for name in settled.columns})
+        same = [F.col(group).eqNullSafe(F.col(f"parent_{group}")) for group in groups[: depth - 1]]
+        joined = level(depth).join(above, same) if same else level(depth).crossJoin(above)
+        own = [
+            F.when(F.col("n_docs") < GROUP_ROWS, F.col(f"parent_{name}")).otherwise(F.least(name, ABOVE_PARENT * F.col(f"parent_{name}"))).alias(name)
+            for name in names
+        ]
+        settled = joined.select(*groups[:depth], *own)
+    return settled
 
 
 def _judge(measured: DataFrame, limits: DataFrame, groups: list[str], min_words: int, max_repeat_percent: int) -> DataFrame:
