@@ -17,6 +17,8 @@ from ticketledger.llm.tables import with_own_names, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_BUCKET = 4096
+#: Ranges of time that are summed at once, however many documents there are.
+RANGES = 4096
 
 
 def count_words(text: str = "text") -> Column:
@@ -90,25 +92,38 @@ def plan_mix(
         F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda turn: F.try_divide((turn * F.col("source_size") + sent).cast("double"), F.col("target"))
     )
     queued = queued.withColumn("finish_times", F.when(F.col("size") > 0, times).otherwise(F.array().cast("array<double>")))
-    last = _last_time(queued.select("size", F.explode("finish_times").alias("time")), budget, buckets)
+    last = _last_time(queued.select("size", F.explode("finish_times").alias("time")), budget)
     taken = queued.withColumn("finish_times", F.filter("finish_times", lambda time: time <= F.lit(last)))
     return taken.select(*docs.columns, "source_size", "target", "finish_times")
 
 
-def _last_time(sends: DataFrame, budget: int, buckets: int) -> float:
+def _range_sums(sends: DataFrame, first: float, final: float) -> DataFrame:
+    """Size and bounds of the sends in each of ``RANGES`` equal ranges between two times, and of those at the final time."""
+    place = F.floor((F.col("time") - first) / ((final - first) or 1.0) * RANGES)
+    within = sends.where(F.col("time").between(first, final))
+    return within.groupBy(place.alias("range")).agg(F.sum("size").alias("range_size"), F.min("time").alias("first"), F.max("time").alias("final"))
+
+
+def _last_time(sends: DataFrame, budget: int) -> float:
     """The latest virtual time up to which all sends together stay within the budget.
 
-    Sends are summed by ranges of time; only the range where the budget runs out is sorted.
+    Sends are summed by ranges of time; the range where the budget runs out is divided
+    again, until it is a single time.
     """
-    ranged = sends.withColumn("range", F.floor(F.col("time") * (buckets * 64)))
-    sums = ranged.groupBy("range").agg(F.sum("size").alias("range_size"))
-    reached = sums.withColumn("reached", F.sum("range_size").over(Window.orderBy("range")))
-    full = reached.where(F.col("reached") <= budget).agg(F.max("range"), F.max("reached")).first()
-    whole, before = (-1, 0) if full[0] is None else full
-    following = sums.where(F.col("range") > whole).agg(F.min("range")).first()[0]
-    split = ranged.where(F.col("range") == F.lit(following)).withColumn("reached", before + F.sum("size").over(Window.orderBy("time")))
-    last = split.where(F.col("reached") <= budget).agg(F.max("time")).first()[0]
-    return last if last is not None else (whole + 1) / (buckets * 64)
+    sends = written(sends, "sends")
+    first, final = sends.agg(F.min("time"), F.max("time")).first()
+    last, sent = 0.0, 0
+    while first is not None:
+        following = None
+        for row in sorted(_range_sums(sends, first, final).collect(), key=lambda row: row["range"]):
+            if sent + row["range_size"] > budget:
+                following = row
+                break
+            last, sent = row["final"], sent + row["range_size"]
+        if following is None or following["first"] == following["final"]:
+            break
+        first, final = following["first"], following["final"]
+    return last
 
 
 def mix_documents(docs: DataFrame, key: str, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3, text: str = "text", source: str = "source") -> DataFrame:
