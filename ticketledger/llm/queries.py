@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketledger.llm import byte_pair, chat_format, jaccard_join, ngram_model, quality_classifier, quality_rules, source_mixing, token_files, url_filter, vector_search
+from ticketledger.llm import (
+    byte_pair,
+    chat_format,
+    hard_negatives,
+    jaccard_join,
+    lexical_search,
+    minhash_dedup,
+    ngram_model,
+    quality_classifier,
+    quality_rules,
+    source_mixing,
+    token_files,
+    url_filter,
+    vector_search,
+)
 from ticketledger.llm.tables import written
 from ticketledger.session import new_work_dir
 
@@ -116,3 +130,18 @@ def score_language(spark: SparkSession, tables: str) -> DataFrame:
     model = ngram_model.train_model(docs.where(~held_out).select("text"))
     scored = ngram_model.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def group_by_minhash(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that share at least 85 % of their three-word runs, and the one of each group to keep."""
+    return minhash_dedup.minhash_groups(_table(spark, tables, "documents"), n=3, percent=85)
+
+
+def rank_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty documents that best match the words of each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its five best positives."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
