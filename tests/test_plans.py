@@ -7,6 +7,7 @@ import pytest
 from ticketledger import jobs
 from ticketledger.plans import bookings as bk
 from ticketledger.plans import lines as ln
+from ticketledger.plans import rates as fx
 from ticketledger.plans import staging as stg
 from ticketledger.sources.tables import RawTables, since_watermark
 
@@ -38,6 +39,14 @@ def test_no_python_in_job_plans(spark, tables):
         assert not any(node in text for node in PYTHON_NODES), text[:2000]
 
 
+def test_currency_conversion_does_not_shuffle_the_lines(spark, tables):
+    wh = jobs.Warehouse(spark, tables)
+    dated = wh.store.save(wh.dated_lines, "dated")
+    text = plan(fx.convert_lines(dated, wh.bookings, wh.rates, jobs.AS_OF))
+    # Every rate comes from a broadcast slice of the rate table.
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
 def test_cursor_filter_reaches_the_scan(spark, tables):
     raw = RawTables(spark, tables).sales_feed
     text = plan(since_watermark(raw, "2025-01-01 00:00:00").select("transaction_id"))

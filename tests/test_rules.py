@@ -140,7 +140,7 @@ def test_rate_precedence_cases(spark):
         F.lit(None).cast("date").alias("booking_end"), F.lit("test").alias("source"), F.lit(True).alias("is_active"),
         F.lit(None).cast("timestamp_ntz").alias("inserted_at"))
     spot = spark.createDataFrame([("USD", d(2025, 1, 10), Decimal("0.81"))], "currency string, rate_date date, rate decimal(19,6)")
-    table = fx.consolidate_rates(fx_list, spot.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
+    index = fx.index_rates(fx.consolidate_rates(fx_list, spot.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))))
     cases = [
         ("GBP(T)", d(2025, 1, 10), d(2025, 7, 1), 1, "GBP", "100.0000"),
         ("USD", d(2025, 1, 10), d(2025, 6, 15), 1, "Budget", "80.0000"),
@@ -157,12 +157,28 @@ def test_rate_precedence_cases(spark):
         "transaction_code string, currency string, created_date date, departure_date date, product_id int, "
         "distributor_id int, amount decimal(19,4), cost decimal(19,4), supplier_currency string")
     out = fx.base_amounts(fx.attach_rates(
-        fx.attach_rates(lines, table, d(2025, 6, 15)), table, d(2025, 6, 15), "supplier_currency", "supplier_rate",
+        fx.attach_rates(lines, index, d(2025, 6, 15)), index, d(2025, 6, 15), "supplier_currency", "supplier_rate",
         "supplier_rate_type"))
     got = {r["transaction_code"]: (r["rate_type"], str(r["revenue_bc"])) for r in out.collect()}
     assert got == {str(i): (t, v) for i, (_, _, _, _, t, v) in enumerate(cases)}
 
 
+def test_overlapping_periods_become_disjoint_with_the_greatest_rate(spark):
+    d = dt.date
+    rows = [("USD", d(2025, 1, 1), d(2025, 1, 31), 3, None), ("USD", d(2025, 1, 10), None, 2, 7), ("USD", d(2025, 1, 15), d(2025, 1, 20), 5, 6),
+            ("USD", d(2025, 3, 1), d(2025, 2, 1), 9, 9), ("EUR", d(2025, 1, 1), d(2025, 1, 1), 1, 1)]
+    rules = spark.createDataFrame(rows, "currency string, valid_from date, valid_to date, rate int, rate_ty int")
+    rules = rules.withColumns({"is_active": F.lit(True), "rate_type": F.lit("Actual")})
+    periods = fx.rate_periods(rules, "Actual", "rate", "rate_ty").collect()
+    for currency in ("USD", "EUR"):
+        for at in range(500):
+            day = d(2024, 12, 1) + dt.timedelta(at)
+            found = [(p["rate"], p["rate_ty"]) for p in periods if p["currency"] == currency and p["starts"] <= day < p["ends"]]
+            valid = [r for r in rows if r[0] == currency and r[1] <= day and (r[2] is None or day <= r[2])]
+            best = [tuple(max((r[i] for r in valid if r[i] is not None), default=None) for i in (3, 4))] if valid else []
+            assert found == best, (currency, day)
+
+
 def test_keep_ties_and_survival_rules(spark):
     from ticketledger.operators.aggregates import survive_attribute
 

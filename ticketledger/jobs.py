@@ -458,58 +458,45 @@ def consolidate_rates(spark, tables_dir):
     return _wh(spark, tables_dir).rates.select(*fx.RATE_COLUMNS)
 
 
-def _rate_keys(spark, tables_dir, currency_col="currency"):
+def _rated(spark, tables_dir, applies, rate, rate_type: str):
+    """The rate that one rule alone gives to the invoice lines that it applies to."""
     wh = _wh(spark, tables_dir)
-    lines = wh.dated_lines
-    return wh, lines, fx.rate_lookup_keys(lines, currency_col)
-
-
-def _per_line(lines, part, currency_col="currency", how="inner"):
-    lk = lines.withColumn("_rk_currency", F.trim(F.col(currency_col)))
-    p = part.withColumnRenamed("currency", "_rk_currency")
-    on = ["_rk_currency", "created_date", "departure_date", "product_id", "distributor_id"]
-    j = fx.null_safe_left_join(lk.select("transaction_code", "invoice_type", *on), p, on, how)
-    return j.select("transaction_code", "invoice_type", F.col("rate").cast("decimal(19,6)").alias("rate"),
-                    "rate_type")
+    lines = fx.with_rate_candidates(wh.dated_lines, fx.index_rates(wh.rates)).filter(applies)
+    return lines.select("transaction_code", "invoice_type", rate.cast("decimal(19,6)").alias("rate"),
+                        F.when(rate.isNotNull(), F.lit(rate_type)).alias("rate_type"))
 
 
 def fx_base_currency(spark, tables_dir):
     """Rate 1 for base-currency lines."""
-    wh, lines, keys = _rate_keys(spark, tables_dir)
-    return _per_line(lines, fx.base_rates(keys, wh.config))
+    return _rated(spark, tables_dir, fx.is_base(), F.lit(1), DEFAULT_CONFIG.base_rate_type)
 
 
 def fx_budget(spark, tables_dir):
     """Budget rates for future departures, by the creation date."""
-    wh, lines, keys = _rate_keys(spark, tables_dir)
-    return _per_line(lines, fx.budget_rates(keys, wh.rates, wh.as_of, wh.config))
+    return _rated(spark, tables_dir, ~fx.is_base() & fx.takes_budget(AS_OF), F.col("budget_rate"), "Budget")
 
 
 def fx_actual(spark, tables_dir):
     """Actual rates for past departures, by the departure date."""
-    wh, lines, keys = _rate_keys(spark, tables_dir)
-    return _per_line(lines, fx.actual_rates(keys, wh.rates, wh.as_of, wh.config))
+    return _rated(spark, tables_dir, ~fx.is_base() & fx.takes_actual(AS_OF), F.col("actual_rate"), "Actual")
 
 
 def fx_spot(spark, tables_dir):
     """Spot rates on the creation date for lines without budget or actual rate."""
-    wh, lines, keys = _rate_keys(spark, tables_dir)
-    covered = fx.budget_rates(keys, wh.rates, wh.as_of, wh.config).unionByName(
-        fx.actual_rates(keys, wh.rates, wh.as_of, wh.config)).filter(F.col("rate").isNotNull())
-    open_keys = fx.null_safe_left_join(keys, covered.select(*fx.LOOKUP_KEY), fx.LOOKUP_KEY, "left_anti")
-    return _per_line(lines, fx.spot_rates_on_creation(open_keys, wh.rates, wh.config))
+    covered = (fx.takes_budget(AS_OF) & F.col("budget_rate").isNotNull()) | (fx.takes_actual(AS_OF) & F.col("actual_rate").isNotNull())
+    applies = ~fx.is_base() & ~F.coalesce(covered, F.lit(False)) & F.col("spot_rate").isNotNull()
+    return _rated(spark, tables_dir, applies, F.col("spot_rate"), "BOE_Spot")
 
 
 def fx_override(spark, tables_dir):
     """Override rates matching currency, windows, product and agent lists."""
-    wh, lines, keys = _rate_keys(spark, tables_dir)
-    return _per_line(lines, fx.override_rates(keys, wh.rates, wh.config))
+    return _rated(spark, tables_dir, ~fx.is_base() & F.col("override_rate").isNotNull(), F.col("override_rate"), "Override")
 
 
 def fx_historical_pin(spark, tables_dir):
     """The legacy pinned rate for USD departures in 2022."""
-    wh, lines, keys = _rate_keys(spark, tables_dir)
-    return _per_line(lines, fx.pinned_rates(keys, wh.as_of, wh.config))
+    pin = DEFAULT_CONFIG.historical_pin
+    return _rated(spark, tables_dir, fx.is_pinned(AS_OF), F.lit(pin.rate), pin.rate_type)
 
 
 def resolve_rates(spark, tables_dir):

@@ -1,31 +1,29 @@
 """Currency conversion: one effective-dated rate table and the resolution of a
 rate per invoice line.
 
-Resolution runs on the distinct lookup keys of the lines (currency, creation
-date, departure date, product, agent), far fewer than the lines themselves,
-against the small rate table broadcast behind a size check; the result joins
-back to the lines on those keys.  Precedence, first match wins: base currency,
-historical pin, override, budget (future departures) or actual (past
-departures), spot on the creation date, none.
+The small rate table is first cut so that every question has at most one answer:
+overlapping periods become disjoint ones that hold the greatest rate, and
+overrides are indexed by currency, product and agent.  Lines then look their
+rates up in place, without being grouped or shuffled.  Precedence, first match
+wins: base currency, historical pin, override, budget (future departures) or
+actual (past departures), spot on the creation date, none.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketledger.config import DEFAULT_CONFIG, WarehouseConfig
 from ticketledger.functions.literals import date_literal
 from ticketledger.functions.text import trim_spaces
-from ticketledger.operators.sizing import broadcast_if_small
-from ticketledger.session import checkpoint_root
 
 RATE_COLUMNS = (
     "currency", "rate_type", "valid_from", "valid_to", "rate", "rate_ty", "rate_ny", "rate_fy",
     "product_ids", "agent_ids", "travel_start", "travel_end", "booking_start", "booking_end", "is_active",
 )
-LOOKUP_KEY = ("currency", "created_date", "departure_date", "product_id", "distributor_id")
 RATE_TYPE = "decimal(19,6)"
 
 
@@ -66,115 +64,63 @@ def _within(x: Column, lo: Column, hi: Column) -> Column:
     return (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
 
 
-def rate_lookup_keys(lines: DataFrame, currency_col: str = "currency") -> DataFrame:
-    return lines.select(
-        trim_spaces(currency_col).alias("currency"), "created_date", "departure_date", "product_id",
-        "distributor_id").distinct()
-
-
 def _active(rates: DataFrame, rate_type: str) -> DataFrame:
     return rates.filter(F.col("is_active") & (F.col("rate_type") == rate_type))
 
 
-def base_rates(keys: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    return keys.filter(F.col("currency").isin(*config.base_currencies)).select(
-        *LOOKUP_KEY, F.lit(1).cast(RATE_TYPE).alias("rate"), F.lit(config.base_rate_type).alias("rate_type"))
-
-
-def pinned_rates(keys: DataFrame, as_of, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    pin = config.historical_pin
-    return keys.filter(
-        (F.col("currency") == pin.currency) & (F.year("departure_date") == pin.departure_year)
-        & (F.col("departure_date") <= date_literal(as_of))
-    ).select(*LOOKUP_KEY, F.lit(pin.rate).cast(RATE_TYPE).alias("rate"), F.lit(pin.rate_type).alias("rate_type"))
-
-
-def _non_base(keys: DataFrame, config: WarehouseConfig) -> DataFrame:
-    return keys.filter(~F.col("currency").isin(*config.base_currencies))
-
-
-def _bc(df: DataFrame, small: bool | None) -> DataFrame:
-    """Broadcast a slice of the rate table when the table was proven small (or check now)."""
-    if small is None:
-        return broadcast_if_small(df)
-    return F.broadcast(df) if small else df
-
-
-def override_rates(keys: DataFrame, rates: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG,
-                   small: bool | None = None) -> DataFrame:
-    r = _bc(_active(rates, "Override").select(
-        F.col("currency").alias("r_currency"), F.col("rate").alias("r_rate"), "product_ids", "agent_ids",
-        "travel_start", "travel_end", "booking_start", "booking_end"), small)
-    cond = (
-        (F.col("currency") == F.col("r_currency"))
-        & _within(F.col("departure_date"), F.col("travel_start"), F.col("travel_end"))
-        & _within(F.col("created_date"), F.col("booking_start"), F.col("booking_end"))
-        & (F.col("product_ids").isNull() | F.coalesce(F.array_contains("product_ids", F.col("product_id")), F.lit(False)))
-        & (F.col("agent_ids").isNull() | F.coalesce(F.array_contains("agent_ids", F.col("distributor_id")), F.lit(False)))
+def rate_periods(rates: DataFrame, rate_type: str, *columns: str) -> DataFrame:
+    """Disjoint periods (``starts`` up to, but without, ``ends``) per currency with the greatest
+    value of each rate column in force.  Days without a rate are in no period."""
+    rules = _active(rates, rate_type).select(
+        F.col("currency").alias("r_currency"), F.coalesce("valid_from", F.lit("0001-01-01").cast("date")).alias("r_from"),
+        F.coalesce(F.date_add("valid_to", 1), F.lit("9999-12-31").cast("date")).alias("r_to"), *columns)
+    cuts = rules.select(F.col("r_currency").alias("currency"), F.explode(F.array("r_from", "r_to")).alias("starts")).distinct()
+    cuts = cuts.withColumn("ends", F.lead("starts").over(Window.partitionBy("currency").orderBy("starts")))
+    covered = (F.col("currency") == F.col("r_currency")) & (F.col("r_from") <= F.col("starts")) & (F.col("r_to") > F.col("starts"))
+    return cuts.join(rules, covered).groupBy("currency", "starts", "ends").agg(*[F.max(c).alias(c) for c in columns])
+
+
+#: What an override can be limited to, beside its currency.
+OVERRIDE_SCOPES = (("product_id", "distributor_id"), ("product_id",), ("distributor_id",), ())
+
+
+def override_index(rates: DataFrame) -> dict[tuple[str, ...], DataFrame]:
+    """Overrides by the products and agents that they name: ``rules`` for each combination, one table per scope."""
+    window = F.struct("travel_start", "travel_end", "booking_start", "booking_end", "rate")
+    rules = _active(rates, "Override").select("currency", "product_ids", "agent_ids", window.alias("rule"))
+    lists = {"product_id": "product_ids", "distributor_id": "agent_ids"}
+    index = {}
+    for scope in OVERRIDE_SCOPES:
+        named = rules
+        for column, ids in lists.items():
+            if column in scope:
+                named = named.withColumn(column, F.explode(F.array_distinct(ids)))
+            else:
+                named = named.filter(F.col(ids).isNull())
+        index[scope] = named.groupBy("currency", *scope).agg(F.collect_list("rule").alias("rules"))
+    return index
+
+
+@dataclass(frozen=True)
+class RateIndex:
+    """The rate table, cut so that a line finds at most one row for each kind of rate."""
+
+    overrides: dict[tuple[str, ...], DataFrame]
+    budget: DataFrame
+    actual: DataFrame
+    spot: DataFrame
+
+
+def index_rates(rates: DataFrame) -> RateIndex:
+    """All parts of the index; they are broadcast if a bounded count proves the rate table small."""
+    send = F.broadcast if rate_table_is_small(rates) else lambda table: table
+    spot = _active(rates, "BOE_Spot").groupBy("currency", F.col("valid_from").alias("created_date")).agg(F.max("rate").alias("spot_rate"))
+    return RateIndex(
+        {scope: send(rules) for scope, rules in override_index(rates).items()},
+        send(rate_periods(rates, "Budget", "rate_ty", "rate_ny", "rate_fy")),
+        send(rate_periods(rates, "Actual", "rate").withColumnRenamed("rate", "actual_rate")),
+        send(spot),
     )
-    return _non_base(keys, config).join(r, cond, "inner").groupBy(*LOOKUP_KEY).agg(
-        F.max("r_rate").alias("rate")).withColumn("rate_type", F.lit("Override"))
-
-
-def budget_rates(keys: DataFrame, rates: DataFrame, as_of, config: WarehouseConfig = DEFAULT_CONFIG,
-                 small: bool | None = None) -> DataFrame:
-    """Departures on or after ``as_of``: the greatest budget rate in force on the
-    creation date, from the this-year, next-year or further-year column."""
-    eligible = _non_base(keys, config).filter(F.col("departure_date") >= date_literal(as_of))
-    r = _bc(_active(rates, "Budget").select(
-        F.col("currency").alias("r_currency"), F.col("valid_from").alias("r_from"),
-        F.col("valid_to").alias("r_to"), "rate_ty", "rate_ny", "rate_fy"), small)
-    cond = (F.col("currency") == F.col("r_currency")) & _within(F.col("created_date"), F.col("r_from"), F.col("r_to"))
-    gap = F.year("departure_date") - F.year("created_date")
-    chosen = F.when(gap == 0, F.col("rate_ty")).when(gap == 1, F.col("rate_ny")).otherwise(F.col("rate_fy"))
-    best = eligible.join(r, cond, "left").groupBy(*LOOKUP_KEY).agg(F.max(chosen).alias("rate"))
-    return best.withColumn("rate_type", F.when(F.col("rate").isNotNull(), F.lit("Budget")))
-
-
-def actual_rates(keys: DataFrame, rates: DataFrame, as_of, config: WarehouseConfig = DEFAULT_CONFIG,
-                 small: bool | None = None) -> DataFrame:
-    """Past departures after the cut-off year: the greatest actual rate in force on the departure date."""
-    eligible = _non_base(keys, config).filter(
-        (F.col("departure_date") < date_literal(as_of)) & (F.year("departure_date") > config.actual_rate_after_year))
-    r = _bc(_active(rates, "Actual").select(
-        F.col("currency").alias("r_currency"), F.col("valid_from").alias("r_from"),
-        F.col("valid_to").alias("r_to"), F.col("rate").alias("r_rate")), small)
-    cond = (F.col("currency") == F.col("r_currency")) & _within(F.col("departure_date"), F.col("r_from"), F.col("r_to"))
-    best = eligible.join(r, cond, "left").groupBy(*LOOKUP_KEY).agg(F.max("r_rate").alias("rate"))
-    return best.withColumn("rate_type", F.when(F.col("rate").isNotNull(), F.lit("Actual")))
-
-
-def spot_rates_on_creation(keys: DataFrame, rates: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG,
-                           small: bool | None = None) -> DataFrame:
-    """The greatest spot rate dated exactly on the creation date."""
-    r = _active(rates, "BOE_Spot").groupBy(
-        F.col("currency").alias("r_currency"), F.col("valid_from").alias("created_date")
-    ).agg(F.max("rate").alias("rate"))
-    r = _bc(r.withColumnRenamed("created_date", "r_date"), small)
-    j = _non_base(keys, config).join(
-        r, (F.col("currency") == F.col("r_currency")) & (F.col("created_date") == F.col("r_date")), "inner")
-    return j.select(*LOOKUP_KEY, "rate").withColumn("rate_type", F.lit("BOE_Spot"))
-
-
-def resolve_keys(keys: DataFrame, rates: DataFrame, as_of, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One rate and rate type per lookup key by the precedence of the module doc."""
-    small = rate_table_is_small(rates)
-    parts = {
-        "base": base_rates(keys, config),
-        "pin": pinned_rates(keys, as_of, config),
-        "override": override_rates(keys, rates, config, small),
-        "budget": budget_rates(keys, rates, as_of, config, small).filter(F.col("rate").isNotNull()),
-        "actual": actual_rates(keys, rates, as_of, config, small).filter(F.col("rate").isNotNull()),
-        "spot": spot_rates_on_creation(keys, rates, config, small),
-    }
-    rank = {"base": 1, "pin": 2, "override": 3, "budget": 4, "actual": 4, "spot": 5}
-    cands = None
-    for name, df in parts.items():
-        df = df.select(*LOOKUP_KEY, "rate", "rate_type", F.lit(rank[name]).alias("_rank"))
-        cands = df if cands is None else cands.unionByName(df)
-    best = cands.groupBy(*LOOKUP_KEY).agg(F.min_by(F.struct("rate", "rate_type"), "_rank").alias("_b"))
-    return null_safe_left_join(keys, best, LOOKUP_KEY).select(
-        *LOOKUP_KEY, F.col("_b.rate").alias("rate"), F.col("_b.rate_type").alias("rate_type"))
 
 
 def rate_table_is_small(rates: DataFrame, max_rows: int = 200_000) -> bool:
@@ -182,11 +128,75 @@ def rate_table_is_small(rates: DataFrame, max_rows: int = 200_000) -> bool:
     return rates.limit(max_rows + 1).count() <= max_rows
 
 
-def null_safe_left_join(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
-    """Join on ``on`` treating NULL keys as equal; the right side's key columns are dropped."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
-    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in on]
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
+CANDIDATES = ("override_rate", "budget_rate", "actual_rate", "spot_rate")
+
+
+def with_rate_candidates(lines: DataFrame, index: RateIndex, currency_col: str = "currency") -> DataFrame:
+    """Lines (with ``created_date`` and ``departure_date``) with the rate of each kind for ``currency_col``.
+
+    Every join finds at most one row, so lines are neither repeated nor grouped."""
+    found = lines.withColumn("_currency", trim_spaces(currency_col))
+
+    def look_up(found: DataFrame, table: DataFrame, on: tuple[str, ...] = (), day: str | None = None) -> DataFrame:
+        table = table.select(*[F.col(c).alias(f"_r_{c}") if c in ("currency", "starts", "ends", *on) else F.col(c) for c in table.columns])
+        matches = F.col("_currency") == F.col("_r_currency")
+        for c in on:
+            matches &= F.col(c) == F.col(f"_r_{c}")
+        if day:
+            matches &= (F.col(day) >= F.col("_r_starts")) & (F.col(day) < F.col("_r_ends"))
+        return found.join(table, matches, "left").drop(*[c for c in table.columns if c.startswith("_r_")])
+
+    def in_force(rule: Column) -> Column:
+        return _within(F.col("departure_date"), rule["travel_start"], rule["travel_end"]) & _within(
+            F.col("created_date"), rule["booking_start"], rule["booking_end"])
+
+    best = []
+    for at, (scope, rules) in enumerate(index.overrides.items()):
+        found = look_up(found, rules.withColumnRenamed("rules", f"_rules_{at}"), scope)
+        best.append(F.array_max(F.transform(F.filter(f"_rules_{at}", in_force), lambda rule: rule["rate"])))
+    found = found.withColumn("override_rate", F.greatest(*best)).drop(*[f"_rules_{at}" for at in range(len(best))])
+    found = look_up(found, index.budget, day="created_date")
+    gap = F.year("departure_date") - F.year("created_date")
+    found = found.withColumn("budget_rate", F.when(gap == 0, F.col("rate_ty")).when(gap == 1, F.col("rate_ny")).otherwise(F.col("rate_fy")))
+    found = look_up(found.drop("rate_ty", "rate_ny", "rate_fy"), index.actual, day="departure_date")
+    return look_up(found, index.spot, ("created_date",))
+
+
+def is_base(config: WarehouseConfig = DEFAULT_CONFIG) -> Column:
+    return F.col("_currency").isin(*config.base_currencies)
+
+
+def is_pinned(as_of, config: WarehouseConfig = DEFAULT_CONFIG) -> Column:
+    pin = config.historical_pin
+    return (F.col("_currency") == pin.currency) & (F.year("departure_date") == pin.departure_year) & (
+        F.col("departure_date") <= date_literal(as_of))
+
+
+def takes_budget(as_of) -> Column:
+    """Departures on or after ``as_of`` take the budget rate in force on the creation date."""
+    return F.col("departure_date") >= date_literal(as_of)
+
+
+def takes_actual(as_of, config: WarehouseConfig = DEFAULT_CONFIG) -> Column:
+    """Past departures after the cut-off year take the actual rate in force on the departure date."""
+    return (F.col("departure_date") < date_literal(as_of)) & (F.year("departure_date") > config.actual_rate_after_year)
+
+
+def attach_rates(lines: DataFrame, index: RateIndex, as_of, currency_col: str = "currency", rate_col: str = "rate",
+                 type_col: str = "rate_type", config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Lines with a resolved rate for ``currency_col``; lines without any get NULL rate and type."""
+    pin = config.historical_pin
+    ranked = (
+        (is_base(config), F.lit(1), config.base_rate_type),
+        (is_pinned(as_of, config), F.lit(pin.rate), pin.rate_type),
+        (F.col("override_rate").isNotNull(), F.col("override_rate"), "Override"),
+        (takes_budget(as_of) & F.col("budget_rate").isNotNull(), F.col("budget_rate"), "Budget"),
+        (takes_actual(as_of, config) & F.col("actual_rate").isNotNull(), F.col("actual_rate"), "Actual"),
+        (F.col("spot_rate").isNotNull(), F.col("spot_rate"), "BOE_Spot"),
+    )
+    first = F.coalesce(*[F.when(applies, F.struct(rate.cast(RATE_TYPE).alias("rate"), F.lit(kind).alias("kind"))) for applies, rate, kind in ranked])
+    found = with_rate_candidates(lines, index, currency_col).withColumn("_found", first)
+    return found.withColumns({rate_col: F.col("_found.rate"), type_col: F.col("_found.kind")}).drop("_found", "_currency", *CANDIDATES)
 
 
 def lines_with_dates(lines: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -195,20 +205,6 @@ def lines_with_dates(lines: DataFrame, bookings: DataFrame) -> DataFrame:
     return lines.join(b, ["order_id", "product_id"], "left")
 
 
-def attach_rates(lines: DataFrame, rates: DataFrame, as_of, currency_col: str = "currency",
-                 rate_col: str = "rate", type_col: str = "rate_type",
-                 config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Lines (with ``created_date`` and ``departure_date``) with a resolved rate
-    for ``currency_col``; lines without any get NULL rate and type."""
-    keys = rate_lookup_keys(lines, currency_col)
-    resolved = resolve_keys(keys, rates, as_of, config).select(
-        F.col("currency").alias("_rk_currency"), *LOOKUP_KEY[1:],
-        F.col("rate").alias(rate_col), F.col("rate_type").alias(type_col))
-    lk = lines.withColumn("_rk_currency", trim_spaces(currency_col))
-    on = ["_rk_currency", "created_date", "departure_date", "product_id", "distributor_id"]
-    return null_safe_left_join(lk, resolved, on).drop("_rk_currency")
-
-
 def base_amounts(lines: DataFrame) -> DataFrame:
     """revenue_bc = amount x rate (x 1 without a rate); cost_bc = cost x supplier
     rate, else x rate, else x 1.  Exact products, rounded half up to 4 places."""
@@ -223,25 +219,8 @@ def base_amounts(lines: DataFrame) -> DataFrame:
 
 def convert_lines(lines: DataFrame, bookings: DataFrame, rates: DataFrame, as_of,
                   config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Lines with sales and supplier rates resolved and base-currency amounts.
-
-    The lookup keys of both currencies are resolved together in one pass, then
-    joined back twice (once per currency role).
-    """
+    """Lines with sales and supplier rates resolved and base-currency amounts."""
     dated = lines_with_dates(lines, bookings) if "created_date" not in lines.columns else lines
-    keys = rate_lookup_keys(dated, "currency").unionByName(rate_lookup_keys(dated, "supplier_currency")).distinct()
-    # the distinct keys feed six rule joins; a reliable checkpoint computes them once
-    checkpoint_root(keys.sparkSession)
-    keys = keys.checkpoint(eager=True)
-    resolved = resolve_keys(keys, rates, as_of, config)
-    on = ["_rk_currency", "created_date", "departure_date", "product_id", "distributor_id"]
-
-    def role(df: DataFrame, currency_col: str, rate_col: str, type_col: str) -> DataFrame:
-        r = resolved.select(F.col("currency").alias("_rk_currency"), *LOOKUP_KEY[1:],
-                            F.col("rate").alias(rate_col), F.col("rate_type").alias(type_col))
-        lk = df.withColumn("_rk_currency", trim_spaces(currency_col))
-        return null_safe_left_join(lk, r, on).drop("_rk_currency")
-
-    out = role(dated, "currency", "rate", "rate_type")
-    out = role(out, "supplier_currency", "supplier_rate", "supplier_rate_type")
-    return base_amounts(out)
+    index = index_rates(rates)
+    out = attach_rates(dated, index, as_of, "currency", "rate", "rate_type", config)
+    return base_amounts(attach_rates(out, index, as_of, "supplier_currency", "supplier_rate", "supplier_rate_type", config))
