@@ -89,8 +89,8 @@ BOOKING_COLUMNS = (
 )
 
 
-#: What the contacts feed adds once and later loads keep.
-LEAD_COLUMNS = ("lead_name", "lead_email")
+#: What side feeds add to a booking.  Later loads keep it, also if the feeds no longer name the order.
+ENRICHED_COLUMNS = ("lead_name", "lead_email", "shop_created_at", "sales_source", "operator_name")
 
 
 def merge_bookings(
@@ -100,12 +100,14 @@ def merge_bookings(
     bookings: DataFrame | None = None,
     config: WarehouseConfig = DEFAULT_CONFIG,
     whole_orders: DataFrame | None = None,
+    last_key: int | None = None,
 ) -> DataFrame:
     """Booking entity from candidates of known agents.
 
     ``staged`` holds the rows of the touched bookings, ``whole_orders`` those of their orders.  Existing bookings take
     the new type, status, dates, version, reference and fiscal year; new ones
-    are inserted with keys after the current maximum in (order, product) order.
+    are inserted with keys after the current maximum in (order, product) order
+    (``last_key``, where ``bookings`` holds some of the entity only).
     """
     cand = booking_candidates(staged)
     cand = cand.join(agents.select("distributor_id", "is_trade"), "distributor_id", "inner")
@@ -123,7 +125,7 @@ def merge_bookings(
                  "client_reference", "fiscal_year", "is_current"]
     updated = update_from(bookings, cand.select(*BOOKING_KEY, *refreshed), BOOKING_KEY,
                           {c: F.col("src_" + c) for c in refreshed})
-    start = max_key(bookings, "booking_key")
+    start = max_key(bookings, "booking_key") if last_key is None else last_key
     new = cand.join(bookings.select(*BOOKING_KEY), BOOKING_KEY, "left_anti")
     new = assign_keys(new, BOOKING_KEY, "booking_key", start_after=start)
     return updated.unionByName(new.select(*BOOKING_COLUMNS), allowMissingColumns=True)
@@ -194,6 +196,14 @@ def override_created_date(bookings: DataFrame, shop_orders: DataFrame) -> DataFr
                        {"created_at": F.col("src_shop_created_at")})
 
 
+def keep_shop_creation(bookings: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """As ``override_created_date``, and remembers the shops' time in ``shop_created_at`` for later loads."""
+    found = bookings.join(earliest_shop_creation(shop_orders).withColumnRenamed("shop_created_at", "_shop"), "order_id", "left")
+    known = F.least("shop_created_at", "_shop") if "shop_created_at" in bookings.columns else F.col("_shop")
+    found = found.withColumn("shop_created_at", known).drop("_shop")
+    return found.withColumn("created_at", F.coalesce("shop_created_at", "created_at"))
+
+
 def call_centre_operators(call_centre: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """One operator per order: the preferred shop's log wins unless it names nobody."""
     per_shop = call_centre.groupBy(F.col("booking_ref"), trim_spaces("shop").alias("shop")).agg(
@@ -215,7 +225,7 @@ def attribute_call_centre(bookings: DataFrame, call_centre: DataFrame,
         if c not in keyed.columns:
             keyed = keyed.withColumn(c, F.lit(None).cast("string"))
     out = update_from(keyed, ops, ["booking_ref"],
-                      {"sales_source": F.col("src_sales_source"), "operator_name": F.col("src_operator_name")})
+                      {"sales_source": F.col("src_sales_source"), "operator_name": F.coalesce("src_operator_name", "operator_name")})
     return out.drop("booking_ref")
 
 

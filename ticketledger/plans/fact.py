@@ -169,10 +169,11 @@ def fact_business_key():
                             F.coalesce(F.col("currency"), F.lit("")), F.col("invoice_type")))
 
 
-def key_fact(rows: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+def key_fact(rows: DataFrame, previous: DataFrame | None = None, last_key: int | None = None) -> DataFrame:
     """Fact rows with the order-product-transaction code, passenger type and a
     dense ``fact_key``: rows already keyed keep their key, new rows get keys after
-    the current maximum in line order."""
+    the current maximum in line order (``last_key``, where ``previous`` holds some of
+    the keyed rows only)."""
     rows = rows.withColumn("_fact_bk", fact_business_key()).withColumn(
         "opt_code", F.concat(F.coalesce(F.col("order_id"), F.lit("")), F.lit("-"),
                              F.coalesce(F.col("product_id").cast("string"), F.lit("")), F.lit("-"),
@@ -182,7 +183,7 @@ def key_fact(rows: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     if previous is not None and "fact_key" in previous.columns:
         known = previous.select(F.col("_fact_bk").alias("_known_bk"), F.col("fact_key"))
         rows = rows.join(known, rows["_fact_bk"] == known["_known_bk"], "left").drop("_known_bk")
-        start = max_key(previous, "fact_key")
+        start = max_key(previous, "fact_key") if last_key is None else last_key
     else:
         rows = rows.withColumn("fact_key", F.lit(None).cast("long"))
     old = rows.filter(F.col("fact_key").isNotNull())

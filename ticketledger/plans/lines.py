@@ -211,9 +211,9 @@ def revise_lines(lines: DataFrame, fresh: DataFrame) -> DataFrame:
     """Refresh stored lines from the lines rebuilt for pending transactions.
 
     A line of the same (transaction code, invoice type) takes the new amount,
-    marker, cost, version, currencies, commission and order time and is queued
-    again; a status change adds the line of the new type, so a revenue line and
-    its refund stay as an offsetting pair.
+    marker, cost, version, currencies and order time and is queued again; a status
+    change adds the line of the new type, so a revenue line and its refund stay as
+    an offsetting pair.  The commission changes on trade lines only (category 4).
     """
     refreshed = ["marker", "amount", "commission", "cost", "currency", "order_time", "version_num",
                  "supplier_currency", "general_tax", "distributor_tax", "category", "is_pending"]
@@ -221,16 +221,19 @@ def revise_lines(lines: DataFrame, fresh: DataFrame) -> DataFrame:
     src = fresh.select(*key, *refreshed)
     from ticketledger.operators.maintenance import insert_missing, update_from
 
-    updated = update_from(lines, src, key, {c: F.col("src_" + c) for c in refreshed})
+    values = {c: F.col("src_" + c) for c in refreshed}
+    values["commission"] = F.when(F.col("category") == 4, F.col("src_commission")).otherwise(F.col("commission"))
+    updated = update_from(lines, src, key, values)
     return insert_missing(updated, fresh, key)
 
 
 def reconcile(staged: DataFrame, annotated: DataFrame, lines: DataFrame) -> DataFrame:
     """Per line kind: staged transactions, those with a line and those rejected."""
     lined_ids = lines.select("transaction_id").distinct().withColumn("_lined", F.lit(True))
-    j = annotated.join(lined_ids, "transaction_id", "left")
+    rejected = line_rejects(annotated).select("transaction_id").distinct().withColumn("_rejected", F.lit(True))
+    j = staged.withColumn("line_kind", line_kind()).join(lined_ids, "transaction_id", "left").join(rejected, "transaction_id", "left")
     return j.groupBy("line_kind").agg(
         F.count(F.lit(1)).alias("staged"),
         F.count_if(F.col("_lined").isNotNull()).alias("lined"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+        F.count_if(F.col("_rejected").isNotNull()).alias("rejected"),
     )

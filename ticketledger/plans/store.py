@@ -50,18 +50,21 @@ class TableStore:
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
              sort_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of table ``name`` and return the written table."""
-        v = self._versions.get(name, 0) + 1
-        self._versions[name] = v
-        path = os.path.join(self.root, name, f"v{v:04d}")
+        path = self.new_version(name)
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         written = self.spark.read.parquet(path)
-        self._written[id(written)] = (f"{name}/v{v:04d}", written)
+        self._written[id(written)] = (f"{name}/v{self._versions[name]:04d}", written)
         return written
 
+    def new_version(self, name: str) -> str:
+        """The folder of the next version of table ``name``, not yet made."""
+        self._versions[name] = self._versions.get(name, 0) + 1
+        return os.path.join(self.root, name, f"v{self._versions[name]:04d}")
+
     def latest(self, name: str) -> DataFrame | None:
         v = self._versions.get(name)
         if not v:
