@@ -25,6 +25,7 @@ from ticketledger.plans import partner_reports as partners
 from ticketledger.plans import rates as fx
 from ticketledger.plans import reports as rep
 from ticketledger.plans import staging as stg
+from ticketledger.plans import trade_reports as trade
 from ticketledger.plans.load import WarehouseState, merged_bookings, run_load
 from ticketledger.plans.sources_union import union_sources as unify_sources
 from ticketledger.plans.store import TableStore
@@ -45,9 +46,10 @@ class Warehouse:
     back; small derived tables stay lazy, their keys pinned by the checkpoint in
     ``assign_keys``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, config=DEFAULT_CONFIG, as_of=AS_OF, until=None):
+    def __init__(self, spark: SparkSession, tables_dir: str, config=DEFAULT_CONFIG, as_of=AS_OF, until=None,
+                 raw: RawTables | None = None):
         self.spark = spark
-        self.raw = RawTables(spark, tables_dir)
+        self.raw = raw or RawTables(spark, tables_dir)
         self.config = config
         self.as_of = as_of
         self.until = until
@@ -147,10 +149,24 @@ class Warehouse:
     @cached_property
     def fact(self) -> DataFrame:
         rows = fct.fact_rows(self.lines, self.commissions, self.bookings, self.channels, self.resellers)
+        rows = fct.name_payment_methods(rows, self.raw.payment_methods)
         rows = fct.key_fact(fct.with_dimension_keys(rows, self.products, self.suppliers, self.agents))
         converted = fx.convert_lines(rows, self.bookings, self.rates, self.as_of, self.config)
         return self.store.save(fct.profit_and_loss(converted), "fact", sort_by=["order_id"])
 
+    @cached_property
+    def settled_fact(self) -> DataFrame:
+        """The fact with manual commission amounts and VAT commissions."""
+        commissions = fct.settled_commissions(self.lines, self.bookings, self.agents, self.raw.commission_overrides)
+        rows = fct.fact_rows(self.lines, commissions, self.bookings)
+        converted = fx.convert_lines(rows, self.bookings, self.rates, self.as_of, self.config)
+        return self.store.save(fct.profit_and_loss(converted), "settled_fact")
+
+    @cached_property
+    def accruals(self) -> DataFrame:
+        """The fact with recognition dates and accrual flags."""
+        return rep.supplier_accruals(self.fact, self.agents, self.as_of, self.config)
+
 
 def _wh(spark, tables_dir) -> Warehouse:
     return Warehouse.for_session(spark, tables_dir)
@@ -312,7 +328,7 @@ def check_constraints(spark, tables_dir):
 
 def booking_status(spark, tables_dir):
     """Booking status from its confirmed and refunded transaction counts."""
-    return bk.booking_status(_wh(spark, tables_dir).staged)
+    return bk.booking_status(_wh(spark, tables_dir).staged).drop("cancelled_at")
 
 
 def package_type(spark, tables_dir):
@@ -589,9 +605,10 @@ def publish_agent_dimension(spark, tables_dir):
 
 
 def publish_dimensions(spark, tables_dir):
-    """All three dimensions after a second publish: members synced, vanished ones inactive."""
+    """All dimensions after a second publish: members synced, vanished ones inactive."""
     _, second = _two_loads(spark, tables_dir)
-    return dims.all_members({"supplier": second.dim_supplier, "product": second.dim_product, "agent": second.dim_agent})
+    return dims.all_members({"supplier": second.dim_supplier, "product": second.dim_product, "agent": second.dim_agent,
+                             "channel": second.dim_channel, "reseller": second.dim_reseller})
 
 
 def load_fact(spark, tables_dir):
@@ -617,15 +634,19 @@ def run_load_job(spark, tables_dir):
     return run_load(raw, None, TableStore(spark, label="run-load"), AS_OF).fact
 
 
+def _second_system(spark, tables_dir) -> RawTables:
+    raw = RawTables(spark, tables_dir)
+    none = {name: getattr(raw, name).filter(F.lit(False)) for name in ORDER_FEEDS}
+    return RawTables(spark, tables_dir, sales_feed=raw.second_feed, **none)
+
+
 def union_sources(spark, tables_dir):
     """The fact of both booking systems, with the system in every business key.
 
     The curated lists cover both systems.  Feeds by order number belong to the first one:
     the same number in the second system means another order.
     """
-    raw = RawTables(spark, tables_dir)
-    none = {name: getattr(raw, name).filter(F.lit(False)) for name in ORDER_FEEDS}
-    systems = {"first": raw, "second": RawTables(spark, tables_dir, sales_feed=raw.second_feed, **none)}
+    systems = {"first": RawTables(spark, tables_dir), "second": _second_system(spark, tables_dir)}
     states = {code: run_load(tables, None, TableStore(spark, label=f"load-{code}"), AS_OF)
               for code, tables in systems.items()}
     return unify_sources(states).fact
@@ -729,3 +750,70 @@ def trading_calendar(spark, tables_dir):
     bookings = bk.override_created_date(wh.bookings, wh.raw.web_shop_orders)
     days = dims.trading_calendar(dims.fiscal_calendar(spark, config=wh.config), bookings, wh.fact, wh.as_of)
     return wh.store.save(days, "dim_date")
+
+
+def sale_details(spark, tables_dir):
+    """List price, payment method, ticket number, merchant, supplier and channel of each sale."""
+    lines = _wh(spark, tables_dir).converted_lines
+    return lines.select("transaction_code", "invoice_type", *fct.SALE_DETAILS)
+
+
+# Planning and settlement ------------------------------------------------------------------
+
+def booking_cancellations(spark, tables_dir):
+    """Cancellation time, notice period and refunded value of every cancelled booking."""
+    wh = _wh(spark, tables_dir)
+    return trade.booking_cancellations(wh.bookings, wh.fact)
+
+
+def booking_pace(spark, tables_dir):
+    """Bookings held for each departure month week by week before it, against the year before."""
+    return trade.booking_pace(_wh(spark, tables_dir).bookings, AS_OF)
+
+
+def channel_sales(spark, tables_dir):
+    """Sales per fiscal year, channel and reseller; also writes both dimensions."""
+    wh = _wh(spark, tables_dir)
+    channels = wh.store.save(dims.publish_plain_dimension(wh.channels, "channel_id"), "dim_channel")
+    resellers = wh.store.save(dims.publish_plain_dimension(wh.resellers, "reseller_id"), "dim_reseller")
+    return trade.channel_sales(wh.fact, channels, resellers)
+
+
+def holiday_demand(spark, tables_dir):
+    """How bank holidays lift visits and revenue against ordinary weeks."""
+    wh = _wh(spark, tables_dir)
+    return trade.holiday_demand(wh.raw.bank_holidays, wh.bookings, wh.fact)
+
+
+def supplier_settlement(spark, tables_dir):
+    """What each supplier is owed per departure month and currency."""
+    wh = _wh(spark, tables_dir)
+    return trade.supplier_settlement(wh.accruals, wh.suppliers)
+
+
+def open_items(spark, tables_dir):
+    """Charges that customers still owe, with their age."""
+    wh = _wh(spark, tables_dir)
+    return trade.open_items(wh.accruals, wh.raw.booking_payments, wh.as_of)
+
+
+def restated_bookings(spark, tables_dir, closed_at=SPLIT_AT):
+    """Bookings of the closed year that later arrivals changed."""
+    then, now = _first_load(spark, tables_dir), _wh(spark, tables_dir)
+    return trade.restated_bookings((then.bookings, then.fact), (now.bookings, now.fact), closed_at.date())
+
+
+def company_accounts(spark, tables_dir):
+    """Monthly profit and loss over both booking systems, after all agent commissions."""
+    second = Warehouse(spark, tables_dir, raw=_second_system(spark, tables_dir))
+    return trade.company_accounts({"sales_feed": _wh(spark, tables_dir).settled_fact, "second_feed": second.settled_fact})
+
+
+def import_log(spark, tables_dir):
+    """The fate of every export row, file by file; fails if a row has none."""
+    wh = _wh(spark, tables_dir)
+    log = wh.store.save(trade.import_log(wh.feed, stg.kept_versions(wh.feed), wh.annotated), "import_log")
+    lost = log.filter("outdated < 0 or current != lined + rejected").first()
+    if lost or log.agg(F.sum("current")).first()[0] != wh.staged.count():
+        raise RuntimeError(f"the import log does not add up: {lost}")
+    return log

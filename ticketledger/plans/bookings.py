@@ -26,7 +26,8 @@ def booking_rows(staged: DataFrame) -> DataFrame:
 
 def booking_status(staged: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Status from confirmed (C) and refunded (R) row counts: Cancelled when R > 0
-    and C is 0 or equals R; Confirmed when C > R; otherwise NA."""
+    and C is 0 or equals R; Confirmed when C > R; otherwise NA.  A cancelled booking
+    was cancelled when its last refund was made."""
     c = F.col("confirmed_rows")
     r = F.col("refunded_rows")
     status = (
@@ -41,9 +42,12 @@ def booking_status(staged: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG)
         .agg(
             F.count_if(F.col("invoice_status") == config.confirmed_status).alias("confirmed_rows"),
             F.count_if(F.col("invoice_status") == config.refund_status).alias("refunded_rows"),
+            F.max(F.when(F.col("invoice_status") == config.refund_status, F.col("transaction_at"))).alias("refunded_at"),
         )
         .withColumn("status", status)
         .withColumn("status_id", ids[F.col("status")].cast("int"))
+        .withColumn("cancelled_at", F.when(F.col("status") == "Cancelled", F.col("refunded_at")))
+        .drop("refunded_at")
     )
 
 
@@ -85,7 +89,7 @@ def booking_candidates(staged: DataFrame) -> DataFrame:
 BOOKING_COLUMNS = (
     "booking_key", "order_id", "product_id", "distributor_id", "booking_type", "status", "status_id",
     "package_type", "created_at", "departure_date", "version_num", "client_reference", "fiscal_year",
-    "is_current",
+    "is_current", "cancelled_at",
 )
 
 
@@ -112,7 +116,7 @@ def merge_bookings(
     cand = booking_candidates(staged)
     cand = cand.join(agents.select("distributor_id", "is_trade"), "distributor_id", "inner")
     cand = (
-        cand.join(booking_status(staged, config).select(*BOOKING_KEY, "status", "status_id"), BOOKING_KEY, "left")
+        cand.join(booking_status(staged, config).select(*BOOKING_KEY, "status", "status_id", "cancelled_at"), BOOKING_KEY, "left")
         .join(package_type(staged, products, config, whole_orders), BOOKING_KEY, "left")
         .withColumn("booking_type", F.when(F.col("is_trade"), F.lit("Trade")).otherwise(F.lit("Direct")))
         .withColumn("fiscal_year", fiscal_year_label("departure_date", config.fiscal_start_month))
@@ -122,7 +126,7 @@ def merge_bookings(
     if bookings is None:
         return assign_keys(cand, BOOKING_KEY, "booking_key").select(*BOOKING_COLUMNS)
     refreshed = ["booking_type", "status", "status_id", "created_at", "departure_date", "version_num",
-                 "client_reference", "fiscal_year", "is_current"]
+                 "client_reference", "fiscal_year", "is_current", "cancelled_at"]
     updated = update_from(bookings, cand.select(*BOOKING_KEY, *refreshed), BOOKING_KEY,
                           {c: F.col("src_" + c) for c in refreshed})
     start = max_key(bookings, "booking_key") if last_key is None else last_key

@@ -56,6 +56,13 @@ def publish_product_dimension(products: DataFrame, product_master: DataFrame,
     return sync_dimension(dim.drop("is_active"), src, ["product_id", "supplier_id"], upd)
 
 
+def publish_plain_dimension(members: DataFrame, business_key: str, dim: DataFrame | None = None) -> DataFrame:
+    """A dimension without curated attributes, such as channels and resellers; members that vanish become inactive."""
+    if dim is None:
+        return members.withColumn("is_active", F.lit(True))
+    return sync_dimension(dim.drop("is_active"), members, [business_key], [c for c in members.columns if c != business_key])
+
+
 AGENT_DIM_INSERT_ONLY = ("external_id", "trade_body_no")
 
 

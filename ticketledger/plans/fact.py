@@ -82,6 +82,12 @@ def settled_commissions(lines: DataFrame, bookings: DataFrame, agents: DataFrame
     return tour.unionByName(vat_commission_lines(lines, bookings, agents), allowMissingColumns=True)
 
 
+def name_payment_methods(rows: DataFrame, payment_methods: DataFrame) -> DataFrame:
+    """The reported name of each payment method; spellings that the list lacks stay as they are."""
+    listed = payment_methods.groupBy(F.col("raw_method").alias("payment_method")).agg(F.min("method").alias("_method"))
+    return rows.join(listed, "payment_method", "left").withColumn("payment_method", F.coalesce("_method", "payment_method")).drop("_method")
+
+
 def fact_rows(lines: DataFrame, commissions: DataFrame, bookings: DataFrame, channels: DataFrame | None = None,
               resellers: DataFrame | None = None) -> DataFrame:
     """Invoice lines plus commission rows, each with its booking's attributes and
@@ -95,7 +101,7 @@ def fact_rows(lines: DataFrame, commissions: DataFrame, bookings: DataFrame, cha
         lines = lines.join(resellers.select("reseller_id", "reseller_key"), "reseller_id", "left")
     b = bookings.select(
         "order_id", "product_id", F.col("booking_key"), F.col("distributor_id").alias("_b_dist"),
-        "booking_type", F.col("status").alias("booking_status"), "package_type",
+        "booking_type", F.col("status").alias("booking_status"), "package_type", "cancelled_at",
         F.to_date("created_at").alias("created_date"), "departure_date", "fiscal_year")
     line_part = lines.join(b, ["order_id", "product_id"], "left").drop("_b_dist")
     comm = commissions.join(b, ["order_id", "product_id"], "left").withColumn(
@@ -131,7 +137,7 @@ def profit_and_loss(fact: DataFrame) -> DataFrame:
         "tax": on(t == "Revenue", s * tax_bc),
         "discounts": on(t == "Discounts", -s * rev),
         "cancelled": on(t == "Refunds", -s * (rev - tax_bc)),
-        "commissions": on(t == "Tour Commissions", -s * rev),
+        "commissions": on(t.isin("Tour Commissions", "VAT Commissions"), -s * rev),
         "product_costs": on(t.isin("Revenue", "Refunds"), s * F.abs(F.coalesce(F.col("cost_bc"), zero))),
         "net_quantity": F.when(F.col("line_kind") == "ticket", s * F.coalesce(F.col("quantity"), F.lit(0)))
         .otherwise(F.lit(0)).cast("int"),
@@ -154,6 +160,11 @@ def booking_revenue(fact: DataFrame, *key: str) -> DataFrame:
     return lines.groupBy(*key).agg(net.cast("decimal(38,4)").alias("revenue"))
 
 
+#: What the fact tells about each sale, beside its amounts.
+SALE_DETAILS = ("list_price", "list_price_bc", "ticket_type", "passenger_type", "channel_key", "ticket_number", "merchant",
+                "actual_supplier", "payment_reference", "payment_method")
+
+
 def passenger_type(c="product_type"):
     col = F.col(c) if isinstance(c, str) else c
     return F.when(col == "Adult", F.lit("Adult")).when(col == "Child", F.lit("Child")).otherwise(F.lit("Other"))
@@ -178,7 +189,7 @@ def key_fact(rows: DataFrame, previous: DataFrame | None = None, last_key: int |
         "opt_code", F.concat(F.coalesce(F.col("order_id"), F.lit("")), F.lit("-"),
                              F.coalesce(F.col("product_id").cast("string"), F.lit("")), F.lit("-"),
                              F.coalesce(F.col("transaction_code"), F.lit("")))
-    ).withColumn("passenger_type", passenger_type())
+    ).withColumn("passenger_type", passenger_type()).withColumn("ticket_type", F.col("product_type"))
     start = 0
     if previous is not None and "fact_key" in previous.columns:
         known = previous.select(F.col("_fact_bk").alias("_known_bk"), F.col("fact_key"))

@@ -24,6 +24,11 @@ LINE_EXTRA_COLUMNS = (
     "transaction_id", "line_kind", "version_num", "supplier_currency", "general_tax",
     "distributor_tax", "product_type", "channel_id", "reseller_id", "is_pending",
 )
+# What only the line of a ticket tells, by the staged column that says it.
+TICKET_DETAILS = {
+    "ticket_number": "ticket_number", "merchant": "merchant", "actual_supplier": "flag_value",
+    "payment_reference": "payment_reference", "payment_method": "payment_method",
+}
 
 
 def invoice_status_seed(spark) -> DataFrame:
@@ -116,7 +121,8 @@ def _shared_line_columns(t: DataFrame, config: WarehouseConfig) -> DataFrame:
         "transaction_id", "line_kind",
         version_number("version").alias("version_num"),
         "supplier_currency", "general_tax", "distributor_tax", "product_type", "channel_id", "reseller_id",
-        "is_pending",
+        "is_pending", "list_price",
+        *[F.when(F.col("line_kind") == "ticket", F.col(staged)).alias(name) for name, staged in TICKET_DETAILS.items()],
     )
 
 

@@ -65,6 +65,8 @@ class WarehouseState:
     dim_supplier: DataFrame | None = None
     dim_product: DataFrame | None = None
     dim_agent: DataFrame | None = None
+    dim_channel: DataFrame | None = None
+    dim_reseller: DataFrame | None = None
     fact: DataFrame | None = None
     fact_rows: DataFrame | None = None
     batch_pending: DataFrame | None = None
@@ -186,6 +188,7 @@ def build_fact(state: WarehouseState, raw: RawTables, store: TableStore, config:
     else:
         commissions = fct.commission_lines(lines, merged_bookings, state.agents)
     rebuilt = fct.fact_rows(lines, commissions, merged_bookings, state.channels, state.resellers)
+    rebuilt = fct.name_payment_methods(rebuilt, raw.payment_methods)
     rebuilt = fct.with_dimension_keys(rebuilt, state.products, state.suppliers, state.agents)
     if stored is None:
         keyed = BucketedTable.create(store, fct.key_fact(rebuilt, state.extras.get("keyed_rows")), "fact_rows", ["order_id"])
@@ -203,7 +206,10 @@ def build_fact(state: WarehouseState, raw: RawTables, store: TableStore, config:
     d_prod = store.save(dims.publish_product_dimension(state.products, raw.product_master, state.dim_product),
                         "dim_product")
     d_agent = store.save(dims.publish_agent_dimension(state.agents, raw.agent_master, state.dim_agent), "dim_agent")
-    return replace(state.with_buckets(keyed), rates=rates, fact=fact, dim_supplier=d_sup, dim_product=d_prod, dim_agent=d_agent)
+    d_chan = store.save(dims.publish_plain_dimension(state.channels, "channel_id", state.dim_channel), "dim_channel")
+    d_res = store.save(dims.publish_plain_dimension(state.resellers, "reseller_id", state.dim_reseller), "dim_reseller")
+    return replace(state.with_buckets(keyed), rates=rates, fact=fact, dim_supplier=d_sup, dim_product=d_prod, dim_agent=d_agent,
+                   dim_channel=d_chan, dim_reseller=d_res)
 
 
 def check_complete(state: WarehouseState) -> None:
@@ -247,7 +253,7 @@ def reload(raw: RawTables, state: WarehouseState, store: TableStore, as_of: dt.d
 
 
 STATE_TABLES = ("staged", "suppliers", "products", "agents", "channels", "resellers", "bookings", "lines", "rejects",
-                "rates", "dim_supplier", "dim_product", "dim_agent", "fact", "fact_rows")
+                "rates", "dim_supplier", "dim_product", "dim_agent", "dim_channel", "dim_reseller", "fact", "fact_rows")
 
 
 def commit_state(state: WarehouseState, store: TableStore, tag: int) -> None:

@@ -206,12 +206,15 @@ def lines_with_dates(lines: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def base_amounts(lines: DataFrame) -> DataFrame:
-    """revenue_bc = amount x rate (x 1 without a rate); cost_bc = cost x supplier
-    rate, else x rate, else x 1.  Exact products, rounded half up to 4 places."""
+    """revenue_bc = amount x rate (x 1 without a rate), and so list_price_bc where lines
+    have a list price; cost_bc = cost x supplier rate, else x rate, else x 1.  Exact
+    products, rounded half up to 4 places."""
     one = F.lit(1).cast("decimal(18,6)")
     rate = F.coalesce(F.col("rate").cast("decimal(18,6)"), one)
     cost_rate = F.coalesce(F.col("supplier_rate").cast("decimal(18,6)"), F.col("rate").cast("decimal(18,6)"), one)
+    listed = {"list_price_bc": F.round(F.col("list_price") * rate, 4).cast("decimal(19,4)")} if "list_price" in lines.columns else {}
     return lines.withColumns({
+        **listed,
         "revenue_bc": F.round(F.col("amount") * rate, 4).cast("decimal(19,4)"),
         "cost_bc": F.round(F.col("cost") * cost_rate, 4).cast("decimal(19,4)"),
     })

@@ -76,7 +76,7 @@ STAGED_COLUMNS = (
 # Further staged attributes used by the entity jobs.
 STAGED_EXTRA_COLUMNS = (
     "client_reference", "channel_type", "channel_name", "reseller_name", "net_sale_price",
-    "net_supplier_price", "flag_name", "flag_value",
+    "net_supplier_price", "flag_name", "flag_value", "ticket_number", "merchant", "payment_reference", "payment_method",
 )
 
 
@@ -177,6 +177,10 @@ def cleanse_columns(raw: DataFrame, *further: Column) -> DataFrame:
         amounts["net_supplier_price"],
         blank_to_null("flag_name").alias("flag_name"),
         blank_to_null("flag_value").alias("flag_value"),
+        blank_to_null("pass_no").alias("ticket_number"),
+        blank_to_null("market_merchant_name").alias("merchant"),
+        blank_to_null("psp_reference").alias("payment_reference"),
+        blank_to_null("retail_payment_method").alias("payment_method"),
         *further,
     )
 
@@ -197,7 +201,8 @@ STAGED_SOURCE_COLUMNS = (
     "invoice_status", "list_price", "sale_price", "net_sale_price", "net_distributor_fee", "net_reseller_fee",
     "net_supplier_price", "general_tax", "distributor_tax", "local_currency_price", "supplier_name",
     "distributor_name", "channel_id", "reseller_id", "insert_date", "file_name", "client_reference_no",
-    "channel_type", "channel_name", "reseller_name", "flag_name", "flag_value",
+    "channel_type", "channel_name", "reseller_name", "flag_name", "flag_value", "pass_no", "market_merchant_name",
+    "psp_reference", "retail_payment_method",
 )
 
 
@@ -213,6 +218,12 @@ def stage_batch(batch: DataFrame) -> DataFrame:
     return cleanse_columns(top).withColumn("is_pending", F.lit(True))
 
 
+def kept_versions(raw: DataFrame) -> DataFrame:
+    """For each transaction the file, as delivered, of the row that staging keeps."""
+    narrow = raw.select(*STAGED_SOURCE_COLUMNS, "is_replaced", "manually_deleted")
+    return latest_version(narrow, ["file_name"], with_count=False)
+
+
 def transaction_history(raw: DataFrame) -> DataFrame:
     """Every state (status, price and currency) that a transaction went through, with its validity period.
 

@@ -26,6 +26,8 @@ RAW_TABLES = (
     "supplier_master",
     "fx_rate_list",
     "spot_rates",
+    "payment_methods",
+    "bank_holidays",
 )
 
 
