@@ -58,7 +58,8 @@ def booking_pace(bookings: DataFrame, as_of: dt.date) -> DataFrame:
         return F.ceil(F.datediff(month, F.to_date(moment)) / 7)
 
     cancelled = F.col("status").eqNullSafe(CANCELLED)
-    runs = bookings.filter(~cancelled | F.col("cancelled_at").isNotNull()).select(
+    dated = F.col("created_at").isNotNull() & (~cancelled | F.col("cancelled_at").isNotNull())
+    runs = bookings.filter(dated).select(
         month.alias("month"), F.when(cancelled, F.greatest(weeks_until("cancelled_at"), F.lit(0))).otherwise(0).alias("first"),
         F.least(weeks_until("created_at") - 1, F.lit(WEEKS)).alias("last"))
     held = runs.filter("first <= last").groupBy("month", "first", "last").count()
