@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketledger.plans import staging as stg
-from ticketledger.plans.load import check_complete, reload, run_load
+from ticketledger.plans.load import check_complete, reload, restore_state, run_load
 from ticketledger.streaming.loads import IncrementalLoadSink
 from ticketledger.plans.store import TableStore
 from ticketledger.sources.tables import ORDER_FEEDS, RawTables
@@ -86,15 +86,19 @@ def test_batches_out_of_arrival_order_lose_no_transaction(spark, loads, data_roo
     feed = raw.sales_feed
     days = F.date_format("insert_date", "yyyyMMdd")
     parts = [feed.filter(days >= "20250601"), feed.filter(days < "20240301"), feed.filter((days >= "20240301") & (days < "20250601"))]
-    folder = str(tmp_path / "warehouse")
+    folder, facts = str(tmp_path / "warehouse"), []
     for batch, part in enumerate(parts):
         # A new sink each time, as after a restart, and a manifest that a crash left without data.
         (tmp_path / "warehouse" / "_state" / f"t{batch:08d}-broken").mkdir(parents=True)
         sink = IncrementalLoadSink(spark, os.path.join(data_root, "sf0.001"), folder, AS_OF)
         sink(part, batch)
+        facts.append(_rows(sink.state.fact))
     staged = {r[0] for r in sink.state.staged.select("transaction_id").collect()}
     assert staged == {r[0] for r in one_shot.staged.select("transaction_id").collect()}
     assert sink.state.cursor == one_shot.cursor
+    for batch, fact in enumerate(facts):
+        earlier, tag = restore_state(sink.store, batch)
+        assert tag == batch and _rows(earlier.fact) == fact and earlier.staged.count() == earlier.buckets["staged"].rows().count()
 
 
 def test_later_load_keeps_stored_lead_names(loads):

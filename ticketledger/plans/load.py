@@ -275,10 +275,16 @@ def commit_state(state: WarehouseState, store: TableStore, tag: int) -> None:
         store.path(f"_state/t{tag:08d}-{uuid.uuid4().hex[:8]}"))
 
 
-def restore_state(store: TableStore) -> tuple[WarehouseState, int] | None:
-    """The latest complete state recorded in ``store`` and its tag, or ``None``."""
+def restore_state(store: TableStore, as_of: int | None = None) -> tuple[WarehouseState, int] | None:
+    """The latest complete state recorded in ``store`` and its tag, or ``None``.
+
+    ``as_of`` brings back the whole warehouse as the load with this tag left it: no load changes
+    the files of an earlier one.
+    """
     tags = [t for t in list_dirs(store.spark, store.path("_state"))
             if t.startswith("t") and path_exists(store.spark, store.path(f"_state/{t}/_SUCCESS"))]
+    if as_of is not None:
+        tags = [t for t in tags if int(t[1:9]) <= as_of]
     if not tags:
         return None
     tag = tags[-1]
