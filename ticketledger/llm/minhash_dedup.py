@@ -27,8 +27,9 @@ from ticketledger.llm.words import mix, window_hashes
 BITS = 2
 #: How many standard deviations an estimate may lie below the limit before the pair is given up.
 DEVIATIONS = 5
-#: Word runs that one task compares; a larger block is dealt to several, each with these hubs.
+#: Word runs and sets that one task compares; a larger block is dealt to several, each with these hubs.
 PART_SHINGLES = 500_000
+PART_SETS = 256
 HUBS = 4
 ROWS_AT_ONCE = 500
 
@@ -210,7 +211,7 @@ def minhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     members = written(_blocks(classes).join(classes.drop("bands"), "class"), "members").withColumn("hashed", F.xxhash64("least"))
     wanted = slim.sparkSession.sparkContext.broadcast(slot_flags(members, F.col("hashed")))
     sets = slim.select(F.xxhash64("key").alias("hashed"), "text").mapInArrow(_sets(n, wanted), "hashed long, class binary, shingles binary")
-    parts = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
+    parts = members.groupBy("block").agg(F.ceil(F.greatest(F.sum("n_shingles") / PART_SHINGLES, F.count("*") / PART_SETS)).alias("parts"))
     members = members.join(written(parts, "parts"), "block").select("block", "class", "bits", "hashed", "parts")
     full = written(sets.join(members, ["hashed", "class"]).dropDuplicates(["class"]).drop("hashed"), "sets")
 
