@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,13 +78,31 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        new = list({word for words in split for word in words if word not in self.words})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        found = [self._joined(words) for words in split]
+        unknown = [at for at, ids in enumerate(found) if ids is None]
+        if unknown:
+            new = list(set().union(*(split[at] for at in unknown)) - self.words.keys())
+            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.words[word] = np.array(encoding.ids, "<u4").tobytes()
+            for at in unknown:
+                found[at] = self._joined(split[at])
+        return found
+
+    def _joined(self, words: list[str]) -> bytes | None:
+        """The ids of all words, or None if one is not known yet."""
+        try:
+            return b"".join(map(self.words.__getitem__, words))
+        except KeyError:
+            return None
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, so that they share the words it knows."""
+    return WordTokenizer(definition)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -98,7 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, pack = WordTokenizer(definition.value), zstandard.ZstdCompressor(level=1).compress
+        tokenizer, pack = _tokenizer(definition.value), zstandard.ZstdCompressor(level=1).compress
         keys, counts, entries, frames = [], [], [], []
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
