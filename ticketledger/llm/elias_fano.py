@@ -30,6 +30,18 @@ def encode(keys: np.ndarray) -> dict[str, np.ndarray]:
     return {"shape": np.array([count, width, top], np.uint64), "low": _pack(keys, width), "high": words, "gaps": gaps.astype(np.uint32 if gaps[-1] < 2**32 else np.uint64)}
 
 
+def _nth_one(bits: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Where each word's one bit with ``rank`` ones before it lies."""
+    place = np.zeros(len(bits), np.int64)
+    for half in (32, 16, 8, 4, 2, 1):
+        low = bits & np.uint64((1 << half) - 1)
+        held = np.bitwise_count(low).astype(np.int64)
+        later = rank >= held
+        rank, place = rank - held * later, place + half * later
+        bits = np.where(later, bits >> np.uint64(half), low)
+    return place
+
+
 class EliasFano:
     """A sequence made by ``encode``; its arrays may be mapped files."""
 
@@ -46,15 +58,14 @@ class EliasFano:
     def _keys_through(self, value: np.ndarray) -> np.ndarray:
         """How many keys have at most this high part: the marks before the gap that closes it."""
         word = np.searchsorted(self.gaps, value.astype(self.gaps.dtype), "right") - 1
-        rank, bits = value - self.gaps[word].astype(np.int64), ~self.high[word]
-        place = np.zeros(len(value), np.int64)
-        for half in (32, 16, 8, 4, 2, 1):
-            low = bits & np.uint64((1 << half) - 1)
-            held = np.bitwise_count(low).astype(np.int64)
-            later = rank >= held
-            rank, place = rank - held * later, place + half * later
-            bits = np.where(later, bits >> np.uint64(half), low)
-        return word * 64 + place - value
+        return word * 64 + _nth_one(~self.high[word], value - self.gaps[word].astype(np.int64)) - value
+
+    def get(self, at: np.ndarray) -> np.ndarray:
+        """The keys at these positions."""
+        marks = np.arange(len(self.gaps)) * 64 - self.gaps.astype(np.int64)
+        word = np.searchsorted(marks, at, "right") - 1
+        high = word * 64 + _nth_one(self.high[word], at - marks[word]) - at
+        return (high.astype(np.uint64) << self.width) | self._low(at)
 
     def successor(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first key that is not smaller, and whether it is equal."""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import json
 import os
-import tempfile
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -31,17 +31,19 @@ def write_file(folder: str, label: str, parts: list[bytes | memoryview]) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """A file of the shared folder, open for reading at any place."""
+    system, inner = place(path)
+    return system.open_input_file(inner)
+
+
 def map_file(path: str) -> np.ndarray:
-    """A file's bytes, mapped into memory; a file of a remote store is first copied to this machine."""
+    """A file's bytes, mapped into memory; a file of a remote store is read into it."""
     system, inner = place(path)
-    if not isinstance(system, fs.LocalFileSystem):
-        local = os.path.join(tempfile.gettempdir(), os.path.basename(inner))
-        if not os.path.exists(local):
-            partial = f"{local}-{uuid.uuid4().hex}"
-            fs.copy_files(inner, partial, source_filesystem=system, destination_filesystem=fs.LocalFileSystem())
-            os.replace(partial, local)
-        inner = local
-    return np.memmap(inner, np.uint8, "r") if os.path.getsize(inner) else np.zeros(0, np.uint8)
+    if isinstance(system, fs.LocalFileSystem):
+        return np.memmap(inner, np.uint8, "r")
+    with system.open_input_file(inner) as source:
+        return np.frombuffer(source.read_buffer(), np.uint8)
 
 
 def write_arrays(folder: str, label: str, arrays: dict[str, np.ndarray]) -> str:

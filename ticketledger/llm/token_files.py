@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketledger.llm.shared_files import map_file, write_file
+from ticketledger.llm.shared_files import open_file, write_file
 from ticketledger.llm.tables import written
 
 SKIPPABLE_MAGIC = 0x184D2A5E
@@ -48,17 +48,18 @@ class FrameReader:
     """Random access to the frames of one file."""
 
     def __init__(self, path: str) -> None:
-        self.data = map_file(path)
-        count, _, magic = FOOTER.unpack(self.data[-FOOTER.size :].tobytes())
+        self.file = open_file(path)
+        end = self.file.size() - FOOTER.size
+        count, _, magic = FOOTER.unpack(self.file.read_at(FOOTER.size, end))
         if magic != SEEKABLE_MAGIC:
             raise ValueError(f"{path} has no seek table")
-        self.entries = np.frombuffer(self.data[-FOOTER.size - count * ENTRY.itemsize : -FOOTER.size].tobytes(), ENTRY)
+        self.entries = np.frombuffer(self.file.read_at(count * ENTRY.itemsize, end - count * ENTRY.itemsize), ENTRY)
         self.starts = np.concatenate([[0], np.cumsum(self.entries["packed"], dtype=np.int64)])
         self.unpack = zstandard.ZstdDecompressor().decompress
 
     def __getitem__(self, frame: int) -> bytes:
         """The content of one frame; raises ValueError if it is damaged."""
-        packed = self.data[self.starts[frame] : self.starts[frame + 1]].tobytes()
+        packed = self.file.read_at(int(self.entries["packed"][frame]), int(self.starts[frame]))
         try:
             data = self.unpack(packed, max_output_size=int(self.entries["size"][frame]) or 1)
         except zstandard.ZstdError as error:
