@@ -3,9 +3,9 @@
 Every document gets a few structure measures.  Two fixed rules reject texts that
 are too short or mostly repeat themselves.  All other limits are learnt: a
 mergeable quantile sketch of each measure per language and source gives the
-group's usual range, and a document far outside of it is rejected.  Small groups are
-judged by the range of their language, or of the whole table, and no group's limit lies
-far above that: otherwise a single bad document, or a source full of them, would pass.
+group's usual range, and a document far outside of it is rejected.  The smaller a group, the
+more the limit of its language counts, and for a small language that of the whole table.  No source's limit
+lies far above that of its language: otherwise a source full of bad documents would pass.
 """
 
 from __future__ import annotations
@@ -27,19 +27,19 @@ ROWS_AT_ONCE = 500
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_shouted")
 _SCHEMA = ", ".join(f"{name} long" for name in MEASURES)
 
-#: Measures that are judged against the group, with the least limit that a group can have.
-#: A group without any spread would otherwise reject whatever differs at all.
+#: Measures that are judged against the group.  Each can lie this much above the group's usual range, however alike
+#: its documents are: so many occurrences in a document of median size, or characters for a mean word.
 RATIOS = {
-    "symbol_share": 0.02,
-    "dup_line_share": 0.4,
-    "repeat_share": 0.4,
-    "shouted_share": 0.3,
-    "mean_word_chars": 12.0,
+    "symbol_share": (16, "word_chars"),
+    "dup_line_share": (4, "n_lines"),
+    "repeat_share": (100, "n_words"),
+    "shouted_share": (3, "n_lines"),
+    "mean_word_chars": (2, None),
 }
 
-#: Documents that a group needs for limits of its own.
-GROUP_ROWS = 100
-#: How many times the limit of the next larger group a limit can be.
+#: Documents that make a group's own limit count as much as that of the next larger group.
+EVEN_ROWS = 20
+#: How many times the limit of its language the limit of a source can be.
 ABOVE_PARENT = 1.5
 
 
@@ -121,33 +121,42 @@ def adaptive_limits(measured: DataFrame, groups: list[str], middle: float = 0.5,
     """One row per group with an upper limit for each ratio.
 
     The limit lies ``reach`` times the distance between the ``middle`` and the ``high``
-    quantile above the latter.  The same is done without the last of ``groups``, without the
-    last two and so on up to the whole table; a group of under ``GROUP_ROWS`` documents takes
-    the limit of the next larger one, any other has ``ABOVE_PARENT`` times that at most.
+    quantile above the latter, or the distance that ``RATIOS`` gives if that is more.  The same is done without
+    the last of ``groups``, without the last two and so on up to the whole table.  A group's limit is a mean of
+    its own and that of the next larger group; with more documents, its own weighs more.  Below the first of
+    ``groups``, it is at most ``ABOVE_PARENT`` times the limit above.
     Sketches are built per map task and merged, so a group of any size costs each task a few
     kilobytes.
     """
-    sketches = measured.rollup(*groups).agg(F.grouping_id().alias("left_out"), F.count("*").alias("n_docs"), *(F.kll_sketch_agg_double(name).alias(name) for name in RATIOS))
+    sizes = sorted({size for _, size in RATIOS.values() if size})
+    sketches = measured.rollup(*groups).agg(
+        F.grouping_id().alias("left_out"), F.count("*").alias("n_docs"), *(F.kll_sketch_agg_double(F.col(name).cast("double")).alias(name) for name in [*RATIOS, *sizes])
+    )
+
+    def quantile(name: str, at: float) -> Column:
+        return F.kll_sketch_get_quantile_double(F.col(name), F.lit(at))
+
     limits = []
-    for name, least in RATIOS.items():
-        low, top = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (middle, high))
-        limits.append(F.greatest(top + reach * (top - low), F.lit(least)).alias(f"{name}_limit"))
+    for name, (count, size) in RATIOS.items():
+        least = F.lit(count) / F.greatest(quantile(size, 0.5), F.lit(1.0)) if size else F.lit(float(count))
+        top = quantile(name, high)
+        limits.append((top + F.greatest(reach * (top - quantile(name, middle)), least)).alias(f"{name}_limit"))
     levels = written(sketches.select(*groups, "left_out", "n_docs", *limits), "group-limits")
 
     def level(depth: int) -> DataFrame:
         return levels.where(F.col("left_out") == 2 ** (len(groups) - depth) - 1)
 
     names = [f"{name}_limit" for name in RATIOS]
+    own_weight = F.col("n_docs") / (F.col("n_docs") + EVEN_ROWS)
     settled = level(0).select(*names)
     for depth in range(1, len(groups) + 1):
         above = settled.withColumnsRenamed({name: f"parent_{name}" for name in settled.columns})
         same = [F.col(group).eqNullSafe(F.col(f"parent_{group}")) for group in groups[: depth - 1]]
         joined = level(depth).join(above, same) if same else level(depth).crossJoin(above)
-        own = [
-            F.when(F.col("n_docs") < GROUP_ROWS, F.col(f"parent_{name}")).otherwise(F.least(name, ABOVE_PARENT * F.col(f"parent_{name}"))).alias(name)
-            for name in names
-        ]
-        settled = joined.select(*groups[:depth], *own)
+        blended = {name: own_weight * F.col(name) + (1 - own_weight) * F.col(f"parent_{name}") for name in names}
+        if depth > 1:
+            blended = {name: F.least(limit, ABOVE_PARENT * F.col(f"parent_{name}")) for name, limit in blended.items()}
+        settled = joined.select(*groups[:depth], *(limit.alias(name) for name, limit in blended.items()))
     return settled
 
 
