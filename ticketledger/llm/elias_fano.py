@@ -6,6 +6,8 @@ import numpy as np
 
 _ONE = np.uint64(1)
 _WORD = np.uint64(64)
+#: For each byte, the places of its one bits, lowest first.
+_ONES = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable")
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -33,13 +35,13 @@ def encode(keys: np.ndarray) -> dict[str, np.ndarray]:
 def _nth_one(bits: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Where each word's one bit with ``rank`` ones before it lies."""
     place = np.zeros(len(bits), np.int64)
-    for half in (32, 16, 8, 4, 2, 1):
+    for half in (32, 16, 8):
         low = bits & np.uint64((1 << half) - 1)
         held = np.bitwise_count(low).astype(np.int64)
         later = rank >= held
         rank, place = rank - held * later, place + half * later
         bits = np.where(later, bits >> np.uint64(half), low)
-    return place
+    return place + _ONES[(bits & np.uint64(255)).astype(np.int64), np.minimum(rank, 7)]
 
 
 class EliasFano:

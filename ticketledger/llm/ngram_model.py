@@ -40,6 +40,7 @@ OPEN_FILES = 64
 ROWS_AT_ONCE = 2000
 #: Above all hashes of words.
 ALL_WORDS = 1 << 63
+ALL_KEYS = (1 << 64) - 1
 COUNTED = "part int, keys binary, counts binary"
 
 
@@ -99,6 +100,16 @@ def _starts_of_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
+def _sorted_runs(context: np.ndarray, word: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by context and word (all below ``width``), where in it new n-grams start, and each place's run."""
+    if len(context) and (int(context.max()) + 1) * width <= 1 << 64:
+        keys = context * np.uint64(width & ALL_KEYS) + word
+        order = np.argsort(keys)
+        return order, *_starts_of_runs(keys[order])
+    order = np.lexsort((word, context))
+    return order, *_starts_of_runs(context[order], word[order])
+
+
 @dataclass
 class Level:
     """The n-grams of one order.  File i starts with the context ``contexts[i]`` and the word ``words[i]``.
@@ -131,20 +142,18 @@ class Level:
 
     def find(self, context: np.ndarray, word: np.ndarray, *fields: str) -> tuple[np.ndarray, ...]:
         """Positions of the n-grams (-1: not there), and their values of the named arrays (0: not there)."""
-        part, key = self.keys(context, word)
-        order = np.lexsort((key, part))
-        first, run = _starts_of_runs(part[order], key[order])
-        asked = order[first]
-        cuts = np.searchsorted(part[asked], np.arange(len(self.contexts) + 1))
-        out = [np.full(len(asked), -1), *(np.zeros(len(asked), np.int64) for _ in fields)]
+        order, first, run = _sorted_runs(context, word, self.width)
+        context, word = context[order[first]], word[order[first]]
+        cuts = np.searchsorted(self.keys(context, word)[0], np.arange(len(self.contexts) + 1))
+        out = [np.full(len(first), -1), *(np.zeros(len(first), np.int64) for _ in fields)]
         for i, path in self.paths.items():
-            mine = asked[cuts[i] : cuts[i + 1]]
-            if len(mine):
-                at = _open(path).find(context[mine] - self.contexts[i], word[mine])
+            start, end = cuts[i], cuts[i + 1]
+            if start < end:
+                at = _open(path).find(context[start:end] - self.contexts[i], word[start:end])
                 found = np.flatnonzero(at >= 0)
-                out[0][cuts[i] + found] = at[found] + self.starts[i]
+                out[0][start + found] = at[found] + self.starts[i]
                 for values, name in zip(out[1:], fields):
-                    values[cuts[i] + found] = (_open_shares(self.shares[i]) if name == "share" else _open(path).counts)[at[found]]
+                    values[start + found] = (_open_shares(self.shares[i]) if name == "share" else _open(path).counts)[at[found]]
         back = np.empty(len(order), np.int64)
         back[order] = run
         return tuple(values[back] for values in out)
@@ -221,11 +230,10 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def _sum_equal(part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.lexsort((keys, part))
-    part, keys = part[order], keys[order]
-    first, _ = _starts_of_runs(part, keys)
-    return part[first], keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+def _sum_equal(context: np.ndarray, word: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams in order, and the sums of their counts."""
+    order, first, _ = _sorted_runs(context, word, width)
+    return context[order[first]], word[order[first]], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def _count_ngrams(texts: DataFrame, ngrams_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], level: Level) -> DataFrame:
@@ -235,7 +243,8 @@ def _count_ngrams(texts: DataFrame, ngrams_of: Callable[[np.ndarray, np.ndarray]
     """
 
     def pack(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        part, keys, counts = _sum_equal(*map(np.concatenate, zip(*held)))
+        context, word, counts = _sum_equal(*map(np.concatenate, zip(*held)), level.width)
+        part, keys = level.keys(context, word)
         first, _ = _starts_of_runs(part)
         bounds = list(zip(first, [*first[1:], len(part)]))
         columns = [pa.array(part[first], pa.int32()), pa.array([_pack(keys[a:b]) for a, b in bounds], pa.binary()), pa.array([counts[a:b].astype("<u4").tobytes() for a, b in bounds], pa.binary())]
@@ -245,9 +254,9 @@ def _count_ngrams(texts: DataFrame, ngrams_of: Callable[[np.ndarray, np.ndarray]
         held = []
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                part, keys = level.keys(*ngrams_of(*text_tokens(whole.column(0).slice(at, ROWS_AT_ONCE))))
-                held.append(_sum_equal(part, keys, np.ones(len(keys), np.int64)))
-                if sum(len(keys) for _, keys, _ in held) > HELD_KEYS:
+                context, word = ngrams_of(*text_tokens(whole.column(0).slice(at, ROWS_AT_ONCE)))
+                held.append(_sum_equal(context, word, np.ones(len(word), np.int64), level.width))
+                if sum(len(counts) for *_, counts in held) > HELD_KEYS:
                     yield pack(held)
                     held = []
         if held:
@@ -273,7 +282,7 @@ def _write_level(counted: DataFrame, level: Level, above: Level | None, folder:
             part = rows.column("part")[0].as_py()
             keys = np.concatenate([_unpack(x.as_py()) for x in rows.column("keys")])
             counts = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in rows.column("counts")]).astype(np.int64)
-            _, keys, counts = _sum_equal(np.zeros(len(keys), np.int8), keys, counts)
+            _, keys, counts = _sum_equal(np.zeros(len(keys), np.uint64), keys, counts, ALL_KEYS + 1)
             context, word = np.divmod(keys, np.uint64(level.width))
             once, total = np.zeros(kinds), np.zeros(kinds)
             if above:
