@@ -215,7 +215,9 @@ def _with_column(batches: Iterator[pa.RecordBatch], compute, name: str) -> Itera
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with its text column replaced by ``token_ids``; a null text has none.
+    """``docs`` with its text column replaced by ``token_ids`` as the last one; a null text has none.
+
+    All other columns and rows stay, but for a column of that name.
 
     ``ranks_path`` is read by the driver; the vocabulary, of fixed size, is sent to the executors.
     """
@@ -235,11 +237,14 @@ def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> Da
     names = [f"c{i}" for i in range(len(rest))]
     slim = docs.select(*(docs[field.name].alias(name) for field, name in zip(rest, names)), docs[text].alias("text"))
     schema = ", ".join([*(f"{name} {field.dataType.simpleString()}" for field, name in zip(rest, names)), "token_ids array<int>"])
-    return slim.mapInArrow(encode, schema).withColumnsRenamed({name: field.name for field, name in zip(rest, names)})
+    return slim.mapInArrow(encode, schema).toDF(*(field.name for field in rest), "token_ids")
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """``encoded`` with the bytes of its ``token_ids`` as last column ``decoded``; null ids give no bytes."""
+    """``encoded`` with the bytes of its ``token_ids`` as last column ``decoded``; null ids give no bytes.
+
+    All other columns and rows stay, but for a column of that name.
+    """
     tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in read_ranks(ranks_path).items()})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +256,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
         return _with_column(batches, bytes_of, "decoded")
 
-    ids = encoded.withColumn("decoded", encoded["token_ids"])
-    names = {name: f"c{i}" for i, name in enumerate(ids.columns[:-1])}
-    schema = ", ".join([*(f"{names[f.name]} {f.dataType.simpleString()}" for f in encoded.schema), "decoded binary"])
-    return ids.withColumnsRenamed(names).mapInArrow(decode, schema).withColumnsRenamed({new: old for old, new in names.items()})
+    rest = [field for field in encoded.schema if field.name != "decoded"]
+    slim = encoded.select(*(encoded[field.name].alias(f"c{i}") for i, field in enumerate(rest)), encoded["token_ids"].alias("ids"))
+    schema = ", ".join([*(f"c{i} {field.dataType.simpleString()}" for i, field in enumerate(rest)), "decoded binary"])
+    return slim.mapInArrow(decode, schema).toDF(*(field.name for field in rest), "decoded")
