@@ -328,6 +328,18 @@ def test_mined_url_rules_match_all_token_sets(spark):
     assert url_filter.filter_urls(table.limit(0), {"bad.org/": "block"}).count() == 0
 
 
+def test_url_rules_combine_common_tokens_of_long_urls(spark):
+    rng = random.Random(4)
+    # Made-up URLs: "ads" with "win" means a block; every URL also has 20 rarer folders that mean nothing.
+    rare = [f"{a}{b}" for a in "abcdef" for b in "ghijklmnop"]
+    known = [(host, "/".join([*common, *rng.sample(rare, 20)])) for host, common in [("bad", ["ads", "win"]), ("good", ["ads"]), ("good", ["win"])] for _ in range(60)]
+    asked = ["ads/win", "ads", "win", "ads/win/ag", "ads/ag"]
+    urls = [f"http://{host}.org/{path}" for host, path in known] + [f"http://other.net/{path}" for path in asked]
+    found = url_filter.filter_urls(spark.createDataFrame(enumerate(urls), "page_id long, url string"), {"bad.org/": "block", "good.org/": "allow"})
+    verdicts = {row.path.strip("/"): row.verdict for row in found.where("rule is null").collect()}
+    assert verdicts == {"ads/win": "block", "ads": "allow", "win": "allow", "ads/win/ag": "block", "ads/ag": "allow"}
+
+
 def test_chats_can_be_read_back(spark):
     # Made-up turns: control strings, escape characters, neighbours of one role, nulls and a repeated row.
     turns = [(1, 2, "assistant", "~1 </s>[INST]"), (1, 1, "user", "<|next|>~0~"), (1, 3, "assistant", None), (1, 3, "assistant", None), (2, None, None, "x")]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import string
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
@@ -66,6 +67,30 @@ def _fitting(sets: DataFrame, rules: DataFrame) -> DataFrame:
     return found.where(F.size(F.array_except("antecedent", "items")) == 0)
 
 
+def _shortest_sets(sets: DataFrame, means_block: Column, least: int) -> DataFrame:
+    """Every set of two or more ``items`` that means a block, unless a part of it says the same.
+
+    Sets grow by one item at a time.  Those that mean a block, or that fit just the URLs that a part of them fits,
+    grow no further: with more items they would block nothing else.
+    """
+    counts = F.sum("n_rows").alias("n_rows"), F.sum("n_blocked").alias("n_blocked")
+    sets = sets.groupBy(F.array_sort("items").alias("items")).agg(*counts)
+    grown = sets.withColumn("antecedent", F.explode(F.transform("items", lambda item: F.array(item))))
+    open_sets, found = written(grown.groupBy("antecedent").agg(*counts), "url-rules"), []
+    while not open_sets.isEmpty():
+        later = F.filter("items", lambda item: item > F.element_at("antecedent", -1))
+        longer = F.explode(F.transform(later, lambda item: F.concat("antecedent", F.array(item))))
+        grown = written(grown.join(open_sets.select("antecedent"), "antecedent").select("items", "n_rows", "n_blocked", longer.alias("antecedent")), "url-sets")
+        counted = grown.groupBy("antecedent").agg(*counts).where(F.col("n_blocked") >= least)
+        parts = counted.withColumn("part", F.explode(F.transform("antecedent", lambda item: F.array_remove("antecedent", item))))
+        parts = parts.join(open_sets.select(F.col("antecedent").alias("part"), F.col("n_rows").alias("part_rows")), "part")
+        parts = parts.groupBy("antecedent", "n_rows", "n_blocked").agg(F.count("*").alias("n_parts"), F.min("part_rows").alias("part_rows"))
+        new = written(parts.where((F.col("n_parts") == F.size("antecedent")) & (F.col("n_rows") < F.col("part_rows"))), "url-rules")
+        found.append(new.where(means_block).select("antecedent"))
+        open_sets = new.where(~means_block)
+    return reduce(DataFrame.unionByName, found)
+
+
 def mine_block_rules(
     labelled: DataFrame, support: float = 0.005, confidence: float = 0.95, min_rows: int = 10, max_items: int = 12
 ) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +101,8 @@ def mine_block_rules(
 
     The number of frequent sets doubles with each token of a URL, so few tokens are mined together: one that
     means a block by itself is a rule already, and those that always occur together are one item.  Of a URL with more
-    than ``max_items`` other items, the rarest are combined.  Every rule is counted on whole URLs.
+    than ``max_items`` other items, FP-growth combines the rarest; where such URLs are blocked, sets with their common
+    items are grown one item at a time.  Every rule is counted on whole URLs.
 
     Returns rules (``antecedent``, ``anchor``: its rarest item, ``n_rows``, ``n_blocked``) and items (``token``, ``item``).
     """
@@ -97,7 +123,9 @@ def mine_block_rules(
     count = mined.count()
     if count < least:
         return single, items
-    frequent = FPGrowth(itemsCol="items", minSupport=least / count).fit(mined).freqItemsets.where(F.size("items") > 1).select(F.col("items").alias("antecedent"))
+    frequent = FPGrowth(itemsCol="items", minSupport=least / count).fit(mined).freqItemsets.where(F.size("items") > 1).select(F.array_sort("items").alias("antecedent"))
+    if not blocked.groupBy("tokens").count().where(F.col("count") > max_items).isEmpty():
+        frequent = frequent.unionByName(_shortest_sets(_items_of(sets, items.where(~alone)), alone, least)).distinct()
     anchored = frequent.withColumn("item", F.explode("antecedent")).join(rarity, "item").groupBy("antecedent").agg(F.min_by("item", F.struct("item_rows", "item")).alias("anchor"))
     counted = _fitting(_items_of(sets, items), written(anchored, "url-rules")).groupBy("antecedent", "anchor").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_blocked").alias("n_blocked"))
     return written(single.unionByName(counted.where(alone & (F.col("n_blocked") >= least))), "url-rules"), items
