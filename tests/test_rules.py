@@ -214,3 +214,18 @@ def test_package_type_sees_package_rows_of_other_bookings(spark):
     products = spark.createDataFrame([(7, True)], "product_id long, is_package boolean")
     assert package_type(touched, products, whole_orders=order).first()["package_type"] == "Package"
     assert package_type(touched, products).first()["package_type"] == "Single Ticket"
+
+
+def test_rate_lookups_carry_a_line_as_one_value(spark):
+    lines = spark.range(1).selectExpr("'USD' currency", "'EUR' supplier_currency", "1 product_id", "2 distributor_id", "date'2025-01-02' created_date",
+                                      "date'2025-02-03' departure_date", "cast(10 as decimal(19,4)) amount", "cast(5 as decimal(19,4)) cost", "cast(id as string) note")
+    listed = [("USD", "1.5"), ("EUR", "2")]
+    spot = spark.createDataFrame(listed, "currency string, rate string").selectExpr("currency", "date'2025-01-02' rate_date", "rate")
+    curated = spark.createDataFrame([], "currency string, rate_type string, valid_from date, valid_to date, rate string, rate_ty string, rate_ny string, rate_fy string, "
+                                        "product_ids string, agent_ids string, travel_start date, travel_end date, booking_start date, booking_end date, is_active boolean")
+    found = fx.convert_lines(lines, None, fx.consolidate_rates(curated, spot), dt.date(2025, 6, 15))
+    assert found.columns == [*lines.columns, "rate", "rate_type", "supplier_rate", "supplier_rate_type", "revenue_bc", "cost_bc"]
+    row = found.first()
+    assert (row["note"], row["rate_type"], row["revenue_bc"], row["cost_bc"]) == ("0", "BOE_Spot", Decimal("15.0000"), Decimal("10.0000"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Join" in step for step in plan) >= 14 and sum("note#" in step for step in plan) <= 3

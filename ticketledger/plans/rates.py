@@ -220,10 +220,19 @@ def base_amounts(lines: DataFrame) -> DataFrame:
     })
 
 
+#: What a line's rates depend on, and what they add to it.
+LOOKUP_COLUMNS = ("currency", "supplier_currency", "product_id", "distributor_id", "created_date", "departure_date")
+RESOLVED_COLUMNS = ("rate", "rate_type", "supplier_rate", "supplier_rate_type")
+
+
 def convert_lines(lines: DataFrame, bookings: DataFrame, rates: DataFrame, as_of,
                   config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Lines with sales and supplier rates resolved and base-currency amounts."""
+    """Lines with sales and supplier rates resolved and base-currency amounts.
+
+    The look-ups carry each line as one value: copying all its columns through every join costs most of the time."""
     dated = lines_with_dates(lines, bookings) if "created_date" not in lines.columns else lines
     index = index_rates(rates)
-    out = attach_rates(dated, index, as_of, "currency", "rate", "rate_type", config)
-    return base_amounts(attach_rates(out, index, as_of, "supplier_currency", "supplier_rate", "supplier_rate_type", config))
+    out = dated.select(*LOOKUP_COLUMNS, F.struct(*dated.columns).alias("_line"))
+    out = attach_rates(out, index, as_of, "currency", "rate", "rate_type", config)
+    out = attach_rates(out, index, as_of, "supplier_currency", "supplier_rate", "supplier_rate_type", config)
+    return base_amounts(out.select("_line.*", *RESOLVED_COLUMNS))
