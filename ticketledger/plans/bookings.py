@@ -27,7 +27,8 @@ def booking_rows(staged: DataFrame) -> DataFrame:
 def booking_status(staged: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Status from confirmed (C) and refunded (R) row counts: Cancelled when R > 0
     and C is 0 or equals R; Confirmed when C > R; otherwise NA.  A cancelled booking
-    was cancelled when its last refund was made."""
+    was cancelled when its last refund was made, where rows tell the time of their transaction."""
+    at = F.col("transaction_at") if "transaction_at" in staged.columns else F.lit(None).cast("timestamp_ntz")
     c = F.col("confirmed_rows")
     r = F.col("refunded_rows")
     status = (
@@ -42,7 +43,7 @@ def booking_status(staged: DataFrame, config: WarehouseConfig = DEFAULT_CONFIG)
         .agg(
             F.count_if(F.col("invoice_status") == config.confirmed_status).alias("confirmed_rows"),
             F.count_if(F.col("invoice_status") == config.refund_status).alias("refunded_rows"),
-            F.max(F.when(F.col("invoice_status") == config.refund_status, F.col("transaction_at"))).alias("refunded_at"),
+            F.max(F.when(F.col("invoice_status") == config.refund_status, at)).alias("refunded_at"),
         )
         .withColumn("status", status)
         .withColumn("status_id", ids[F.col("status")].cast("int"))
