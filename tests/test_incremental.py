@@ -127,8 +127,8 @@ def small_load(spark, loads, data_root):
     chosen = {category: tickets.filter(F.col("category") == category).orderBy("transaction_id").first() for category in (2, 4)}
     ids = [line["transaction_id"] for line in chosen.values()]
     versions = stg.latest_version(raw.sales_feed.filter(F.trim("transaction_id").isin(ids))).drop("n_versions")
-    changed = {"last_modified_at": "2026-01-01 00:00:00", "transaction_version": "99", "sale_price": "77.00", "net_distributor_fee": "5.50"}
-    feed = versions.withColumns({name: F.lit(value) for name, value in changed.items()}).withColumn("insert_date", F.lit("2026-01-01 01:00:00").cast("timestamp_ntz"))
+    changed = {"last_modified_at": "2026-02-01 00:00:00", "transaction_version": "99", "sale_price": "77.00", "net_distributor_fee": "5.50"}
+    feed = versions.withColumns({name: F.lit(value) for name, value in changed.items()}).withColumn("insert_date", F.lit("2026-02-01 01:00:00").cast("timestamp_ntz"))
     none = {name: getattr(raw, name).filter(F.lit(False)) for name in ORDER_FEEDS}
     tables = RawTables(spark, os.path.join(data_root, "sf0.001"), sales_feed=feed.select(*raw.sales_feed.columns), **none)
     return chosen, run_load(tables, second, TableStore(spark, label="t-small"), AS_OF)
