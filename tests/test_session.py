@@ -2,7 +2,8 @@
 
 import os
 
-from ticketledger.session import INITIAL_PARTITIONS_CONF, deal_finely
+from ticketledger.session import INITIAL_PARTITIONS_CONF, METHOD_SIZE_CONF, deal_finely
+from ticketledger.sources.tables import RawTables
 
 
 def test_shuffles_start_with_more_partitions_for_larger_tables(spark, tmp_path):
@@ -21,3 +22,16 @@ def test_shuffles_start_with_more_partitions_for_larger_tables(spark, tmp_path):
         assert int(spark.conf.get(INITIAL_PARTITIONS_CONF)) == dealt
     finally:
         spark.conf.unset(INITIAL_PARTITIONS_CONF) if before is None else spark.conf.set(INITIAL_PARTITIONS_CONF, before)
+
+
+def test_wide_rows_run_in_methods_that_the_jvm_compiles(spark, tmp_path):
+    before = spark.conf.get(METHOD_SIZE_CONF, None)
+    try:
+        spark.conf.unset(METHOD_SIZE_CONF)
+        RawTables(spark, str(tmp_path))
+        assert spark.conf.get(METHOD_SIZE_CONF) == "8000"
+        spark.conf.set(METHOD_SIZE_CONF, "4000")
+        RawTables(spark, str(tmp_path))
+        assert spark.conf.get(METHOD_SIZE_CONF) == "4000"
+    finally:
+        spark.conf.unset(METHOD_SIZE_CONF) if before is None else spark.conf.set(METHOD_SIZE_CONF, before)
