@@ -2,7 +2,7 @@
 
 import os
 
-from ticketledger.session import INITIAL_PARTITIONS_CONF, METHOD_SIZE_CONF, deal_finely
+from ticketledger.session import INITIAL_PARTITIONS_CONF, METHOD_SIZE_CONF, SCAN_BYTES_CONF, deal_finely
 from ticketledger.sources.tables import RawTables
 
 
@@ -35,3 +35,16 @@ def test_wide_rows_run_in_methods_that_the_jvm_compiles(spark, tmp_path):
         assert spark.conf.get(METHOD_SIZE_CONF) == "4000"
     finally:
         spark.conf.unset(METHOD_SIZE_CONF) if before is None else spark.conf.set(METHOD_SIZE_CONF, before)
+
+
+def test_a_task_reads_a_bounded_part_of_a_table(spark, tmp_path):
+    before = spark.conf.get(SCAN_BYTES_CONF, None)
+    try:
+        spark.conf.unset(SCAN_BYTES_CONF)
+        RawTables(spark, str(tmp_path))
+        assert spark.conf.get(SCAN_BYTES_CONF) == "32m"
+        spark.conf.set(SCAN_BYTES_CONF, "1m")
+        RawTables(spark, str(tmp_path))
+        assert spark.conf.get(SCAN_BYTES_CONF) == "1m"
+    finally:
+        spark.conf.unset(SCAN_BYTES_CONF) if before is None else spark.conf.set(SCAN_BYTES_CONF, before)
