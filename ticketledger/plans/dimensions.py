@@ -14,6 +14,7 @@ from ticketledger.functions.literals import date_literal
 from ticketledger.functions.text import blank_to_null
 from ticketledger.operators.maintenance import sync_dimension
 from ticketledger.operators.ranking import top_per_key
+from ticketledger.operators.sizing import broadcast_if_small
 from ticketledger.plans.entities import curated_agents
 from ticketledger.plans.fact import booking_revenue
 
@@ -137,7 +138,9 @@ def sales_view(fact: DataFrame, products: DataFrame, suppliers: DataFrame, agent
                calendar: DataFrame, channels: DataFrame | None = None, resellers: DataFrame | None = None) -> DataFrame:
     """Flat reporting view: fact with product, supplier and agent dimensions and
     the calendar in two roles (booking creation, departure), ``Unknown`` labels
-    for missing members and places, and four flags.  Inactive members stay visible."""
+    for missing members and places, and four flags.  Inactive members stay visible.
+
+    The joins carry each fact row as one value: copying all its columns through every join costs most of the time."""
     p = products.select("product_key", "product_name", "city", F.col("region").alias("product_region"), "country",
                         F.col("category").alias("product_category"), F.col("is_package").alias("is_package_product"))
     s = suppliers.select("supplier_key", "supplier_name", "supplier_group",
@@ -152,20 +155,21 @@ def sales_view(fact: DataFrame, products: DataFrame, suppliers: DataFrame, agent
         F.col("month").alias("departure_month"), F.col("month_name").alias("departure_month_name"),
         F.col("fiscal_month").alias("departure_fiscal_month"), F.col("fiscal_quarter").alias("departure_fiscal_quarter"),
         F.col("is_weekend").alias("departs_on_weekend"))
-    v = (
-        fact.join(p, "product_key", "left")
-        .join(s, "supplier_key", "left")
-        .join(a, "agent_key", "left")
-        .join(F.broadcast(created), "created_date", "left")
-        .join(F.broadcast(departs), "departure_date", "left")
-    )
-    if channels is not None and "channel_key" in v.columns:
-        v = v.join(channels.select("channel_key", "channel_type", "channel_name"), "channel_key", "left")
-        v = v.withColumn("channel_name", F.coalesce("channel_name", F.lit("Unknown Channel")))
-    if resellers is not None and "reseller_key" in v.columns:
-        v = v.join(resellers.select("reseller_key", "reseller_name"), "reseller_key", "left")
-        v = v.withColumn("reseller_name", F.coalesce("reseller_name", F.lit("Unknown Reseller")))
-    return v.withColumns({
+    members = {"product_key": broadcast_if_small(p), "supplier_key": broadcast_if_small(s), "agent_key": broadcast_if_small(a),
+               "created_date": F.broadcast(created), "departure_date": F.broadcast(departs)}
+    unknown = {}
+    if channels is not None and "channel_key" in fact.columns:
+        members["channel_key"] = broadcast_if_small(channels.select("channel_key", "channel_type", "channel_name"))
+        unknown["channel_name"] = F.coalesce("channel_name", F.lit("Unknown Channel"))
+    if resellers is not None and "reseller_key" in fact.columns:
+        members["reseller_key"] = broadcast_if_small(resellers.select("reseller_key", "reseller_name"))
+        unknown["reseller_name"] = F.coalesce("reseller_name", F.lit("Unknown Reseller"))
+    v = fact.select(*members, F.struct(*[c for c in fact.columns if c not in members]).alias("_row"))
+    for key, table in members.items():
+        v = v.join(table, key, "left")
+    found = [c for c in v.columns if c not in members and c != "_row"]
+    return v.select(*reversed(members), "_row.*", *found).withColumns({
+        **unknown,
         "product_name": F.coalesce("product_name", F.lit("Unknown Product")),
         "supplier_name": F.coalesce("supplier_name", F.lit("Unknown Supplier")),
         "agent_name": F.coalesce("agent_name", F.lit("Unknown Agent")),

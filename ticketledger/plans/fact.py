@@ -14,6 +14,7 @@ from ticketledger.config import DEFAULT_CONFIG, WarehouseConfig
 from ticketledger.functions.text import trim_spaces
 from ticketledger.operators.maintenance import assign_keys, max_key, replace_groups, update_from
 from ticketledger.operators.ranking import top_per_key
+from ticketledger.operators.sizing import MAX_NARROW_ROWS, broadcast_if_small
 
 COMMISSION_COLUMNS = ("order_id", "product_id", "currency", "invoice_type", "amount", "marker", "category",
                       "version_num")
@@ -23,7 +24,7 @@ DEC = "decimal(19,4)"
 def _standard_trade_lines(lines: DataFrame, bookings: DataFrame, agents: DataFrame) -> DataFrame:
     b = bookings.select("order_id", "product_id", F.col("booking_type").alias("_btype"))
     a = agents.select("distributor_id", F.col("is_net").alias("_net"), F.col("agent_type").alias("_atype"))
-    j = lines.join(b, ["order_id", "product_id"], "inner").join(a, "distributor_id", "left")
+    j = lines.join(b, ["order_id", "product_id"], "inner").join(broadcast_if_small(a, MAX_NARROW_ROWS), "distributor_id", "left")
     return j.filter(
         (F.col("_btype") == "Trade")
         & ~F.coalesce(F.col("_net"), F.lit(False))
@@ -111,10 +112,14 @@ def fact_rows(lines: DataFrame, commissions: DataFrame, bookings: DataFrame, cha
 
 def with_dimension_keys(rows: DataFrame, products: DataFrame, suppliers: DataFrame, agents: DataFrame) -> DataFrame:
     """Rows with ``product_key``, ``supplier_key`` and ``agent_key``; NULL where a row has no such member."""
+
+    def keys(members: DataFrame, *columns: str) -> DataFrame:
+        return broadcast_if_small(members.select(*columns), MAX_NARROW_ROWS)
+
     return (
-        rows.join(products.select("product_id", "supplier_id", "product_key"), ["product_id", "supplier_id"], "left")
-        .join(suppliers.select("supplier_id", "supplier_key"), "supplier_id", "left")
-        .join(agents.select("distributor_id", "agent_key"), "distributor_id", "left")
+        rows.join(keys(products, "product_id", "supplier_id", "product_key"), ["product_id", "supplier_id"], "left")
+        .join(keys(suppliers, "supplier_id", "supplier_key"), "supplier_id", "left")
+        .join(keys(agents, "distributor_id", "agent_key"), "distributor_id", "left")
     )
 
 
@@ -132,7 +137,7 @@ def profit_and_loss(fact: DataFrame) -> DataFrame:
     def on(cond, value):
         return F.when(cond, value).otherwise(zero).cast(DEC)
 
-    m = fact.withColumns({
+    m = {
         "turnover": on(t == "Revenue", s * rev),
         "tax": on(t == "Revenue", s * tax_bc),
         "discounts": on(t == "Discounts", -s * rev),
@@ -141,12 +146,12 @@ def profit_and_loss(fact: DataFrame) -> DataFrame:
         "product_costs": on(t.isin("Revenue", "Refunds"), s * F.abs(F.coalesce(F.col("cost_bc"), zero))),
         "net_quantity": F.when(F.col("line_kind") == "ticket", s * F.coalesce(F.col("quantity"), F.lit(0)))
         .otherwise(F.lit(0)).cast("int"),
-    })
-    m = m.withColumn("gross_order_value", (F.col("turnover") - F.col("discounts") - F.col("tax")).cast(DEC))
-    m = m.withColumn("net_order_value", (F.col("gross_order_value") - F.col("cancelled")).cast(DEC))
-    m = m.withColumn("gross_margin",
-                     (F.col("net_order_value") - F.col("commissions") - F.col("product_costs")).cast(DEC))
-    return m.withColumn("net_margin", F.col("gross_margin"))
+    }
+    # All measures in one step: each step on its own would copy every column of the fact.
+    m["gross_order_value"] = (m["turnover"] - m["discounts"] - m["tax"]).cast(DEC)
+    m["net_order_value"] = (m["gross_order_value"] - m["cancelled"]).cast(DEC)
+    m["gross_margin"] = (m["net_order_value"] - m["commissions"] - m["product_costs"]).cast(DEC)
+    return fact.withColumns({**m, "net_margin": m["gross_margin"]})
 
 
 PNL_COLUMNS = ("turnover", "tax", "discounts", "cancelled", "commissions", "product_costs", "net_quantity",

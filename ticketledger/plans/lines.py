@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ticketledger.config import DEFAULT_CONFIG, WarehouseConfig
 from ticketledger.functions.parse import version_number
 from ticketledger.functions.text import trim_spaces
+from ticketledger.operators.sizing import MAX_NARROW_ROWS, broadcast_if_small
 
 LINE_COLUMNS = (
     "transaction_code", "invoice_type", "marker", "order_id", "product_id", "supplier_id",
@@ -29,6 +30,12 @@ TICKET_DETAILS = {
     "ticket_number": "ticket_number", "merchant": "merchant", "actual_supplier": "flag_value",
     "payment_reference": "payment_reference", "payment_method": "payment_method",
 }
+# Staged columns that neither lines nor rejects are made from; they stay behind when transactions are joined.
+UNUSED_COLUMNS = (
+    "modified_at", "created_at", "departure_date", "product_title", "combi_type", "supplier_name", "distributor_name",
+    "arrived_at", "file_name", "client_reference", "channel_type", "channel_name", "reseller_name", "net_sale_price",
+    "net_supplier_price", "flag_name",
+)
 
 
 def invoice_status_seed(spark) -> DataFrame:
@@ -75,10 +82,10 @@ def annotate_transactions(
     )
     pairs = products.select("product_id", "supplier_id").distinct().withColumn("_has_pair", F.lit(True))
     t = (
-        staged.withColumn("line_kind", line_kind())
+        staged.drop(*UNUSED_COLUMNS).withColumn("line_kind", line_kind())
         .join(bk, ["order_id", "product_id"], "left")
-        .join(pairs, ["product_id", "supplier_id"], "left")
-        .join(reprice_suppliers(products), "product_id", "left")
+        .join(broadcast_if_small(pairs, MAX_NARROW_ROWS), ["product_id", "supplier_id"], "left")
+        .join(broadcast_if_small(reprice_suppliers(products), MAX_NARROW_ROWS), "product_id", "left")
     )
     kind = F.col("line_kind")
     priced = kind.isin("ticket", "reprice")
@@ -170,8 +177,9 @@ def line_rejects(annotated: DataFrame) -> DataFrame:
 
 
 def _agent_terms(agents: DataFrame) -> DataFrame:
-    return agents.select("distributor_id", F.col("is_net").alias("_is_net"),
-                         F.col("agent_type").alias("_agent_type"), F.col("markup").alias("_markup"))
+    terms = agents.select("distributor_id", F.col("is_net").alias("_is_net"),
+                          F.col("agent_type").alias("_agent_type"), F.col("markup").alias("_markup"))
+    return broadcast_if_small(terms, MAX_NARROW_ROWS)
 
 
 def net_agent_pricing(lines: DataFrame, agents: DataFrame) -> DataFrame:
