@@ -2,7 +2,7 @@
 
 import os
 
-from ticketledger.session import INITIAL_PARTITIONS_CONF, METHOD_SIZE_CONF, SCAN_BYTES_CONF, deal_finely
+from ticketledger.session import INITIAL_PARTITIONS_CONF, METHOD_SIZE_CONF, SCAN_BYTES_CONF, SHUFFLE_BYTES_CONF, deal_finely
 from ticketledger.sources.tables import RawTables
 
 
@@ -48,3 +48,16 @@ def test_a_task_reads_a_bounded_part_of_a_table(spark, tmp_path):
         assert spark.conf.get(SCAN_BYTES_CONF) == "1m"
     finally:
         spark.conf.unset(SCAN_BYTES_CONF) if before is None else spark.conf.set(SCAN_BYTES_CONF, before)
+
+
+def test_a_task_takes_a_bounded_part_of_a_shuffle(spark, tmp_path):
+    before = spark.conf.get(SHUFFLE_BYTES_CONF, None)
+    try:
+        spark.conf.unset(SHUFFLE_BYTES_CONF)
+        RawTables(spark, str(tmp_path))
+        assert spark.conf.get(SHUFFLE_BYTES_CONF) == "8m"
+        spark.conf.set(SHUFFLE_BYTES_CONF, "1m")
+        RawTables(spark, str(tmp_path))
+        assert spark.conf.get(SHUFFLE_BYTES_CONF) == "1m"
+    finally:
+        spark.conf.unset(SHUFFLE_BYTES_CONF) if before is None else spark.conf.set(SHUFFLE_BYTES_CONF, before)
